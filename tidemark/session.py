@@ -64,3 +64,29 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make ``tidemark`` importable in executor Python workers (like ``--py-files``).
+
+    Steps that run Python on executors (pandas functions, per-partition writers) pickle
+    functions by reference to this package.  The package is zipped once per application
+    into the shared folder and added to the SparkContext.
+    """
+    import zipfile
+    from pathlib import Path
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = Path(__file__).resolve().parent
+    target = run_dir(spark, "library").removeprefix("file:") + "/tidemark.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in root.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, Path("tidemark") / path.relative_to(root))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
