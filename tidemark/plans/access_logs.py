@@ -76,39 +76,50 @@ def format_times(spark: SparkSession, tables: str) -> DataFrame:
                        millis_text(ms).alias("ms_text"))
 
 
-def _monitored(spark: SparkSession, tables: str, columns: list[str]) -> DataFrame:
-    """Usable requests, deduplicated, with the window plan of each under the lateness rules."""
-    logs = usable(read_access_logs(spark, tables)).select("seq", *columns)
-    rows = with_high_water(logs, "seq", "create_time", identity=["seq"])
+def plan_windows(logs: DataFrame, initial=None) -> DataFrame:
+    """Usable requests (repeats adjacent in arrival are dropped) with event-time progress
+    ``hi`` and the window plan of each under the monitoring lateness rules."""
+    rows = with_high_water(logs, "seq", "create_time", identity=["seq"], initial=initial)
     plan = window_plan(F.col("create_time"), F.col("hi"), WINDOW, SLIDE, DELAY, LATENESS)
     return rows.withColumn("_w", plan)
 
 
-def _final_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Final count per key and window: requests counted on time or late."""
+def _monitored(spark: SparkSession, tables: str, columns: list[str]) -> DataFrame:
+    return plan_windows(usable(read_access_logs(spark, tables)).select("seq", *columns))
+
+
+def window_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``(keys, _ws, count)``: requests counted per key and window start (microseconds)."""
     counted = rows.where(F.col("_w.n_excluded") < F.col("_w.n"))
     panes = counted.groupBy(*keys, F.col("_w.pane").alias("pane"),
                             F.col("_w.n_excluded").alias("skip"), F.col("_w.n").alias("n")).count()
     fanned = panes.withColumn("_j", F.explode(F.sequence("skip", F.col("n") - 1)))
     fanned = fanned.withColumn("_ws", window_start_us(F.col("pane"), F.col("_j"), WINDOW, SLIDE))
-    out = fanned.groupBy(*keys, "_ws").agg(F.sum("count").alias("count"))
-    return (out.withColumn("start_time", utc_text(F.timestamp_micros("_ws")))
-            .withColumn("end_time", utc_text(F.timestamp_micros(F.col("_ws") + WINDOW))))
+    return fanned.groupBy(*keys, "_ws").agg(F.sum("count").alias("count"))
+
+
+def format_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Monitoring rows from window counts: bounds as UTC text, code and type as per key set."""
+    out = (counts.withColumn("start_time", utc_text(F.timestamp_micros("_ws")))
+           .withColumn("end_time", utc_text(F.timestamp_micros(F.col("_ws") + WINDOW))))
+    if "http_code" in keys:
+        return out.select("url", F.col("http_code").alias("code"), F.col("count").cast("bigint"),
+                          "start_time", "end_time", F.lit(None).cast("string").alias("type"))
+    return out.select("url", F.lit(None).cast("int").alias("code"), F.col("count").cast("bigint"),
+                      "start_time", "end_time", F.lit(PV_LABEL).alias("type"))
 
 
 def monitor_url_pv(spark: SparkSession, tables: str) -> DataFrame:
     """Requests per URL in 60 s windows every 5 s (3 s delay, 60 s lateness), final counts."""
-    out = _final_counts(_monitored(spark, tables, ["url", "create_time"]), ["url"])
-    return out.select("url", F.lit(None).cast("int").alias("code"), "count", "start_time",
-                      "end_time", F.lit(PV_LABEL).alias("type"))
+    keys = ["url"]
+    return format_counts(window_counts(_monitored(spark, tables, ["url", "create_time"]), keys), keys)
 
 
 def monitor_url_status(spark: SparkSession, tables: str) -> DataFrame:
     """Requests per URL and status in 60 s windows every 5 s, final counts; null status kept."""
-    out = _final_counts(_monitored(spark, tables, ["url", "http_code", "create_time"]),
-                        ["url", "http_code"])
-    return out.select("url", F.col("http_code").alias("code"), "count", "start_time", "end_time",
-                      F.lit(None).cast("string").alias("type"))
+    keys = ["url", "http_code"]
+    rows = _monitored(spark, tables, ["url", "http_code", "create_time"])
+    return format_counts(window_counts(rows, keys), keys)
 
 
 def monitor_late_logs(spark: SparkSession, tables: str) -> DataFrame:
