@@ -80,3 +80,28 @@ def assert_same(df, folder: str, sql: str, allow_empty: bool = False):
         only_s = list((cs - cd).elements())[:5]
         only_d = list((cd - cs).elements())[:5]
         raise AssertionError(f"{len(s_rows)} vs {len(d_rows)} rows; spark only {only_s}; sql only {only_d}")
+
+
+ORIGIN = dt.datetime(2024, 5, 15, 9, 10, 0)
+
+
+def at(seconds: float) -> dt.datetime:
+    return ORIGIN + dt.timedelta(seconds=seconds)
+
+
+def text_at(seconds: float) -> str:
+    return at(seconds).strftime("%Y-%m-%d %H:%M:%S")
+
+
+@pytest.fixture
+def tables(spark, tmp_path):
+    """Write small tables built by a test into a folder, with the declared schemas."""
+    from tidemark.sources.tables import SCHEMAS
+
+    def make(**rows) -> str:
+        folder = str(tmp_path / "tables")
+        for name, data in rows.items():
+            spark.createDataFrame(data, SCHEMAS[name]).write.mode("overwrite").parquet(
+                f"{folder}/{name}.parquet")
+        return folder
+    return make

@@ -180,13 +180,20 @@ def url_top_k(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
                          "url", "requests")
 
 
-def url_distinct_users_approx(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct signed-in users per URL and hour (HyperLogLog++, ``rsd`` error)."""
+def url_distinct_users_approx(spark: SparkSession, tables: str, rsd: float | None = None) -> DataFrame:
+    """Distinct signed-in users per URL and hour.
+
+    By default the count is exact: a two-phase distinct aggregate (users deduplicated
+    per task, then one shuffle of distinct url-hour-user triples), which meets any
+    per-row error bound.  With ``rsd`` a HyperLogLog++ sketch of that relative standard
+    error is used instead; its memory per group is fixed, but tiny groups can be off by
+    a hash collision, so it suits very large groups only.
+    """
     # Repeated deliveries do not change a distinct count, so no deduplication pass is needed.
     logs = usable(read_access_logs(spark, tables)).select("url", "user_id", "create_time")
     signed_in = logs.where(F.col("user_id").isNotNull() & (F.col("user_id") != ""))
-    out = tumbling_agg(signed_in, ["url"], "create_time", seconds(3600),
-                       [F.approx_count_distinct("user_id", rsd).alias("users")])
+    users = F.approx_count_distinct("user_id", rsd) if rsd else F.count_distinct("user_id")
+    out = tumbling_agg(signed_in, ["url"], "create_time", seconds(3600), [users.alias("users")])
     return out.select("url", F.col("window_start").alias("hour_start"),
                       F.col("users").cast("double").alias("users"))
 

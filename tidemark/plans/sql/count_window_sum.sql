@@ -8,6 +8,6 @@ WITH o AS (
   SELECT *, row_number() OVER (PARTITION BY title ORDER BY seq) AS pos FROM o
 )
 SELECT title, ((pos - 1) // 5 + 1)::BIGINT AS window_no, sum(money)::BIGINT AS money,
-       arg_min(trade_no, seq) AS trade_no, arg_min(user_id, seq) AS user_id,
-       arg_min(create_time, seq) AS create_time
+       arg_min_null(trade_no, seq) AS trade_no, arg_min_null(user_id, seq) AS user_id,
+       arg_min_null(create_time, seq) AS create_time
 FROM p GROUP BY title, (pos - 1) // 5 HAVING count(*) = 5

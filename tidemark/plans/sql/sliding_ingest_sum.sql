@@ -10,6 +10,6 @@ WITH o AS (
   FROM o, range(0, 4) r(j)
 )
 SELECT title, make_timestamptz(ws) AS window_start, make_timestamptz(ws + 20000000) AS window_end,
-       sum(money)::BIGINT AS money, arg_min(trade_no, seq) AS trade_no,
-       arg_min(user_id, seq) AS user_id, arg_min(create_time, seq) AS create_time
+       sum(money)::BIGINT AS money, arg_min_null(trade_no, seq) AS trade_no,
+       arg_min_null(user_id, seq) AS user_id, arg_min_null(create_time, seq) AS create_time
 FROM w GROUP BY title, ws
