@@ -36,16 +36,37 @@ def arrival_splits(df: DataFrame, order_col: str, buckets: int | None = None) ->
     """
     n = bucket_count(df, buckets)
     probs = [i / n for i in range(1, n)]
+    # Rank error 1/(20 n): ranges stay within about 5% of equal size.
     row = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs,
-                                     max(10000, 20 * n)).alias("q")).first()
+                                     20 * n).alias("q")).first()
     qs = sorted({q for q in (row["q"] or []) if q is not None and not math.isnan(q)})
     if not qs:
         qs = [0.0]
     return [-math.inf, *qs, math.inf]
 
 
+CASE_TREE_LIMIT = 1024
+
+
+def _case_tree(x: Column, splits: list[float], lo: int, hi: int) -> Column:
+    """Bucket index in ``[lo, hi)`` by binary search over inner split points (native code)."""
+    if hi - lo == 1:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(x < F.lit(splits[mid]), _case_tree(x, splits, lo, mid)).otherwise(
+        _case_tree(x, splits, mid, hi))
+
+
 def with_bucket(df: DataFrame, order_col: str, splits: list[float]) -> DataFrame:
-    """Add ``_bucket``: the index of the arrival range holding each row (monotone in order)."""
+    """Add ``_bucket``: the index of the arrival range holding each row (monotone in order).
+
+    Up to ``CASE_TREE_LIMIT`` ranges the lookup is a binary tree of comparisons compiled
+    with the rest of the stage; beyond that a ``Bucketizer`` does the binary search.
+    """
+    n = len(splits) - 1
+    if n <= CASE_TREE_LIMIT:
+        x = F.col(order_col).cast("double")
+        return df.withColumn(BUCKET, _case_tree(x, splits, 0, n).cast("int"))
     tmp = "_order_double"
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=BUCKET)
     out = bucketizer.transform(df.withColumn(tmp, F.col(order_col).cast("double")))
