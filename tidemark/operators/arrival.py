@@ -98,8 +98,9 @@ def with_high_water(df: DataFrame, order_col: str, time_col: str, out_col: str =
     rows = _drop_repeats(bucketed, w, order) if identity else bucketed
     local = F.max(time_col).over(w.rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("_local_hi", local)
-    # Per-range maxima: at most MAX_BUCKETS rows, scanned in order in one task.
-    tops = bucketed.groupBy(BUCKET).agg(F.max(time_col).alias("_top"))
+    # Per-range maxima, taken from the rows already clustered by range (the shuffle is
+    # reused, the input is read once): at most MAX_BUCKETS rows, scanned in one task.
+    tops = rows.groupBy(BUCKET).agg(F.max(time_col).alias("_top"))
     carry = tops.select(
         BUCKET,
         F.max("_top").over(Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1))
@@ -171,7 +172,7 @@ def with_next_in_key(df: DataFrame, keys: list[str], order: list[str], payload:
     w = Window.partitionBy("_k", BUCKET).orderBy(*order)
     body = F.struct(*[F.col(c) for c in payload])
     rows = keyed.withColumn("_lead", F.lead(body).over(w))
-    firsts = keyed.groupBy("_k", BUCKET).agg(
+    firsts = rows.groupBy("_k", BUCKET).agg(
         F.min(F.struct(*[F.col(c) for c in order], body.alias("_body"))).alias("_first"))
     following = firsts.select(
         "_k", BUCKET,

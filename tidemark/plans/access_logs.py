@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import not_blank
 from tidemark.functions.times import epoch_millis, millis_text, utc_text
-from tidemark.operators.arrival import with_high_water
+from tidemark.operators.arrival import arrival_splits, with_high_water
 from tidemark.operators.lateness import window_plan, window_start_us
 from tidemark.operators.ranking import top_k
 from tidemark.operators.windows import seconds, tumbling_agg
@@ -76,16 +76,18 @@ def format_times(spark: SparkSession, tables: str) -> DataFrame:
                        millis_text(ms).alias("ms_text"))
 
 
-def plan_windows(logs: DataFrame, initial=None) -> DataFrame:
+def plan_windows(logs: DataFrame, initial=None, splits: list[float] | None = None) -> DataFrame:
     """Usable requests (repeats adjacent in arrival are dropped) with event-time progress
     ``hi`` and the window plan of each under the monitoring lateness rules."""
-    rows = with_high_water(logs, "seq", "create_time", identity=["seq"], initial=initial)
+    rows = with_high_water(logs, "seq", "create_time", identity=["seq"], initial=initial,
+                           splits=splits)
     plan = window_plan(F.col("create_time"), F.col("hi"), WINDOW, SLIDE, DELAY, LATENESS)
     return rows.withColumn("_w", plan)
 
 
 def _monitored(spark: SparkSession, tables: str, columns: list[str]) -> DataFrame:
-    return plan_windows(usable(read_access_logs(spark, tables)).select("seq", *columns))
+    raw = read_access_logs(spark, tables)
+    return plan_windows(usable(raw).select("seq", *columns), splits=arrival_splits(raw, "seq"))
 
 
 def window_counts(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import with_parsed
-from tidemark.operators.arrival import with_high_water, with_next_in_key
+from tidemark.operators.arrival import arrival_splits, with_high_water, with_next_in_key
 from tidemark.operators.windows import seconds
 from tidemark.sources.tables import read_login_lines
 
@@ -30,25 +30,30 @@ def valid_logins(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _progress(spark: SparkSession, tables: str) -> DataFrame:
-    return with_high_water(valid_logins(spark, tables), "line_no", "ts", identity=["line_no"])
+    splits = arrival_splits(read_login_lines(spark, tables), "line_no")
+    rows = with_high_water(valid_logins(spark, tables), "line_no", "ts", splits=splits,
+                           identity=["line_no"])
+    return rows, splits
 
 
 def watermark_monotonic(spark: SparkSession, tables: str) -> DataFrame:
     """Each valid line with the zero-delay watermark (``hi - 1 ms``) and whether it is out
     of order (time below ``hi``; equal times are in order)."""
-    rows = _progress(spark, tables)
+    rows, _ = _progress(spark, tables)
     wm = F.timestamp_micros(F.unix_micros("hi") - 1000)
     late = F.coalesce(F.col("ts") < F.col("hi"), F.lit(False))
     return rows.select("line_no", "user", "ts", wm.alias("watermark"), late.alias("out_of_order"))
 
 
-def kept_logins(spark: SparkSession, tables: str) -> DataFrame:
-    rows = _progress(spark, tables)
-    return rows.where(F.col("hi").isNull() | (F.col("ts") >= F.col("hi"))).drop("hi")
+def kept_logins(spark: SparkSession, tables: str) -> tuple[DataFrame, list[float]]:
+    rows, splits = _progress(spark, tables)
+    return rows.where(F.col("hi").isNull() | (F.col("ts") >= F.col("hi"))).drop("hi"), splits
 
 
-def _pairs(rows: DataFrame, limit_us: int, need_first_failed: bool) -> DataFrame:
-    nxt = with_next_in_key(rows, ["user"], ["line_no"], ["line_no", "ts", "event_time", "status"])
+def _pairs(rows: DataFrame, limit_us: int, need_first_failed: bool,
+           splits: list[float] | None = None) -> DataFrame:
+    nxt = with_next_in_key(rows, ["user"], ["line_no"], ["line_no", "ts", "event_time", "status"],
+                           splits=splits)
     gap = F.unix_micros("next.ts") - F.unix_micros("ts")
     match = F.col("next").isNotNull() & (gap < limit_us)
     if need_first_failed:
@@ -63,11 +68,12 @@ def login_failure_alert(spark: SparkSession, tables: str, within_s: float = 5) -
 
     Any line of the user in between, even a success, breaks the pair; matches overlap.
     """
-    return _pairs(kept_logins(spark, tables), seconds(within_s), True)
+    kept, splits = kept_logins(spark, tables)
+    return _pairs(kept, seconds(within_s), True, splits)
 
 
 def login_failure_repeated(spark: SparkSession, tables: str, within_s: float = 10) -> DataFrame:
     """A failed login and the user's next failed login under ``within_s`` apart; other
     logins may come between."""
-    failures = kept_logins(spark, tables).where(F.col("status") == FAILED)
-    return _pairs(failures, seconds(within_s), False)
+    kept, splits = kept_logins(spark, tables)
+    return _pairs(kept.where(F.col("status") == FAILED), seconds(within_s), False, splits)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parse import with_parsed
 from tidemark.functions.times import utc_text
-from tidemark.operators.arrival import keyed_running, with_high_water
+from tidemark.operators.arrival import arrival_splits, keyed_running, with_high_water
 from tidemark.operators.lateness import window_plan, window_start_us
 from tidemark.operators.windows import seconds
 from tidemark.session import run_dir
@@ -74,7 +74,10 @@ def parse_event_lines(spark: SparkSession, tables: str, strict: bool = False,
 
 
 def _progress(spark: SparkSession, tables: str) -> DataFrame:
-    return with_high_water(valid_events(spark, tables), "line_no", "ts", identity=["line_no"])
+    # Arrival ranges are balanced on the raw arrival column; no parsing needed for that.
+    splits = arrival_splits(read_metric_lines(spark, tables), "line_no")
+    return with_high_water(valid_events(spark, tables), "line_no", "ts", splits=splits,
+                           identity=["line_no"])
 
 
 def watermark_bounded(spark: SparkSession, tables: str, delay_s: float = 3) -> DataFrame:
@@ -179,13 +182,14 @@ def usable_amounts(spark: SparkSession, tables: str) -> DataFrame:
             .select("line_no", "key", "value"))
 
 
-def running_max_rows(lines: DataFrame) -> DataFrame:
+def running_max_rows(lines: DataFrame, splits: list[float] | None = None) -> DataFrame:
     """``(line_no, key, max_value)``: the key's greatest value up to each line."""
     out = keyed_running(lines, ["key"], ["line_no"], [("max_value", "max", F.col("value"))],
-                        identity=["line_no"])
+                        splits=splits, identity=["line_no"])
     return out.select("line_no", "key", "max_value")
 
 
 def state_running_max(spark: SparkSession, tables: str) -> DataFrame:
     """For every usable amount line, its key and the key's highest amount so far."""
-    return running_max_rows(usable_amounts(spark, tables))
+    splits = arrival_splits(read_metric_lines(spark, tables), "line_no")
+    return running_max_rows(usable_amounts(spark, tables), splits)

@@ -40,6 +40,7 @@ def _first_order() -> Column:
 
 
 def _running(df: DataFrame, measures) -> DataFrame:
+    # df is a plain scan (or a filter of one), so balancing ranges on it reads one column.
     return keyed_running(df, ["title"], ORDER, measures, identity=IDENTITY)
 
 
