@@ -1,0 +1,18 @@
+"""Bounded inputs written in code: literal rows and inclusive number ranges."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A DataFrame of literal rows with a declared schema (no inference)."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def inclusive_range(spark: SparkSession, lo: int, hi: int) -> DataFrame:
+    """Longs from ``lo`` to ``hi``, both ends included, as column ``value``."""
+    return spark.range(lo, hi + 1).withColumnRenamed("id", "value")

@@ -242,6 +242,26 @@ def counter_hash(spark: SparkSession, store_dir: str) -> DataFrame:
     return read_hash(spark, store_dir)
 
 
+def start_ingest_windows(orders: DataFrame, out_path: str, checkpoint: str, size: str = "5 seconds",
+                         slide: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Amount per title in processing-time windows (tumbling, or sliding with ``slide``).
+
+    ``ingest_time`` is the processing time; with a zero-delay watermark on it, a window
+    is final once a later window has started, so append mode emits each window once.
+    The window's first order by ``seq`` supplies trade number, user and order time.
+    """
+    first = F.min(F.struct("seq", "trade_no", "user_id", "create_time"))
+    win = F.window("ingest_time", size, slide) if slide else F.window("ingest_time", size)
+    out = (orders.dropDuplicates(["trade_no"]).withWatermark("ingest_time", "0 seconds")
+           .groupBy("title", win.alias("w"))
+           .agg(F.sum(F.col("money").cast("bigint")).alias("money"), first.alias("_first"))
+           .select("title", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                   "money", F.col("_first.trade_no").alias("trade_no"),
+                   F.col("_first.user_id").alias("user_id"),
+                   F.col("_first.create_time").alias("create_time")))
+    return start_copy(out, out_path, checkpoint, available_now)
+
+
 # ----------------------------------------------------------------- topics
 
 def start_topic_relay(records: DataFrame, topic: str, checkpoint: str, source_topic: str,
