@@ -172,10 +172,17 @@ KEPT_LOGINS = "line_no long, user string, event_time string, ts timestamp, statu
 
 
 def start_login_alerts(spark: SparkSession, stage_dir: str, out_path: str, checkpoint: str,
-                       within_us: int, available_now: bool = True) -> StreamingQuery:
-    """Second step: adjacent failures per user over the staged kept lines."""
+                       within_us: int, gaps_allowed: bool = False,
+                       available_now: bool = True) -> StreamingQuery:
+    """Second step: failure pairs per user over the staged kept lines.
+
+    Adjacent failures by default; with ``gaps_allowed`` each failure pairs with the
+    user's next failure, other logins between them ignored.
+    """
     kept = (spark.readStream.schema(KEPT_LOGINS).option("basePath", f"{stage_dir}/kept")
             .parquet(f"{stage_dir}/kept"))
+    if gaps_allowed:
+        kept = kept.where(F.col("status") == -1)
     return start_copy(stateful.failure_pairs_stream(kept, within_us), out_path, checkpoint,
                       available_now)
 
@@ -189,6 +196,40 @@ def start_running_sum(orders: DataFrame, out_path: str, checkpoint: str,
     return start_copy(stateful.running_sum_stream(distinct), out_path, checkpoint, available_now)
 
 
+def start_running_orders(orders: DataFrame, out_path: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Running count, total, maximum, max-by and first order per title, one row per order."""
+    distinct = orders.dropDuplicates(["trade_no"])
+    return start_copy(stateful.running_orders_stream(distinct), out_path, checkpoint, available_now)
+
+
+def running_view(spark: SparkSession, out_path: str, kind: str) -> DataFrame:
+    """Read the running-orders output as one of: count, sum, reduce, max, max_by."""
+    df = spark.read.parquet(out_path)
+    ts = F.timestamp_micros
+    first = [F.col("first_trade_no").alias("trade_no"), "title", F.col("total").alias("money"),
+             F.col("first_user_id").alias("user_id"), ts("first_ct_us").alias("create_time")]
+    if kind == "count":
+        return df.select("seq", "title", F.col("n").alias("count"))
+    if kind == "sum":
+        return df.select("seq", *first)
+    if kind == "max":
+        return df.select("seq", F.col("first_trade_no").alias("trade_no"), "title",
+                         F.col("top").cast("bigint").alias("money"),
+                         F.col("first_user_id").alias("user_id"), ts("first_ct_us").alias("create_time"))
+    if kind == "max_by":
+        return df.select("seq", F.col("best_trade_no").alias("trade_no"), "title",
+                         F.col("top").cast("bigint").alias("money"),
+                         F.col("best_user_id").alias("user_id"), ts("best_ct_us").alias("create_time"))
+    if kind == "reduce":
+        lead = F.col("n") == 1
+        return df.select("seq", F.when(lead, F.col("trade_no")).alias("trade_no"), "title",
+                         F.col("total").alias("money"),
+                         F.when(lead, F.col("user_id")).otherwise(F.lit(0).cast("bigint")).alias("user_id"),
+                         F.when(lead, ts("ct_us")).alias("create_time"))
+    raise ValueError(f"unknown running view {kind!r}")
+
+
 def start_count_windows(orders: DataFrame, out_path: str, checkpoint: str, size: int = 5,
                         available_now: bool = True) -> StreamingQuery:
     """Complete groups of ``size`` orders per title, partial groups kept in state."""

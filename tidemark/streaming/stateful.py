@@ -143,3 +143,55 @@ def failure_pairs_stream(kept: DataFrame, limit_us: int, failed: int = -1) -> Da
         "user string, first_line long, second_line long, first_time string, second_time string",
         "line_no long, ts_us long, event_time string, status long",
         "append", GroupStateTimeout.NoTimeout)
+
+
+RUNNING_ORDERS_OUT = ("seq long, title string, trade_no string, money int, user_id long, ct_us long, "
+                      "n long, total long, top int, best_seq long, best_trade_no string, "
+                      "best_user_id long, best_ct_us long, first_trade_no string, "
+                      "first_user_id long, first_ct_us long")
+RUNNING_ORDERS_STATE = ("n long, total long, top int, best_seq long, best_trade_no string, "
+                        "best_user_id long, best_ct_us long, first_trade_no string, "
+                        "first_user_id long, first_ct_us long")
+
+
+def _opt(v):
+    return None if v is None or pd.isna(v) else int(v)
+
+
+def _running_orders(key, batches, state):
+    rows = _rows(batches, "seq")
+    if rows.empty:
+        return
+    if state.exists:
+        n, total, top, b_seq, b_trade, b_user, b_ct, f_trade, f_user, f_ct = state.get
+    else:
+        n, total, top, b_seq, b_trade, b_user, b_ct = 0, 0, None, None, None, None, None
+        first = rows.iloc[0]
+        f_trade, f_user, f_ct = first["trade_no"], int(first["user_id"]), _opt(first["ct_us"])
+    out = []
+    for rec in rows.itertuples(index=False):
+        n += 1
+        total += int(rec.money)
+        if top is None or int(rec.money) > top:
+            top, b_seq, b_trade, b_user, b_ct = (int(rec.money), int(rec.seq), rec.trade_no,
+                                                 int(rec.user_id), _opt(rec.ct_us))
+        out.append((int(rec.seq), key[0], rec.trade_no, int(rec.money), int(rec.user_id),
+                    _opt(rec.ct_us), n, total, top, b_seq, b_trade, b_user, b_ct,
+                    f_trade, f_user, f_ct))
+    state.update((n, total, top, b_seq, b_trade, b_user, b_ct, f_trade, f_user, f_ct))
+    frame = pd.DataFrame(out, columns=[c.split()[0] for c in RUNNING_ORDERS_OUT.split(", ")])
+    for col in ("ct_us", "best_ct_us", "first_ct_us"):
+        frame[col] = frame[col].astype("Int64")
+    yield frame
+
+
+def running_orders_stream(orders: DataFrame) -> DataFrame:
+    """Per order, the title's running count, total, highest amount (earliest order on
+    ties) and first order, continuing across micro-batches.  One pass of per-title state
+    serves running counts, sums, folds, maxima and max-by rows."""
+    ship_library(orders.sparkSession)
+    prepared = orders.select("title", "seq", "trade_no", "money", "user_id",
+                             F.unix_micros("create_time").alias("ct_us"))
+    return prepared.groupBy("title").applyInPandasWithState(
+        _running_orders, RUNNING_ORDERS_OUT, RUNNING_ORDERS_STATE, "append",
+        GroupStateTimeout.NoTimeout)
