@@ -51,3 +51,18 @@ def test_traffic_anomaly_flags_a_burst(spark):
     out = access_logs.url_traffic_anomaly(spark, folder)
     assert out.where("is_anomaly").count() > 0
     assert out.count() == access_logs.url_error_rate(spark, folder).count()
+
+
+def test_traffic_anomaly_on_a_made_up_burst(spark, tables):
+    import datetime as dt
+    t0 = dt.datetime(2025, 3, 3)
+    rows, seq = [], 0
+    for minute in range(90):
+        for i in range(120 if minute == 80 else 10):
+            seq += 1
+            rows.append((seq, "p", "/steady", "GET", 200, "", t0 + dt.timedelta(minutes=minute, seconds=i % 60),
+                         "1", ""))
+    folder = tables(access_logs=rows)
+    flagged = {r.window_start.minute + 60 * (r.window_start.hour) for r in
+               access_logs.url_traffic_anomaly(spark, folder).where("is_anomaly").collect()}
+    assert flagged == {80}
