@@ -37,3 +37,30 @@ def test_late_lines_are_dropped_before_matching(spark, tables):
     marks = {r.line_no: r.out_of_order for r in logins.watermark_monotonic(spark, folder).collect()}
     assert marks == {1: False, 2: False, 3: True}
     assert logins.login_failure_alert(spark, folder).count() == 0
+
+
+def test_two_stage_with_distinct_conditions_matches_brute_force(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.patterns import two_stage_matches
+    rng = random.Random(7)
+    rows, t = [], 0
+    for i in range(300):
+        t += rng.choice([0, 1, 2, 4])
+        rows.append((i, rng.choice(["a", "b", "c"]), rng.choice([-1, 0, 1]), at(t)))
+    df = spark.createDataFrame(rows, "n long, user string, status int, ts timestamp")
+    for contiguous in (True, False):
+        out = two_stage_matches(df, ["user"], ["n"], "ts", F.col("status") == -1, F.col("status") == 0,
+                                5_000_000, ["n"], contiguous=contiguous)
+        got = sorted((r.n, r.next.n) for r in out.collect())
+        expect = []
+        for user in "abc":
+            seq = [r for r in rows if r[1] == user]
+            if not contiguous:
+                seq = [r for r in seq if r[2] in (-1, 0)]
+            for cur, nxt in zip(seq, seq[1:]):
+                if cur[2] == -1 and nxt[2] == 0 and (nxt[3] - cur[3]).total_seconds() < 5:
+                    expect.append((cur[0], nxt[0]))
+        assert got == sorted(expect) and got

@@ -13,9 +13,14 @@ TEXT_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def utc_text(ts: Column) -> Column:
-    """Render an instant as ``yyyy-MM-dd HH:mm:ss`` in UTC (fraction dropped)."""
+    """Render an instant as ``yyyy-MM-dd HH:mm:ss`` in UTC (fraction dropped).
+
+    The session zone is a constant of the query, so the optimizer keeps only one branch:
+    plain formatting in a UTC session, a zone conversion otherwise.
+    """
     wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(wall, TEXT_FORMAT)
+    return F.when(F.current_timezone() == F.lit("UTC"), F.date_format(ts, TEXT_FORMAT)).otherwise(
+        F.date_format(wall, TEXT_FORMAT))
 
 
 def epoch_millis(ts: Column) -> Column:

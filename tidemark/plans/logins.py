@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import with_parsed
-from tidemark.operators.arrival import arrival_splits, with_high_water, with_next_in_key
+from tidemark.operators.arrival import arrival_splits, with_high_water
+from tidemark.operators.patterns import two_stage_matches
 from tidemark.operators.windows import seconds
 from tidemark.sources.tables import read_login_lines
 
@@ -50,17 +51,15 @@ def kept_logins(spark: SparkSession, tables: str) -> tuple[DataFrame, list[float
     return rows.where(F.col("hi").isNull() | (F.col("ts") >= F.col("hi"))).drop("hi"), splits
 
 
-def _pairs(rows: DataFrame, limit_us: int, need_first_failed: bool,
-           splits: list[float] | None = None) -> DataFrame:
-    nxt = with_next_in_key(rows, ["user"], ["line_no"], ["line_no", "ts", "event_time", "status"],
-                           splits=splits)
-    gap = F.unix_micros("next.ts") - F.unix_micros("ts")
-    match = F.col("next").isNotNull() & (gap < limit_us)
-    if need_first_failed:
-        match = match & (F.col("status") == FAILED) & (F.col("next.status") == FAILED)
-    return nxt.where(match).select(
-        "user", F.col("line_no").alias("first_line"), F.col("next.line_no").alias("second_line"),
-        F.col("event_time").alias("first_time"), F.col("next.event_time").alias("second_time"))
+def _failure_pairs(rows: DataFrame, limit_us: int, contiguous: bool,
+                   splits: list[float] | None) -> DataFrame:
+    failed = F.col("status") == FAILED
+    out = two_stage_matches(rows, ["user"], ["line_no"], "ts", failed, failed, limit_us,
+                            ["line_no", "event_time"], contiguous=contiguous, splits=splits)
+    return out.select("user", F.col("line_no").alias("first_line"),
+                      F.col("next.line_no").alias("second_line"),
+                      F.col("event_time").alias("first_time"),
+                      F.col("next.event_time").alias("second_time"))
 
 
 def login_failure_alert(spark: SparkSession, tables: str, within_s: float = 5) -> DataFrame:
@@ -69,11 +68,11 @@ def login_failure_alert(spark: SparkSession, tables: str, within_s: float = 5) -
     Any line of the user in between, even a success, breaks the pair; matches overlap.
     """
     kept, splits = kept_logins(spark, tables)
-    return _pairs(kept, seconds(within_s), True, splits)
+    return _failure_pairs(kept, seconds(within_s), True, splits)
 
 
 def login_failure_repeated(spark: SparkSession, tables: str, within_s: float = 10) -> DataFrame:
     """A failed login and the user's next failed login under ``within_s`` apart; other
     logins may come between."""
     kept, splits = kept_logins(spark, tables)
-    return _pairs(kept.where(F.col("status") == FAILED), seconds(within_s), False, splits)
+    return _failure_pairs(kept, seconds(within_s), False, splits)
