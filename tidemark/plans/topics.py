@@ -62,12 +62,13 @@ def tag_heavy_hitters(spark: SparkSession, tables: str, share: float = 0.01) ->
     """Tags holding at least ``share`` of all tag occurrences, with their counts.
 
     Counts are exact (a partial aggregate per task, then one merge per tag), which is
-    within any error bound; the total joins back as a single broadcast row.
+    within any error bound.  The total number of occurrences is one aggregate pass that
+    returns a single number to the driver; the threshold is then a literal filter.
     """
     counts = tag_counts(messages(spark, tables))
-    total = counts.agg(F.sum("count").alias("_n"))
-    out = counts.crossJoin(F.broadcast(total)).where(F.col("count") >= F.col("_n") * share)
-    return out.select("token", F.col("count").alias("est_count"))
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return counts.where(F.col("count") >= F.lit(total * share)).select(
+        "token", F.col("count").alias("est_count"))
 
 
 def relay_records(df: DataFrame, prefix: str = "***:") -> DataFrame:

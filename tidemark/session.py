@@ -70,20 +70,24 @@ _SHIPPED: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make ``tidemark`` importable in executor Python workers (like ``--py-files``).
+    """Make ``tidemark`` importable in Python workers of a local-mode session.
 
     Steps that run Python on executors (pandas functions, per-partition writers) pickle
-    functions by reference to this package.  The package is zipped once per application
-    into the shared folder and added to the SparkContext.
+    functions by reference to this package.  On a cluster the package is deployed with
+    the job (``--py-files`` or an installed wheel), so nothing is done there.  In local
+    mode the package is zipped once per application and added to the SparkContext.
     """
     import zipfile
     from pathlib import Path
 
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     root = Path(__file__).resolve().parent
-    target = run_dir(spark, "library").removeprefix("file:") + "/tidemark.zip"
+    base = shared_dir(spark)
+    local = base.startswith("file:") or "://" not in base
+    folder = run_dir(spark, "library").removeprefix("file:") if local else tempfile.mkdtemp(prefix="tidemark-lib-")
+    target = folder + "/tidemark.zip"
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for path in root.rglob("*"):
             if path.is_file() and "__pycache__" not in path.parts:
