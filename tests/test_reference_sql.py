@@ -26,6 +26,8 @@ JOBS = {
     "url_error_rate": access_logs.url_error_rate,
     "url_top_k": access_logs.url_top_k,
     "filter_not_blank": access_logs.filter_not_blank,
+    "url_status_mix": access_logs.url_status_mix,
+    "order_refund_share": orders.order_refund_share,
     "format_times": access_logs.format_times,
     "tumbling_ingest_sum": orders.tumbling_ingest_sum,
     "sliding_ingest_sum": orders.sliding_ingest_sum,
@@ -72,7 +74,7 @@ def test_matches_reference_sql(spark, name):
 
 ODD = ["monitor_url_status", "monitor_url_status_firings", "late_refire", "running_max_by",
        "keyed_final", "login_failure_alert", "split_tokens", "access_log_quarantine",
-       "sliding_count_window_sum", "window_process"]
+       "sliding_count_window_sum", "window_process", "url_status_mix", "order_refund_share"]
 
 
 @pytest.mark.parametrize("name", ODD)

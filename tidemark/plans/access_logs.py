@@ -7,7 +7,7 @@ dropped *before* event time is assigned, so they never advance event-time progre
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import not_blank
@@ -200,6 +200,25 @@ def url_distinct_users_approx(spark: SparkSession, tables: str, rsd: float | Non
                       F.col("users").cast("double").alias("users"))
 
 
+def url_status_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Per URL and event-time hour: requests by status class (2xx, 3xx, 4xx, 5xx, other,
+    and no status) and the share that succeeded (2xx or 3xx)."""
+    logs = access_log_clean(spark, tables).select("url", "http_code", "create_time")
+    code = F.col("http_code")
+
+    def klass(lo: int) -> Column:
+        return F.count(F.when(code.between(lo, lo + 99), 1))
+    out = tumbling_agg(logs, ["url"], "create_time", seconds(3600), [
+        F.count("*").alias("requests"), klass(200).alias("s2xx"), klass(300).alias("s3xx"),
+        klass(400).alias("s4xx"), klass(500).alias("s5xx"),
+        F.count(F.when(code.isNull(), 1)).alias("no_status")])
+    other = (F.col("requests") - F.col("s2xx") - F.col("s3xx") - F.col("s4xx") - F.col("s5xx")
+             - F.col("no_status"))
+    return out.select("url", F.col("window_start").alias("hour_start"), "requests", "s2xx", "s3xx",
+                      "s4xx", "s5xx", other.alias("other"), "no_status",
+                      ((F.col("s2xx") + F.col("s3xx")) / F.col("requests")).alias("success_share"))
+
+
 def url_traffic_anomaly(spark: SparkSession, tables: str, history_minutes: int = 60,
                         min_history: int = 30, threshold: float = 4.0,
                         min_requests: int = 5) -> DataFrame:

@@ -261,6 +261,20 @@ def sliding_count_window_sum(spark: SparkSession, tables: str, size: int = 5,
     return out.where("_ends").select("title", F.col("_p").alias("position"), "money")
 
 
+def order_refund_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Per title and event-time hour: orders, refund corrections (negative amounts), gross
+    revenue of positive amounts, refunded amount and its share of gross revenue."""
+    df = orders(spark, tables)
+    money = F.col("money").cast("bigint")
+    out = tumbling_agg(df, ["title"], "create_time", seconds(3600), [
+        F.count("*").alias("orders"), F.count(F.when(money < 0, 1)).alias("refunds"),
+        F.coalesce(F.sum(F.when(money > 0, money)), F.lit(0).cast("bigint")).alias("gross"),
+        F.coalesce(F.sum(F.when(money < 0, -money)), F.lit(0).cast("bigint")).alias("refunded")])
+    share = F.when(F.col("gross") > 0, F.col("refunded") / F.col("gross"))
+    return out.select("title", F.col("window_start").alias("hour_start"), "orders", "refunds",
+                      "gross", "refunded", share.alias("refund_share"))
+
+
 def order_money_quantiles(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of amounts per title (rank error 1/accuracy)."""
     q = F.percentile_approx("money", [0.5, 0.9], accuracy)
