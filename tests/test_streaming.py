@@ -72,3 +72,43 @@ def test_login_stream_equals_batch(spark, tmp_path, gaps, batch, limit):
     got = _rows(spark.read.parquet(alerts).select("user", "first_line", "second_line",
                                                   "first_time", "second_time"))
     assert got == _rows(batch(spark, folder)) and len(got) > 0
+
+
+def test_more_stream_forms_equal_batch(spark, tmp_path):
+    from tidemark.plans import metrics
+    from tidemark.sources.tables import METRIC_LINES, read_metric_lines
+    folder = data_dir("sf0.001")
+    work = str(tmp_path)
+    out = os.path.join(work, "sliding")
+    _land_in_two_phases(read_course_orders(spark, folder), "seq", os.path.join(work, "o"),
+                        lambda landing: jobs.start_sliding_counts(
+                            read_file_stream(spark, landing, COURSE_ORDERS, 1), out,
+                            os.path.join(work, "ck1")))
+    assert _rows(spark.read.parquet(out)) == _rows(orders.sliding_count_window_sum(spark, folder))
+
+    rep, marks = os.path.join(work, "rep"), os.path.join(work, "marks")
+
+    def start(landing):
+        q = jobs.start_event_report(read_file_stream(spark, landing, METRIC_LINES, 1), rep,
+                                    os.path.join(work, "ck2"), lateness_us=0)
+        q.awaitTermination()
+        return jobs.start_watermarks(read_file_stream(spark, landing, METRIC_LINES, 1), marks,
+                                     os.path.join(work, "ck3"), seconds(3))
+    _land_in_two_phases(read_metric_lines(spark, folder), "line_no", os.path.join(work, "m"), start)
+    assert _rows(jobs.event_report_table(spark, rep)) == _rows(metrics.tumbling_event_report(spark, folder))
+    late = spark.read.parquet(os.path.join(rep, "late")).drop("batch_id")
+    assert _rows(late) == _rows(metrics.late_drop(spark, folder))
+    got = jobs.watermark_table(spark, marks).select("line_no", "key", "ts", "watermark")
+    assert _rows(got) == _rows(metrics.watermark_bounded(spark, folder))
+
+
+def test_stream_windows_with_first_known_time(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    out = str(tmp_path / "out")
+    stream = (spark.readStream.schema(COURSE_ORDERS).option("pathGlobFilter", "course_orders.parquet")
+              .parquet(folder))
+    jobs.start_ingest_windows(stream, out, str(tmp_path / "ck"), first_known_time=True).awaitTermination()
+    got = {(r.title, r.window_start): tuple(r) for r in spark.read.parquet(out).collect()}
+    ref = {(r.title, r.window_start): tuple(r) for r in orders.window_aggregate(spark, folder).collect()}
+    assert got and all(ref[k] == v for k, v in got.items())
+    assert len(ref) - len(got) <= len({k[0] for k in ref})

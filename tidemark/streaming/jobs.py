@@ -101,8 +101,13 @@ def monitor_table(spark: SparkSession, out_dir: str, by_status: bool = True) ->
 # ----------------------------------------------------------------- metric lines
 
 def start_event_report(lines: DataFrame, out_dir: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """The late-tolerant 10 s report on a stream of lines, with reject and late tables."""
+                       available_now: bool = True, lateness_us: int | None = None) -> StreamingQuery:
+    """The 10 s report on a stream of lines, with reject and late tables.
+
+    ``lateness_us`` defaults to 60 s; with 0 the late table holds the lines the report
+    drops (later than the 3 s delay).
+    """
+    lateness = metrics_plan.LATENESS if lateness_us is None else lateness_us
     distinct = lines.select("line_no", "line").dropDuplicates(["line_no"])
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -115,7 +120,7 @@ def start_event_report(lines: DataFrame, out_dir: str, checkpoint: str,
         rows = with_high_water(valid, "line_no", "ts", identity=["line_no"], initial=initial)
         rows = rows.withColumn("_w", window_plan(F.col("ts"), F.col("hi"), metrics_plan.SIZE,
                                                  metrics_plan.SIZE, metrics_plan.DELAY,
-                                                 metrics_plan.LATENESS)).persist()
+                                                 lateness)).persist()
         part = (rows.where(F.col("_w.n_excluded") == 0)
                 .groupBy("key", F.col("_w.pane").alias("_ws"))
                 .agg(F.sum(F.col("value").cast("bigint")).alias("total"),
@@ -139,6 +144,30 @@ def event_report_table(spark: SparkSession, out_dir: str) -> DataFrame:
                          F.transform("_times", lambda x: x["event_time"]).alias("event_times"))
 
 
+def start_watermarks(lines: DataFrame, out_dir: str, checkpoint: str, delay_us: int,
+                     available_now: bool = True) -> StreamingQuery:
+    """Per valid line: its event time, the watermark it sees (greatest earlier event time
+    minus ``delay_us`` and 1 ms) and whether it is behind that progress."""
+    distinct = lines.select("line_no", "line").dropDuplicates(["line_no"])
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        valid = (with_parsed(batch, "line").where(F.col("reason").isNull())
+                 .select("line_no", "key", "ts"))
+        initial = carried_max(spark, f"{out_dir}/progress", "hi", batch_id)
+        rows = with_high_water(valid, "line_no", "ts", identity=["line_no"], initial=initial)
+        marks = rows.select("line_no", "key", "ts",
+                            F.timestamp_micros(F.unix_micros("hi") - delay_us - 1000).alias("watermark"),
+                            F.coalesce(F.col("ts") < F.col("hi"), F.lit(False)).alias("out_of_order"))
+        write_batch(marks, f"{out_dir}/marks", batch_id)
+        write_batch(valid.agg(F.max("ts").alias("hi")), f"{out_dir}/progress", batch_id)
+    return _start(distinct, checkpoint, available_now, fn=step)
+
+
+def watermark_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, f"{out_dir}/marks").drop("batch_id")
+
+
 def start_running_max(lines: DataFrame, out_path: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Per-key running maximum of usable amount lines; state survives between runs."""
@@ -238,6 +267,14 @@ def start_count_windows(orders: DataFrame, out_path: str, checkpoint: str, size:
                       available_now)
 
 
+def start_sliding_counts(orders: DataFrame, out_path: str, checkpoint: str, size: int = 5,
+                         every: int = 3, available_now: bool = True) -> StreamingQuery:
+    """On every ``every``-th order of a title, the sum of its last ``size`` orders."""
+    distinct = orders.dropDuplicates(["trade_no"])
+    return start_copy(stateful.sliding_count_stream(distinct, size, every), out_path, checkpoint,
+                      available_now)
+
+
 def start_order_totals(orders: DataFrame, out_dir: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Per-title count, revenue, highest amount and identifying orders, upserted per batch.
@@ -284,22 +321,27 @@ def counter_hash(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def start_ingest_windows(orders: DataFrame, out_path: str, checkpoint: str, size: str = "5 seconds",
-                         slide: str | None = None, available_now: bool = True) -> StreamingQuery:
+                         slide: str | None = None, first_known_time: bool = False,
+                         available_now: bool = True) -> StreamingQuery:
     """Amount per title in processing-time windows (tumbling, or sliding with ``slide``).
 
     ``ingest_time`` is the processing time; with a zero-delay watermark on it, a window
     is final once a later window has started, so append mode emits each window once.
-    The window's first order by ``seq`` supplies trade number, user and order time.
+    The window's first order by ``seq`` supplies trade number, user and order time; with
+    ``first_known_time`` the time is the first non-null order time and the order
+    identity is not kept (trade number null, user 0), as an incremental aggregate gives.
     """
     first = F.min(F.struct("seq", "trade_no", "user_id", "create_time"))
+    ident = [F.col("_first.trade_no").alias("trade_no"), F.col("_first.user_id").alias("user_id")]
+    if first_known_time:
+        first = F.min(F.when(F.col("create_time").isNotNull(), F.struct("seq", "create_time")))
+        ident = [F.lit(None).cast("string").alias("trade_no"), F.lit(0).cast("bigint").alias("user_id")]
     win = F.window("ingest_time", size, slide) if slide else F.window("ingest_time", size)
     out = (orders.dropDuplicates(["trade_no"]).withWatermark("ingest_time", "0 seconds")
            .groupBy("title", win.alias("w"))
            .agg(F.sum(F.col("money").cast("bigint")).alias("money"), first.alias("_first"))
            .select("title", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                   "money", F.col("_first.trade_no").alias("trade_no"),
-                   F.col("_first.user_id").alias("user_id"),
-                   F.col("_first.create_time").alias("create_time")))
+                   "money", *ident, F.col("_first.create_time").alias("create_time")))
     return start_copy(out, out_path, checkpoint, available_now)
 
 

@@ -195,3 +195,30 @@ def running_orders_stream(orders: DataFrame) -> DataFrame:
     return prepared.groupBy("title").applyInPandasWithState(
         _running_orders, RUNNING_ORDERS_OUT, RUNNING_ORDERS_STATE, "append",
         GroupStateTimeout.NoTimeout)
+
+
+def _sliding_counts(size: int, every: int):
+    def step(key, batches, state):
+        rows = _rows(batches, "seq")
+        if rows.empty:
+            return
+        n, recent = (state.get[0], list(state.get[1])) if state.exists else (0, [])
+        out = []
+        for money in rows["money"].astype("int64"):
+            n += 1
+            recent = (recent + [int(money)])[-size:]
+            if n % every == 0:
+                out.append((key[0], n, sum(recent)))
+        state.update((n, recent))
+        if out:
+            yield pd.DataFrame(out, columns=["title", "position", "money"])
+    return step
+
+
+def sliding_count_stream(orders: DataFrame, size: int = 5, every: int = 3) -> DataFrame:
+    """On every ``every``-th order of a title, the sum of its last ``size`` orders; the last
+    ``size`` amounts wait in state."""
+    ship_library(orders.sparkSession)
+    return orders.select("title", "seq", "money").groupBy("title").applyInPandasWithState(
+        _sliding_counts(size, every), "title string, position long, money long",
+        "n long, recent array<long>", "append", GroupStateTimeout.NoTimeout)
