@@ -80,3 +80,13 @@ def test_loads_are_unchanged_by_a_rerun(spark, tmp_path):
     o_out = str(tmp_path / "orders")
     a = orders.order_ingest(spark, folder, o_out).count()
     assert orders.order_ingest(spark, folder, o_out).count() == a
+
+
+def test_bucket_lookup_paths_agree(spark, monkeypatch):
+    from tidemark.operators import arrival
+    df = spark.range(0, 5000).withColumn("seq", (F.col("id") * 7919) % 5003)
+    splits = arrival.arrival_splits(df, "seq", 64)
+    tree = {r.id: r._bucket for r in arrival.with_bucket(df, "seq", splits).collect()}
+    monkeypatch.setattr(arrival, "CASE_TREE_LIMIT", 1)
+    searched = {r.id: r._bucket for r in arrival.with_bucket(df, "seq", splits).collect()}
+    assert tree == searched and len(set(tree.values())) == len(splits) - 1
