@@ -53,9 +53,11 @@ def start_access_log_ingest(logs: DataFrame, out_dir: str, checkpoint: str,
     distinct = logs.dropDuplicates(["seq"])
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         write_batch(logs_plan.usable(batch), f"{out_dir}/clean", batch_id)
         bad = logs_plan.quarantine_rows(batch.select("seq", "url", "create_time"))
         write_batch(bad, f"{out_dir}/quarantine", batch_id)
+        batch.unpersist()
     return _start(distinct, checkpoint, available_now, fn=step)
 
 
@@ -80,6 +82,7 @@ def start_url_monitor(logs: DataFrame, out_dir: str, checkpoint: str, by_status:
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch.persist()
         initial = carried_max(spark, f"{out_dir}/progress", "hi", batch_id)
         rows = logs_plan.plan_windows(batch, initial).persist()
         write_batch(logs_plan.window_counts(rows, keys), f"{out_dir}/partials", batch_id)
@@ -87,6 +90,7 @@ def start_url_monitor(logs: DataFrame, out_dir: str, checkpoint: str, by_status:
         write_batch(late, f"{out_dir}/late", batch_id)
         write_batch(batch.agg(F.max("create_time").alias("hi")), f"{out_dir}/progress", batch_id)
         rows.unpersist()
+        batch.unpersist()
     return _start(distinct, checkpoint, available_now, fn=step)
 
 
@@ -153,7 +157,7 @@ def start_watermarks(lines: DataFrame, out_dir: str, checkpoint: str, delay_us:
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         valid = (with_parsed(batch, "line").where(F.col("reason").isNull())
-                 .select("line_no", "key", "ts"))
+                 .select("line_no", "key", "ts")).persist()
         initial = carried_max(spark, f"{out_dir}/progress", "hi", batch_id)
         rows = with_high_water(valid, "line_no", "ts", identity=["line_no"], initial=initial)
         marks = rows.select("line_no", "key", "ts",
@@ -161,6 +165,7 @@ def start_watermarks(lines: DataFrame, out_dir: str, checkpoint: str, delay_us:
                             F.coalesce(F.col("ts") < F.col("hi"), F.lit(False)).alias("out_of_order"))
         write_batch(marks, f"{out_dir}/marks", batch_id)
         write_batch(valid.agg(F.max("ts").alias("hi")), f"{out_dir}/progress", batch_id)
+        valid.unpersist()
     return _start(distinct, checkpoint, available_now, fn=step)
 
 
@@ -188,12 +193,13 @@ def start_login_stage(lines: DataFrame, out_dir: str, checkpoint: str,
         spark = batch.sparkSession
         parsed = with_parsed(batch, "line").where(F.col("reason").isNull())
         valid = parsed.select("line_no", F.col("key").alias("user"), "event_time", "ts",
-                              F.col("value").alias("status"))
+                              F.col("value").alias("status")).persist()
         initial = carried_max(spark, f"{out_dir}/progress", "hi", batch_id)
         rows = with_high_water(valid, "line_no", "ts", identity=["line_no"], initial=initial)
         kept = rows.where(F.col("hi").isNull() | (F.col("ts") >= F.col("hi"))).drop("hi")
         write_batch(kept, f"{out_dir}/kept", batch_id)
         write_batch(valid.agg(F.max("ts").alias("hi")), f"{out_dir}/progress", batch_id)
+        valid.unpersist()
     return _start(distinct, checkpoint, available_now, fn=step)
 
 
