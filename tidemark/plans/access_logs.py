@@ -140,20 +140,18 @@ def monitor_url_status_firings(spark: SparkSession, tables: str) -> DataFrame:
                             F.col("_w.n_not_on_time").alias("skip"), F.col("_w.n").alias("n")).count()
     fanned = panes.withColumn("_j", F.explode(F.sequence("skip", F.col("n") - 1)))
     fanned = fanned.withColumn("_ws", window_start_us(F.col("pane"), F.col("_j"), WINDOW, SLIDE))
-    firsts = fanned.groupBy(F.struct(*keys).alias("_k"), "_ws").agg(F.sum("count").alias("on_time"))
+    firsts = fanned.groupBy(F.struct(*keys).alias("_k"), "_ws").agg(
+        F.sum("count").alias("_add"), F.lit(None).cast("bigint").alias("trigger_seq"))
     late = rows.where(F.col("_w.n_excluded") < F.col("_w.n_not_on_time"))
     late = late.withColumn("_j", F.explode(F.sequence(F.col("_w.n_excluded"),
                                                       F.col("_w.n_not_on_time") - 1)))
-    late = late.select(F.struct(*keys).alias("_k"), "seq",
-                       window_start_us(F.col("_w.pane"), F.col("_j"), WINDOW, SLIDE).alias("_ws"))
-    w = Window.partitionBy("_k", "_ws").orderBy("seq")
-    late = late.withColumn("_n", F.row_number().over(w))
-    updates = (late.join(firsts, ["_k", "_ws"], "left")
-               .select("_k", "_ws", F.col("seq").alias("trigger_seq"),
-                       (F.coalesce("on_time", F.lit(0)) + F.col("_n")).alias("count")))
-    first_rows = firsts.select("_k", "_ws", F.lit(None).cast("bigint").alias("trigger_seq"),
-                               F.col("on_time").alias("count"))
-    out = first_rows.unionByName(updates)
+    late = late.select(F.struct(*keys).alias("_k"),
+                       window_start_us(F.col("_w.pane"), F.col("_j"), WINDOW, SLIDE).alias("_ws"),
+                       F.lit(1).cast("bigint").alias("_add"), F.col("seq").alias("trigger_seq"))
+    # One running total per window: the on-time result first, then each late request.
+    w = (Window.partitionBy("_k", "_ws").orderBy(F.col("trigger_seq").asc_nulls_first())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = firsts.unionByName(late).withColumn("count", F.sum("_add").over(w))
     return out.select(F.col("_k.url").alias("url"), F.col("_k.http_code").alias("code"),
                       utc_text(F.timestamp_micros("_ws")).alias("start_time"),
                       utc_text(F.timestamp_micros(F.col("_ws") + WINDOW)).alias("end_time"),

@@ -133,18 +133,15 @@ def late_refire(spark: SparkSession, tables: str) -> DataFrame:
     rows = _tumbling(spark, tables, LATENESS)
     on_time = (rows.where(F.col("_w.n_not_on_time") == 0)
                .groupBy(F.struct("key").alias("_k"), F.col("_w.pane").alias("_ws"))
-               .agg(F.sum(F.col("value").cast("bigint")).alias("on_time")))
+               .agg(F.sum(F.col("value").cast("bigint")).alias("_add"),
+                    F.lit(None).cast("bigint").alias("trigger_line")))
     late = (rows.where((F.col("_w.n_not_on_time") == 1) & (F.col("_w.n_excluded") == 0))
-            .select(F.struct("key").alias("_k"), F.col("_w.pane").alias("_ws"), "line_no",
-                    F.col("value").cast("bigint").alias("value")))
-    w = Window.partitionBy("_k", "_ws").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    late = late.withColumn("_run", F.sum("value").over(w))
-    updates = (late.join(on_time, ["_k", "_ws"], "left")
-               .select("_k", "_ws", F.col("line_no").alias("trigger_line"),
-                       (F.coalesce("on_time", F.lit(0)) + F.col("_run")).alias("total")))
-    firsts = on_time.select("_k", "_ws", F.lit(None).cast("bigint").alias("trigger_line"),
-                            F.col("on_time").alias("total"))
-    out = firsts.unionByName(updates)
+            .select(F.struct("key").alias("_k"), F.col("_w.pane").alias("_ws"),
+                    F.col("value").cast("bigint").alias("_add"), F.col("line_no").alias("trigger_line")))
+    # One running total per window: the on-time result first, then each accepted late line.
+    w = (Window.partitionBy("_k", "_ws").orderBy(F.col("trigger_line").asc_nulls_first())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = on_time.unionByName(late).withColumn("total", F.sum("_add").over(w))
     return out.select(F.col("_k.key").alias("key"),
                       utc_text(F.timestamp_micros("_ws")).alias("start_time"),
                       utc_text(F.timestamp_micros(F.col("_ws") + SIZE)).alias("end_time"),
