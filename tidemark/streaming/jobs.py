@@ -6,6 +6,8 @@ gives the same final result as one uninterrupted run.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,23 @@ from tidemark.streaming import stateful
 from tidemark.streaming.batches import carried_max, read_batches, write_batch
 
 
+@contextmanager
+def stream_partitions(spark: SparkSession, partitions: int):
+    """Start streaming queries inside this block with ``partitions`` shuffle partitions.
+
+    A query takes the session settings when it starts, and the number of state
+    partitions is fixed by its first start; streams are sized by their throughput, not by
+    the batch jobs' setting.  The session's own value is restored on exit.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _start(df: DataFrame, checkpoint: str, available_now: bool, output_mode: str = "append",
            fn=None, sink: str | None = None, path: str | None = None) -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
