@@ -97,3 +97,11 @@ def test_window_process_equals_window_apply(spark, folder):
     a = sorted(map(tuple, orders.window_apply(spark, folder).collect()), key=repr)
     p = sorted(map(tuple, orders.window_process(spark, folder).collect()), key=repr)
     assert a == p and len(a) > 0
+
+
+def test_status_monitoring_writes_counts_and_late_tables(spark, folder, tmp_path):
+    out = str(tmp_path / "monitor")
+    counts = access_logs.monitor_url_status(spark, folder, out)
+    late = spark.read.parquet(f"{out}/late")
+    assert spark.read.parquet(f"{out}/window_counts").count() == counts.count() > 0
+    assert sorted(map(tuple, late.collect())) == sorted(map(tuple, access_logs.late_requests(spark, folder).collect()))

@@ -10,7 +10,7 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [access_logs.monitor_url_status, metrics.late_refire,
+@pytest.mark.parametrize("job", [access_logs.url_status_counts, metrics.late_refire,
                                  orders.running_max_by, logins.login_failure_alert,
                                  orders.count_window_sum])
 def test_no_python_and_no_global_window(spark, job):

@@ -45,12 +45,18 @@ def access_log_clean(spark: SparkSession, tables: str) -> DataFrame:
     return usable(read_access_logs(spark, tables)).dropDuplicates(["seq"])
 
 
-def access_log_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+def quarantined_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Requests set aside: ``blank_url`` (checked first) or ``no_event_time``."""
     bad = quarantine_rows(read_access_logs(spark, tables).select("seq", "url", "create_time"))
     return bad.dropDuplicates(["seq"]).select("seq", "url", "create_time", "reason")
 
 
+def access_log_quarantine(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quarantine table of unusable requests (with the reason) and return it."""
+    out_dir = out_dir or run_dir(spark, "access_log_quarantine")
+    return write_table(quarantined_requests(spark, tables), f"{out_dir}/quarantine")
+
+
 def access_log_ingest(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Load the clean request table and the quarantine table; return the clean table.
 
@@ -58,7 +64,7 @@ def access_log_ingest(spark: SparkSession, tables: str, out_dir: str | None = No
     """
     out_dir = out_dir or run_dir(spark, "access_log_ingest")
     clean = write_table(access_log_clean(spark, tables), f"{out_dir}/clean")
-    write_table(access_log_quarantine(spark, tables), f"{out_dir}/quarantine")
+    write_table(quarantined_requests(spark, tables), f"{out_dir}/quarantine")
     return clean
 
 
@@ -111,24 +117,57 @@ def format_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
                       "start_time", "end_time", F.lit(PV_LABEL).alias("type"))
 
 
-def monitor_url_pv(spark: SparkSession, tables: str) -> DataFrame:
+LATE_COLUMNS = ["seq", "url", "http_code", "create_time", "user_id", "title"]
+
+
+def _diverted(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("_w.n_excluded") == F.col("_w.n")).select(*LATE_COLUMNS)
+
+
+def url_pv_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Requests per URL in 60 s windows every 5 s (3 s delay, 60 s lateness), final counts."""
     keys = ["url"]
     return format_counts(window_counts(_monitored(spark, tables, ["url", "create_time"]), keys), keys)
 
 
-def monitor_url_status(spark: SparkSession, tables: str) -> DataFrame:
+def url_status_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Requests per URL and status in 60 s windows every 5 s, final counts; null status kept."""
     keys = ["url", "http_code"]
     rows = _monitored(spark, tables, ["url", "http_code", "create_time"])
     return format_counts(window_counts(rows, keys), keys)
 
 
-def monitor_late_logs(spark: SparkSession, tables: str) -> DataFrame:
+def late_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Requests too late for every window they belong to (the monitoring side output)."""
-    rows = _monitored(spark, tables, ["url", "http_code", "create_time", "user_id", "title"])
-    return (rows.where(F.col("_w.n_excluded") == F.col("_w.n"))
-            .select("seq", "url", "http_code", "create_time", "user_id", "title"))
+    return _diverted(_monitored(spark, tables, LATE_COLUMNS[1:]))
+
+
+def monitor_url_pv(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Write per-URL window counts to a table and return it."""
+    out_dir = out_dir or run_dir(spark, "monitor_url_pv")
+    return write_table(url_pv_counts(spark, tables), f"{out_dir}/window_counts")
+
+
+def monitor_url_status(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Write per-URL-and-status window counts and the late-request table; return the counts.
+
+    Both tables come from one planned pass over the requests, kept for the two writes.
+    """
+    out_dir = out_dir or run_dir(spark, "monitor_url_status")
+    keys = ["url", "http_code"]
+    rows = _monitored(spark, tables, LATE_COLUMNS[1:]).persist()
+    try:
+        counts = write_table(format_counts(window_counts(rows, keys), keys), f"{out_dir}/window_counts")
+        write_table(_diverted(rows), f"{out_dir}/late")
+    finally:
+        rows.unpersist()
+    return counts
+
+
+def monitor_late_logs(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Write the requests too late for every window to a late table and return it."""
+    out_dir = out_dir or run_dir(spark, "monitor_late_logs")
+    return write_table(late_requests(spark, tables), f"{out_dir}/late")
 
 
 def monitor_url_status_firings(spark: SparkSession, tables: str) -> DataFrame:

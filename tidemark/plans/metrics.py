@@ -48,12 +48,18 @@ def valid_events(spark: SparkSession, tables: str) -> DataFrame:
             .select("line_no", "key", "event_time", "ts", "value"))
 
 
-def event_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
+def rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Malformed lines with the reason: ``fields``, ``time`` or ``value``."""
     bad = parsed_lines(spark, tables).where(F.col("reason").isNotNull())
     return bad.dropDuplicates(["line_no"]).select("line_no", "line", "reason")
 
 
+def event_line_rejects(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Write the reject table of malformed lines and return it."""
+    out_dir = out_dir or run_dir(spark, "event_line_rejects")
+    return write_table(rejected_lines(spark, tables), f"{out_dir}/rejects")
+
+
 def parse_event_lines(spark: SparkSession, tables: str, strict: bool = False,
                       out_dir: str | None = None) -> DataFrame:
     """Typed events from raw lines; invalid lines go to a reject table.
@@ -69,7 +75,7 @@ def parse_event_lines(spark: SparkSession, tables: str, strict: bool = False,
     out_dir = out_dir or run_dir(spark, "parse_event_lines")
     events = valid_events(spark, tables).dropDuplicates(["line_no"])
     if not strict:
-        write_table(event_line_rejects(spark, tables), f"{out_dir}/rejects")
+        write_table(rejected_lines(spark, tables), f"{out_dir}/rejects")
     return write_table(events, f"{out_dir}/events")
 
 
@@ -121,12 +127,18 @@ def late_drop(spark: SparkSession, tables: str) -> DataFrame:
     return rows.where(F.col("_w.n_excluded") == 1).select("line_no", "key", "event_time", "value")
 
 
-def late_side_output(spark: SparkSession, tables: str) -> DataFrame:
+def diverted_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Valid lines too late even with 60 s of lateness: the report's side output."""
     rows = _tumbling(spark, tables, LATENESS)
     return rows.where(F.col("_w.n_excluded") == 1).select("line_no", "key", "event_time", "value")
 
 
+def late_side_output(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Write the side output of the late-tolerant report to its own late table and return it."""
+    out_dir = out_dir or run_dir(spark, "late_side_output")
+    return write_table(diverted_lines(spark, tables), f"{out_dir}/late")
+
+
 def late_refire(spark: SparkSession, tables: str) -> DataFrame:
     """Every emission of the late-tolerant report: the on-time result of a window
     (``trigger_line`` null), then the full updated total at each accepted late line."""
