@@ -93,3 +93,12 @@ def test_dedup_upsert_is_idempotent(spark, carried, tmp_path):
     orders.merge_orders(src, target)
     got = spark.read.parquet(target)
     assert got.count() == 9 and got.select("trade_no").distinct().count() == 9
+
+
+def test_hash_writes_are_safe_to_replay(spark, carried, tmp_path):
+    store = str(tmp_path / "hash")
+    first = sorted(map(tuple, orders.sink_kv_upsert(spark, carried, store).collect()))
+    second = sorted(map(tuple, orders.sink_kv_upsert(spark, carried, store).collect()))
+    assert first == second
+    assert dict((f, v) for _, f, v in first) == {"java": "33", "springboot": "21", "redis": "40",
+                                                 "kafka": "1"}
