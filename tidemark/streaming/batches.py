@@ -31,8 +31,25 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None) -> D
 
 
 def carried_max(spark: SparkSession, path: str, col: str, batch_id: int):
-    """Greatest ``col`` over batches before ``batch_id`` (event-time progress so far)."""
+    """Greatest ``col`` over batches before ``batch_id`` (event-time progress so far).
+
+    Batches record cumulative progress and batch ids are consecutive, so only the
+    previous batch's partition is read; without it every earlier batch is read.
+    """
+    if batch_id == 0:
+        return None
+    try:
+        return spark.read.parquet(f"{path}/batch_id={batch_id - 1}").agg(F.max(col)).first()[0]
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
     prior = read_batches(spark, path, before=batch_id)
     if prior is None:
         return None
     return prior.agg(F.max(col)).first()[0]
+
+
+def cumulative(batch: DataFrame, col: str, carried) -> DataFrame:
+    """One row: the greatest ``col`` of the batch and of the carried progress, as ``hi``."""
+    start = F.lit(carried).cast("timestamp") if carried is not None else F.lit(None).cast("timestamp")
+    return batch.agg(F.greatest(F.max(col), start).alias("hi"))

@@ -23,7 +23,7 @@ from tidemark.plans.orders import COUNTER_HASH, order_counts
 from tidemark.sinks.kv import DirectoryHash, read_hash, write_hash
 from tidemark.sinks.topics import publish, read_published
 from tidemark.streaming import stateful
-from tidemark.streaming.batches import carried_max, read_batches, write_batch
+from tidemark.streaming.batches import carried_max, cumulative, read_batches, write_batch
 
 
 @contextmanager
@@ -107,7 +107,7 @@ def start_url_monitor(logs: DataFrame, out_dir: str, checkpoint: str, by_status:
         write_batch(logs_plan.window_counts(rows, keys), f"{out_dir}/partials", batch_id)
         late = rows.where(F.col("_w.n_excluded") == F.col("_w.n")).select(*cols)
         write_batch(late, f"{out_dir}/late", batch_id)
-        write_batch(batch.agg(F.max("create_time").alias("hi")), f"{out_dir}/progress", batch_id)
+        write_batch(cumulative(batch, "create_time", initial), f"{out_dir}/progress", batch_id)
         rows.unpersist()
         batch.unpersist()
     return _start(distinct, checkpoint, available_now, fn=step)
@@ -151,7 +151,7 @@ def start_event_report(lines: DataFrame, out_dir: str, checkpoint: str,
         write_batch(part, f"{out_dir}/partials", batch_id)
         late = rows.where(F.col("_w.n_excluded") == 1).select("line_no", "key", "event_time", "value")
         write_batch(late, f"{out_dir}/late", batch_id)
-        write_batch(valid.agg(F.max("ts").alias("hi")), f"{out_dir}/progress", batch_id)
+        write_batch(cumulative(valid, "ts", initial), f"{out_dir}/progress", batch_id)
         rows.unpersist()
         parsed.unpersist()
     return _start(distinct, checkpoint, available_now, fn=step)
@@ -183,7 +183,7 @@ def start_watermarks(lines: DataFrame, out_dir: str, checkpoint: str, delay_us:
                             F.timestamp_micros(F.unix_micros("hi") - delay_us - 1000).alias("watermark"),
                             F.coalesce(F.col("ts") < F.col("hi"), F.lit(False)).alias("out_of_order"))
         write_batch(marks, f"{out_dir}/marks", batch_id)
-        write_batch(valid.agg(F.max("ts").alias("hi")), f"{out_dir}/progress", batch_id)
+        write_batch(cumulative(valid, "ts", initial), f"{out_dir}/progress", batch_id)
         valid.unpersist()
     return _start(distinct, checkpoint, available_now, fn=step)
 
@@ -217,7 +217,7 @@ def start_login_stage(lines: DataFrame, out_dir: str, checkpoint: str,
         rows = with_high_water(valid, "line_no", "ts", identity=["line_no"], initial=initial)
         kept = rows.where(F.col("hi").isNull() | (F.col("ts") >= F.col("hi"))).drop("hi")
         write_batch(kept, f"{out_dir}/kept", batch_id)
-        write_batch(valid.agg(F.max("ts").alias("hi")), f"{out_dir}/progress", batch_id)
+        write_batch(cumulative(valid, "ts", initial), f"{out_dir}/progress", batch_id)
         valid.unpersist()
     return _start(distinct, checkpoint, available_now, fn=step)
 
