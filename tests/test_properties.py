@@ -90,3 +90,26 @@ def test_bucket_lookup_paths_agree(spark, monkeypatch):
     monkeypatch.setattr(arrival, "CASE_TREE_LIMIT", 1)
     searched = {r.id: r._bucket for r in arrival.with_bucket(df, "seq", splits).collect()}
     assert tree == searched and len(set(tree.values())) == len(splits) - 1
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.integers(0, 400), min_size=1, max_size=40),
+       st.sampled_from([(60, 5, 3, 60), (10, 10, 3, 0), (10, 10, 3, 60), (20, 5, 0, 7)]))
+def test_window_plan_matches_row_by_row_rules(spark, times, params):
+    from tidemark.operators.lateness import window_plan
+    size, slide, delay, lateness = params
+    data = [(i, T0 + dt.timedelta(seconds=t)) for i, t in enumerate(times)]
+    df = spark.createDataFrame(data, "seq long, ts timestamp")
+    rows = with_high_water(df, "seq", "ts", splits=[float("-inf"), 10.0, float("inf")])
+    us = 1_000_000
+    plan = window_plan(F.col("ts"), F.col("hi"), size * us, slide * us, delay * us, lateness * us)
+    got = {r.seq: (r.p.n_excluded, r.p.n_not_on_time)
+           for r in rows.select("seq", plan.alias("p")).collect()}
+    hi = None
+    for seq, ts in data:
+        t = int((ts - dt.datetime(1970, 1, 1)).total_seconds())
+        ends = sorted(s + size for s in range(t - t % slide - size + slide, t - t % slide + 1, slide))
+        excluded = sum(1 for e in ends if hi is not None and hi >= e + delay + lateness)
+        not_on_time = sum(1 for e in ends if hi is not None and hi >= e + delay)
+        assert got[seq] == (excluded, not_on_time), (seq, t, hi)
+        hi = t if hi is None else max(hi, t)
