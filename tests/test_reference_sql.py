@@ -57,6 +57,7 @@ JOBS = {
     "login_failure_alert": logins.login_failure_alert,
     "login_failure_repeated": logins.login_failure_repeated,
     "watermark_monotonic": logins.watermark_monotonic,
+    "login_failure_burst": logins.login_failure_burst,
     "split_tokens": topics.split_message_tokens,
     "split_prefix_tokens": topics.split_prefix_tokens,
     "prefix_values": topics.prefix_values,
@@ -74,7 +75,8 @@ def test_matches_reference_sql(spark, name):
 
 ODD = ["monitor_url_status", "monitor_url_status_firings", "late_refire", "running_max_by",
        "keyed_final", "login_failure_alert", "split_tokens", "access_log_quarantine",
-       "sliding_count_window_sum", "window_process", "url_status_mix", "order_refund_share"]
+       "sliding_count_window_sum", "window_process", "url_status_mix", "order_refund_share",
+       "login_failure_burst"]
 
 
 @pytest.mark.parametrize("name", ODD)

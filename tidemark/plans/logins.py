@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import with_parsed
-from tidemark.operators.arrival import arrival_splits, with_high_water
+from tidemark.operators.arrival import (
+    arrival_splits, keyed_running, with_high_water, with_next_in_key,
+)
 from tidemark.operators.patterns import two_stage_matches
 from tidemark.operators.windows import seconds
 from tidemark.sources.tables import read_login_lines
@@ -76,3 +78,31 @@ def login_failure_repeated(spark: SparkSession, tables: str, within_s: float = 1
     logins may come between."""
     kept, splits = kept_logins(spark, tables)
     return _failure_pairs(kept, seconds(within_s), False, splits)
+
+
+def login_failure_burst(spark: SparkSession, tables: str, gap_s: float = 60,
+                        min_failures: int = 3) -> DataFrame:
+    """Bursts of failed logins: runs of a user's failures (other logins ignored) in which
+    each failure comes less than ``gap_s`` after the previous one, with at least
+    ``min_failures`` failures.  One row per burst with its first and last line.
+
+    Runs are found without gathering a user's lines: the next failure of the user marks
+    where a run ends, and a running count of run ends numbers the runs.
+    """
+    kept, splits = kept_logins(spark, tables)
+    failures = kept.where(F.col("status") == FAILED).select("user", "line_no", "ts", "event_time")
+    nxt = with_next_in_key(failures, ["user"], ["line_no"], ["ts"], splits=splits)
+    gap = F.unix_micros(F.col("next.ts")) - F.unix_micros(F.col("ts"))
+    ends = nxt.withColumn("_end", F.when(F.col("next").isNull() | (gap >= seconds(gap_s)), 1)
+                          .otherwise(0))
+    numbered = keyed_running(ends, ["user"], ["line_no"], [("_ends", "sum", F.col("_end"))],
+                             splits=splits)
+    numbered = numbered.withColumn("_run", F.col("_ends") - F.col("_end"))
+    first = F.min(F.struct("line_no", "event_time"))
+    last = F.max(F.struct("line_no", "event_time"))
+    runs = numbered.groupBy(F.struct("user").alias("_u"), "_run").agg(
+        F.count("*").alias("failures"), first.alias("_first"), last.alias("_last"))
+    return runs.where(F.col("failures") >= min_failures).select(
+        F.col("_u.user").alias("user"), "failures",
+        F.col("_first.line_no").alias("first_line"), F.col("_last.line_no").alias("last_line"),
+        F.col("_first.event_time").alias("first_time"), F.col("_last.event_time").alias("last_time"))
