@@ -112,3 +112,19 @@ def test_stream_windows_with_first_known_time(spark, tmp_path):
     ref = {(r.title, r.window_start): tuple(r) for r in orders.window_aggregate(spark, folder).collect()}
     assert got and all(ref[k] == v for k, v in got.items())
     assert len(ref) - len(got) <= len({k[0] for k in ref})
+
+
+def test_running_max_resumes_from_saved_state(spark, tmp_path):
+    import datetime as dt
+    from tidemark.sources.tables import METRIC_LINES
+    t0 = dt.datetime(2024, 5, 15, 9, 10)
+    values = [-5, -7, 10, 3, 12]
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
+    for run, part in enumerate((values[:3], values[3:])):
+        offset = 0 if run == 0 else 3
+        rows = [(offset + i + 1, f"k,2024-05-15 09:10:0{offset + i},{v}", t0) for i, v in enumerate(part)]
+        spark.createDataFrame(rows, METRIC_LINES).coalesce(1).write.mode("append").parquet(landing)
+        query = jobs.start_running_max(read_file_stream(spark, landing, METRIC_LINES), out, ckpt)
+        query.awaitTermination()
+    got = [r.max_value for r in spark.read.parquet(out).orderBy("line_no").collect()]
+    assert got == [-5, -5, 10, 10, 12]
