@@ -26,6 +26,7 @@ def test_blank_urls(spark):
 
 
 def test_line_parsing_reasons(spark):
+    # Malformed lines made up for the test.
     lines = {
         "AA,2022-11-11 12:01:01,-1": None,
         "java,2024-05-15 09-10-10,15": "time",

@@ -6,7 +6,8 @@ from conftest import at, text_at
 
 from tidemark.plans import access_logs, metrics
 
-# (arrival, seconds after the origin, value): on-time, late and diverted lines.
+# Made up for the test: (arrival, seconds after the origin, value) giving on-time, late
+# and diverted lines.
 LATENESS_CASE = [(1, 1, 10), (2, 12, 20), (3, 8, 5), (4, 13, 1), (5, 5, 7), (6, 73, 2),
                  (7, 6, 100), (8, 15, 3), (9, 7, 1000)]
 
@@ -47,6 +48,7 @@ def log(seq, url, code, t):
     return (seq, "page", url, "GET", code, "", at(t), "1", "")
 
 
+# Requests made up for the test, including blank URLs.
 MONITOR_CASE = [log(1, "/a", 200, 1), log(2, "/a", 502, 4), log(3, "/b", 200, 6), log(4, "/a", 200, 7),
                 log(5, "", 200, 500), log(6, "\t", 200, 500), log(7, None, 200, 500),
                 log(8, "/b", 403, 130), log(9, "/a", 200, 2), log(10, "/a", 200, 12)]

@@ -13,6 +13,7 @@ def order(seq, title, money, user=0, trade=None, ct=T0):
     return (trade or str(seq), title, money, user, ct, T0 + dt.timedelta(seconds=seq), seq)
 
 
+# Orders made up for the test.
 CARRIED = [order(1, "java", 31, 15), order(2, "java", 32, 45), order(3, "java", 33, 52),
            order(4, "springboot", 21, 5), order(5, "redis", 41, 52), order(6, "redis", 40, 15),
            order(7, "kafka", 1, 55), order(8, "java", 33, 9)]

@@ -4,6 +4,7 @@ from conftest import at, text_at
 
 from tidemark.plans import logins
 
+# Login sequence made up for the test.
 SEQUENCE = [("AA", 1, -1), ("BB", 2, -1), ("AA", 3, -1), ("BB", 4, 0), ("AA", 5, -1),
             ("BB", 6, -1), ("CC", 10, -1), ("CC", 15, -1), ("DD", 20, -1), ("DD", 20, -1)]
 

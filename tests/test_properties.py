@@ -58,6 +58,7 @@ def test_inclusive_range(spark):
 
 
 def test_strict_parsing_fails_on_first_bad_line(spark, tables):
+    # Lines made up for the test; the second and third are deliberately malformed.
     folder = tables(metric_lines=[(1, "k,2024-05-15 09:10:00,1", T0), (2, "k,2024-05-15 09-10-00,1", T0),
                                   (3, "", T0)])
     with pytest.raises(metrics.InvalidLineError, match="line 2"):
