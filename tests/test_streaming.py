@@ -128,3 +128,39 @@ def test_running_max_resumes_from_saved_state(spark, tmp_path):
         query.awaitTermination()
     got = [r.max_value for r in spark.read.parquet(out).orderBy("line_no").collect()]
     assert got == [-5, -5, 10, 10, 12]
+
+
+def test_monitor_survives_a_crash_inside_a_batch(spark, tmp_path, monkeypatch):
+    from tidemark.plans import access_logs
+    from tidemark.sources.tables import ACCESS_LOGS, read_access_logs
+    from tidemark.streaming import jobs as stream_jobs
+    folder = data_dir("sf0.001")
+    work = str(tmp_path)
+    real_write = stream_jobs.write_batch
+    crashed = []
+
+    def flaky_write(df, path, batch_id):
+        real_write(df, path, batch_id)
+        if path.endswith("/partials") and batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("simulated loss after the partial counts were written")
+    monkeypatch.setattr(stream_jobs, "write_batch", flaky_write)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    staged = os.path.join(work, "staged")
+    read_access_logs(spark, folder).repartitionByRange(4, "seq").sortWithinPartitions("seq").write.parquet(staged)
+    names = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    for i, name in enumerate(names):
+        os.utime(os.path.join(staged, name), (1_700_000_000 + i,) * 2)
+        shutil.copy2(os.path.join(staged, name), landing)
+
+    def start():
+        return stream_jobs.start_url_monitor(read_file_stream(spark, landing, ACCESS_LOGS, 1), out, ckpt)
+    first = start()
+    with pytest.raises(Exception):
+        first.awaitTermination()
+    assert crashed == [1]
+    start().awaitTermination()
+    got = _rows(stream_jobs.monitor_table(spark, out))
+    assert got == _rows(access_logs.url_status_counts(spark, folder))
