@@ -3,6 +3,7 @@
 import math
 
 import duckdb
+import pytest
 from conftest import data_dir
 
 from tidemark.plans import access_logs, orders, topics
@@ -15,8 +16,9 @@ def _duck(folder, sql):
     return con.execute(sql).fetchall()
 
 
-def test_distinct_users_within_five_percent(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_users_within_five_percent(spark, scale):
+    folder = data_dir(scale)
     got = {(r.url, r.hour_start.replace(tzinfo=None)): r.users
            for r in access_logs.url_distinct_users_approx(spark, folder).collect()}
     exact = _duck(folder, r"""
@@ -29,8 +31,9 @@ def test_distinct_users_within_five_percent(spark):
         assert abs(got[(url, hour)] - n) <= 0.05 * n
 
 
-def test_quantile_ranks_within_one_percent(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quantile_ranks_within_one_percent(spark, scale):
+    folder = data_dir(scale)
     got = {r.title: (r.p50, r.p90) for r in orders.order_money_quantiles(spark, folder).collect()}
     rows = _duck(folder, "SELECT title, list(money ORDER BY money) FROM "
                          "(SELECT DISTINCT trade_no, title, money FROM course_orders) GROUP BY title")
@@ -42,8 +45,9 @@ def test_quantile_ranks_within_one_percent(spark):
             assert values[lo] <= est <= values[hi], (title, q, est)
 
 
-def test_heavy_hitters_bounds(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_heavy_hitters_bounds(spark, scale):
+    folder = data_dir(scale)
     got = {r.token: r.est_count for r in topics.tag_heavy_hitters(spark, folder).collect()}
     counts = {r.token: r["count"] for r in topics.tag_count(spark, folder).collect()}
     n = sum(counts.values())
