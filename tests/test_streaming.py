@@ -164,3 +164,46 @@ def test_monitor_survives_a_crash_inside_a_batch(spark, tmp_path, monkeypatch):
     start().awaitTermination()
     got = _rows(stream_jobs.monitor_table(spark, out))
     assert got == _rows(access_logs.url_status_counts(spark, folder))
+
+
+def test_login_alerts_survive_a_replayed_first_step(spark, tmp_path, monkeypatch):
+    from tidemark.sources.tables import LOGIN_LINES, read_login_lines
+    from tidemark.streaming import jobs as stream_jobs
+    folder = data_dir("sf0.01")
+    work = str(tmp_path)
+    real_write = stream_jobs.write_batch
+    crashed = []
+
+    def flaky_write(df, path, batch_id):
+        real_write(df, path, batch_id)
+        if path.endswith("/kept") and batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("simulated loss after the kept lines were written")
+    monkeypatch.setattr(stream_jobs, "write_batch", flaky_write)
+    stage, alerts = os.path.join(work, "stage"), os.path.join(work, "alerts")
+    staged = os.path.join(work, "staged")
+    read_login_lines(spark, folder).repartitionByRange(4, "line_no").sortWithinPartitions("line_no") \
+        .write.parquet(staged)
+    names = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    for i, name in enumerate(names):
+        os.utime(os.path.join(staged, name), (1_700_000_000 + i,) * 2)
+        shutil.copy2(os.path.join(staged, name), landing)
+
+    def run_stage():
+        return stream_jobs.start_login_stage(read_file_stream(spark, landing, LOGIN_LINES, 1), stage,
+                                             os.path.join(work, "ckpt"))
+
+    def run_alerts():
+        stream_jobs.start_login_alerts(spark, stage, alerts, os.path.join(work, "ckpt2"),
+                                       seconds(5)).awaitTermination()
+    first = run_stage()
+    with pytest.raises(Exception):
+        first.awaitTermination()
+    run_alerts()
+    run_stage().awaitTermination()
+    run_alerts()
+    got = _rows(spark.read.parquet(alerts).select("user", "first_line", "second_line",
+                                                  "first_time", "second_time"))
+    assert crashed == [1] and got == _rows(logins.login_failure_alert(spark, folder))

@@ -233,8 +233,12 @@ def start_login_alerts(spark: SparkSession, stage_dir: str, out_path: str, check
     Adjacent failures by default; with ``gaps_allowed`` each failure pairs with the
     user's next failure, other logins between them ignored.
     """
+    # A replayed first-step batch rewrites its folder under new file names: skip files
+    # that vanished and drop lines seen before.  Kept lines never go back in time, so a
+    # new line is never behind the 1 s watermark, while old repeats are.
     kept = (spark.readStream.schema(KEPT_LOGINS).option("basePath", f"{stage_dir}/kept")
-            .parquet(f"{stage_dir}/kept"))
+            .option("ignoreMissingFiles", "true").parquet(f"{stage_dir}/kept")
+            .withWatermark("ts", "1 second").dropDuplicatesWithinWatermark(["line_no"]))
     if gaps_allowed:
         kept = kept.where(F.col("status") == -1)
     return start_copy(stateful.failure_pairs_stream(kept, within_us), out_path, checkpoint,
