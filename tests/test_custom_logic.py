@@ -66,3 +66,10 @@ def test_traffic_anomaly_on_a_made_up_burst(spark, tables):
     flagged = {r.window_start.minute + 60 * (r.window_start.hour) for r in
                access_logs.url_traffic_anomaly(spark, folder).where("is_anomaly").collect()}
     assert flagged == {80}
+
+
+def test_sequential_and_chunked_folds_agree(spark):
+    folder = data_dir("sf0.01")
+    chunked = sorted(map(tuple, orders.keyed_fold(spark, folder).collect()))
+    sequential = sorted(map(tuple, orders.keyed_fold(spark, folder, combine=None).collect()))
+    assert chunked == sequential and len(chunked) > 0

@@ -46,29 +46,105 @@ def map_with_resource(df: DataFrame, open_fn: Callable[[], object],
     return df.mapInPandas(run, schema)
 
 
+class _Folder:
+    """Feeds rows sorted by ``tags`` to a fold; state restarts when the tag changes and
+    carries over Arrow batch boundaries."""
+
+    def __init__(self, fn, tags: list[str], start=None):
+        self.fn, self.tags, self.start = fn, tags, start
+        self.current, self.state = object(), None
+
+    def feed(self, rec: dict) -> dict:
+        tag = tuple(rec[c] for c in self.tags)
+        if tag != self.current:
+            self.current = tag
+            self.state = self.start(rec) if self.start else None
+        self.state, emitted = self.fn(self.state, rec)
+        return emitted
+
+
 def keyed_fold(df: DataFrame, keys: list[str], order: list[str],
-               fn: Callable[[object, dict], tuple[object, dict]], schema: StructType) -> DataFrame:
+               fn: Callable[[object, dict], tuple[object, dict]], schema: StructType,
+               combine: Callable[[object, object], object] | None = None) -> DataFrame:
     """Fold each key's rows in ``order`` with ``fn(state, row) -> (state, output_row)``.
 
-    State starts as ``None`` for every key.  Rows are hash-partitioned by key and sorted
-    within partitions, then streamed through the fold batch by batch; a key's rows are
-    never held in memory at once.  An arbitrary fold is sequential per key.
+    State starts as ``None`` for every key.  Without ``combine`` rows are hash-partitioned
+    by key and sorted, then streamed through the fold batch by batch (a key's rows are
+    never held in memory at once, but a key is folded by one task).
+
+    With ``combine(a, b)`` -- the state after folding some rows from ``a`` and then rows
+    folded separately to ``b`` -- a hot key is split over arrival ranges: each
+    (key, range) chunk is folded from ``None``, chunk states are combined in range order
+    per key (at most one per range), and each chunk is folded again from its carried
+    state.  States must be JSON-serialisable.
     """
     ship_library(df.sparkSession)
-    prepared = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    if combine is None:
+        prepared = df.repartition(*keys).sortWithinPartitions(*keys, *order)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = object(), None
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            current, state = object(), None
+            for pdf in batches:
+                out = []
+                for rec in pdf.to_dict("records"):
+                    key = tuple(rec[c] for c in keys)
+                    if key != current:
+                        current, state = key, None
+                    state, emitted = fn(state, rec)
+                    out.append(emitted)
+                yield _frame(out, schema)
+        return prepared.mapInPandas(run, schema)
+    return _chunked_fold(df, keys, order, fn, schema, combine)
+
+
+def _chunked_fold(df, keys, order, fn, schema, combine):
+    import json
+
+    from pyspark.sql.types import LongType, StringType, StructField
+
+    from tidemark.operators.arrival import BUCKET, arrival_splits, with_bucket
+
+    splits = arrival_splits(df, order[0])
+    chunked = with_bucket(df.withColumn("_k", F.to_json(F.struct(*[F.col(k) for k in keys]))),
+                          order[0], splits)
+    chunked = chunked.repartition("_k", BUCKET).sortWithinPartitions("_k", BUCKET, *order)
+    summary = StructType([StructField("_k", StringType()), StructField(BUCKET, LongType()),
+                          StructField("_state", StringType())])
+
+    def chunk_states(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One final state per (key, range) chunk of this task; a chunk lives in one task.
+        folder, last = _Folder(fn, ["_k", BUCKET]), {}
         for pdf in batches:
-            out = []
             for rec in pdf.to_dict("records"):
-                key = tuple(rec[c] for c in keys)
-                if key != current:
-                    current, state = key, None
-                state, emitted = fn(state, rec)
-                out.append(emitted)
-            yield _frame(out, schema)
-    return prepared.mapInPandas(run, schema)
+                folder.feed(rec)
+                last[(rec["_k"], rec[BUCKET])] = folder.state
+        yield pd.DataFrame([(k, int(b), json.dumps(st)) for (k, b), st in last.items()],
+                           columns=summary.fieldNames())
+
+    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
+        # At most one row per arrival range of this key.
+        pdf = pdf.sort_values(BUCKET)
+        acc, carries = None, []
+        for raw in pdf["_state"]:
+            carries.append(json.dumps(acc))
+            state = json.loads(raw)
+            acc = state if acc is None else combine(acc, state)
+        return pd.DataFrame({"_k": pdf["_k"], BUCKET: pdf[BUCKET], "_carry": carries})
+
+    states = chunked.mapInPandas(chunk_states, summary)
+    carried = states.groupBy("_k").applyInPandas(carry, "_k string, _bucket long, _carry string")
+    joined = (chunked.join(carried.withColumn(BUCKET, F.col(BUCKET).cast("int")), ["_k", BUCKET], "left")
+              .sortWithinPartitions("_k", BUCKET, *order))
+
+    def start(rec: dict):
+        raw = rec.get("_carry")
+        return None if raw is None or (isinstance(raw, float) and pd.isna(raw)) else json.loads(raw)
+
+    def refold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        folder = _Folder(fn, ["_k", BUCKET], start)
+        for pdf in batches:
+            yield _frame([folder.feed(rec) for rec in pdf.to_dict("records")], schema)
+    return joined.mapInPandas(refold, schema)
 
 
 def window_custom(df: DataFrame, keys: list[str], ts_col: str, size_us: int,

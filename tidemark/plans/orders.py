@@ -420,6 +420,11 @@ FOLD_STATE = StructType([
 ])
 
 
+def combine_revenue(a: dict, b: dict) -> dict:
+    """Two folded revenue states one after the other: counts and totals add up."""
+    return {k: a[k] + b[k] for k in ("orders", "revenue", "refunds")}
+
+
 def revenue_fold(state: dict | None, row: dict) -> tuple[dict, dict]:
     """Example fold: running order count, revenue and number of refund corrections."""
     state = state or {"orders": 0, "revenue": 0, "refunds": 0}
@@ -429,7 +434,11 @@ def revenue_fold(state: dict | None, row: dict) -> tuple[dict, dict]:
 
 
 def keyed_fold(spark: SparkSession, tables: str, fn=revenue_fold,
-               schema: StructType = FOLD_STATE) -> DataFrame:
-    """Fold each title's orders in arrival order with a caller-supplied function."""
+               schema: StructType = FOLD_STATE, combine=combine_revenue) -> DataFrame:
+    """Fold each title's orders in arrival order with a caller-supplied function.
+
+    The example fold is associative (``combine``), so a hot title is folded in parallel
+    over arrival ranges; pass ``combine=None`` for a fold without that property.
+    """
     df = orders(spark, tables).select("title", "seq", "money")
-    return fold_by_key(df, ["title"], ["seq"], fn, schema)
+    return fold_by_key(df, ["title"], ["seq"], fn, schema, combine=combine)
