@@ -114,3 +114,15 @@ def test_window_plan_matches_row_by_row_rules(spark, times, params):
         not_on_time = sum(1 for e in ends if hi is not None and hi >= e + delay)
         assert got[seq] == (excluded, not_on_time), (seq, t, hi)
         hi = t if hi is None else max(hi, t)
+
+
+def test_a_hot_key_is_spread_over_arrival_ranges(spark):
+    from tidemark.operators.arrival import arrival_splits, with_bucket
+    # Made-up orders: one title holds 60% of 20,000 rows.
+    rows = [(i, "hot" if i % 5 < 3 else f"t{i % 7}") for i in range(20_000)]
+    df = spark.createDataFrame(rows, "seq long, title string")
+    splits = arrival_splits(df, "seq", 8)
+    cells = with_bucket(df, "seq", splits).groupBy("title", "_bucket").count()
+    hot = [r["count"] for r in cells.where("title = 'hot'").collect()]
+    assert len(hot) == 8
+    assert max(hot) <= 1.2 * 12_000 / 8
