@@ -105,3 +105,13 @@ def test_status_monitoring_writes_counts_and_late_tables(spark, folder, tmp_path
     late = spark.read.parquet(f"{out}/late")
     assert spark.read.parquet(f"{out}/window_counts").count() == counts.count() > 0
     assert sorted(map(tuple, late.collect())) == sorted(map(tuple, access_logs.late_requests(spark, folder).collect()))
+
+
+def test_monitor_firings_end_at_final_counts(spark, folder):
+    fired = access_logs.monitor_url_status_firings(spark, folder)
+    last = fired.groupBy(F.struct("url", "code").alias("k"), "start_time").agg(
+        F.max_by("count", F.coalesce("trigger_seq", F.lit(-1))).alias("count"))
+    final = access_logs.url_status_counts(spark, folder).select(
+        F.struct("url", "code").alias("k"), "start_time", "count")
+    assert sorted(map(tuple, last.collect()), key=repr) == sorted(map(tuple, final.collect()), key=repr)
+    assert fired.where(F.col("trigger_seq").isNotNull()).count() > 0
