@@ -207,3 +207,16 @@ def test_login_alerts_survive_a_replayed_first_step(spark, tmp_path, monkeypatch
     got = _rows(spark.read.parquet(alerts).select("user", "first_line", "second_line",
                                                   "first_time", "second_time"))
     assert crashed == [1] and got == _rows(logins.login_failure_alert(spark, folder))
+
+
+def test_event_report_stream_side_tables(spark, tmp_path):
+    from tidemark.plans import metrics
+    from tidemark.sources.tables import METRIC_LINES, read_metric_lines
+    folder = data_dir("sf0.01")
+    work = str(tmp_path)
+    rep = os.path.join(work, "rep")
+    _land_in_two_phases(read_metric_lines(spark, folder), "line_no", work, lambda landing: jobs.start_event_report(
+        read_file_stream(spark, landing, METRIC_LINES, 2), rep, os.path.join(work, "ck")))
+    assert _rows(jobs.side_table(spark, rep, "late")) == _rows(metrics.diverted_lines(spark, folder))
+    assert _rows(jobs.side_table(spark, rep, "rejects")) == _rows(metrics.rejected_lines(spark, folder))
+    assert _rows(jobs.event_report_table(spark, rep)) == _rows(metrics.tumbling_event_report_late(spark, folder))

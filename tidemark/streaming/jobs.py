@@ -121,6 +121,13 @@ def monitor_table(spark: SparkSession, out_dir: str, by_status: bool = True) ->
     return logs_plan.format_counts(totals, keys)
 
 
+def side_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
+    """A side table of an event-time stream (``late`` or ``rejects``), batch ids dropped;
+    None when no batch has written it yet."""
+    rows = read_batches(spark, f"{out_dir}/{name}")
+    return rows.drop("batch_id") if rows is not None else None
+
+
 # ----------------------------------------------------------------- metric lines
 
 def start_event_report(lines: DataFrame, out_dir: str, checkpoint: str,
