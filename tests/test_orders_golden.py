@@ -92,8 +92,9 @@ def test_dedup_upsert_is_idempotent(spark, carried, tmp_path):
     orders.merge_orders(src.where("seq <= 4"), target)
     orders.merge_orders(src, target)
     orders.merge_orders(src, target)
-    got = spark.read.parquet(target)
+    got = orders.read_order_table(spark, target)
     assert got.count() == 9 and got.select("trade_no").distinct().count() == 9
+    assert got.columns == ["trade_no", "title", "money", "user_id", "create_time", "ingest_time", "seq"]
 
 
 def test_hash_writes_are_safe_to_replay(spark, carried, tmp_path):

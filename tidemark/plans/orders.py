@@ -306,28 +306,46 @@ def order_ingest(spark: SparkSession, tables: str, out_dir: str | None = None) -
     return clean
 
 
+KEY_BUCKETS = 64
+
+
+def _key_bucket(col: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(KEY_BUCKETS)).cast("int")
+
+
 def merge_orders(incoming: DataFrame, target_path: str) -> None:
     """Merge orders into the table at ``target_path`` keyed by trade number.
 
     Only trade numbers the table lacks are appended, so merging any input again, in
-    any split or order, changes nothing.
+    any split or order, changes nothing.  The table is partitioned by a hash bucket of
+    the trade number, and a merge reads only the buckets its input touches (at most
+    ``KEY_BUCKETS`` bucket numbers come back to the driver for that).
     """
     spark = incoming.sparkSession
-    fresh = incoming.dropDuplicates(IDENTITY)
+    fresh = incoming.dropDuplicates(IDENTITY).withColumn("key_bucket", _key_bucket("trade_no"))
+    stored = StructType(COURSE_ORDERS.fields + [StructField("key_bucket", IntegerType())])
     try:
-        existing = spark.read.schema(COURSE_ORDERS).parquet(target_path).select("trade_no")
-        fresh = fresh.join(existing, "trade_no", "left_anti")
+        existing = spark.read.schema(stored).parquet(target_path)
+        touched = [r[0] for r in fresh.select("key_bucket").distinct().collect()]
+        existing = existing.where(F.col("key_bucket").isin(touched)).select("key_bucket", "trade_no")
+        fresh = fresh.join(existing, ["key_bucket", "trade_no"], "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
-    fresh.select(*COURSE_ORDERS.fieldNames()).write.mode("append").parquet(target_path)
+    (fresh.select(*COURSE_ORDERS.fieldNames(), "key_bucket")
+     .write.mode("append").partitionBy("key_bucket").parquet(target_path))
+
+
+def read_order_table(spark: SparkSession, target_path: str) -> DataFrame:
+    """The merged order table with its own columns (the bucket column dropped)."""
+    return spark.read.parquet(target_path).select(*COURSE_ORDERS.fieldNames())
 
 
 def order_dedup_upsert(spark: SparkSession, tables: str, target_path: str | None = None) -> DataFrame:
     """Merge all orders into an order table keyed by trade number and return the table."""
     target_path = target_path or run_dir(spark, "order_dedup_upsert") + "/orders"
     merge_orders(read_course_orders(spark, tables), target_path)
-    return spark.read.schema(COURSE_ORDERS).parquet(target_path)
+    return read_order_table(spark, target_path)
 
 
 def order_counts(df: DataFrame, hash_name: str = COUNTER_HASH) -> DataFrame:
