@@ -220,3 +220,22 @@ def test_event_report_stream_side_tables(spark, tmp_path):
     assert _rows(jobs.side_table(spark, rep, "late")) == _rows(metrics.diverted_lines(spark, folder))
     assert _rows(jobs.side_table(spark, rep, "rejects")) == _rows(metrics.rejected_lines(spark, folder))
     assert _rows(jobs.event_report_table(spark, rep)) == _rows(metrics.tumbling_event_report_late(spark, folder))
+
+
+def test_bounded_repeat_state_gives_the_same_results(spark, tmp_path):
+    from tidemark.plans import metrics
+    from tidemark.sources.tables import METRIC_LINES, read_metric_lines
+    folder = data_dir("sf0.001")
+    work = str(tmp_path)
+    out = os.path.join(work, "running")
+    _land_in_two_phases(read_course_orders(spark, folder), "seq", os.path.join(work, "o"),
+                        lambda landing: jobs.start_running_orders(
+                            read_file_stream(spark, landing, COURSE_ORDERS, 1), out,
+                            os.path.join(work, "ck1"), repeats_within="1 hour"))
+    assert _rows(jobs.running_view(spark, out, "sum")) == _rows(orders.running_sum(spark, folder))
+    rep = os.path.join(work, "rep")
+    _land_in_two_phases(read_metric_lines(spark, folder), "line_no", os.path.join(work, "m"),
+                        lambda landing: jobs.start_event_report(
+                            read_file_stream(spark, landing, METRIC_LINES, 1), rep,
+                            os.path.join(work, "ck2"), repeats_within="1 hour"))
+    assert _rows(jobs.event_report_table(spark, rep)) == _rows(metrics.tumbling_event_report_late(spark, folder))
