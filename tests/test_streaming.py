@@ -239,3 +239,22 @@ def test_bounded_repeat_state_gives_the_same_results(spark, tmp_path):
                             read_file_stream(spark, landing, METRIC_LINES, 1), rep,
                             os.path.join(work, "ck2"), repeats_within="1 hour"))
     assert _rows(jobs.event_report_table(spark, rep)) == _rows(metrics.tumbling_event_report_late(spark, folder))
+
+
+def test_compacted_snapshots_give_the_same_tables(spark, tmp_path):
+    from tidemark.plans import access_logs, metrics
+    from tidemark.sources.tables import ACCESS_LOGS, METRIC_LINES, read_access_logs, read_metric_lines
+    folder = data_dir("sf0.001")
+    work = str(tmp_path)
+    mon, rep = os.path.join(work, "mon"), os.path.join(work, "rep")
+    _land_in_two_phases(read_access_logs(spark, folder), "seq", os.path.join(work, "a"),
+                        lambda landing: jobs.start_url_monitor(
+                            read_file_stream(spark, landing, ACCESS_LOGS, 1), mon,
+                            os.path.join(work, "ck1"), compact_every=2))
+    _land_in_two_phases(read_metric_lines(spark, folder), "line_no", os.path.join(work, "m"),
+                        lambda landing: jobs.start_event_report(
+                            read_file_stream(spark, landing, METRIC_LINES, 1), rep,
+                            os.path.join(work, "ck2"), compact_every=2))
+    assert os.path.isdir(os.path.join(mon, "compacted")) and os.path.isdir(os.path.join(rep, "compacted"))
+    assert _rows(jobs.monitor_table(spark, mon)) == _rows(access_logs.url_status_counts(spark, folder))
+    assert _rows(jobs.event_report_table(spark, rep)) == _rows(metrics.tumbling_event_report_late(spark, folder))

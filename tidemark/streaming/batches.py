@@ -53,3 +53,45 @@ def cumulative(batch: DataFrame, col: str, carried) -> DataFrame:
     """One row: the greatest ``col`` of the batch and of the carried progress, as ``hi``."""
     start = F.lit(carried).cast("timestamp") if carried is not None else F.lit(None).cast("timestamp")
     return batch.agg(F.greatest(F.max(col), start).alias("hi"))
+
+
+def compact(spark: SparkSession, out_dir: str, batch_id: int, keys: list[str], merge: list) -> None:
+    """Fold the partial results of batches up to ``batch_id`` into a snapshot.
+
+    The snapshot is written under ``compacted/batch_id=<n>`` like any batch output, so a
+    replay rewrites it.  It starts from the previous snapshot and adds only the partials
+    written since, grouped by ``keys`` with the ``merge`` aggregate columns.
+    """
+    base = latest_snapshot(spark, out_dir, before=batch_id)
+    parts = read_batches(spark, f"{out_dir}/partials")
+    if parts is None:
+        return
+    since = -1
+    if base is not None:
+        snapshot, since = base
+        parts = parts.where((F.col("batch_id") > since) & (F.col("batch_id") <= batch_id))
+        rows = snapshot.unionByName(parts.drop("batch_id"))
+    else:
+        rows = parts.where(F.col("batch_id") <= batch_id).drop("batch_id")
+    write_batch(rows.groupBy(*keys).agg(*merge), f"{out_dir}/compacted", batch_id)
+
+
+def latest_snapshot(spark: SparkSession, out_dir: str, before: int | None = None):
+    """``(rows, batch_id)`` of the newest compacted snapshot (below ``before``), or None."""
+    snaps = read_batches(spark, f"{out_dir}/compacted", before=before)
+    if snaps is None:
+        return None
+    newest = snaps.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    return snaps.where(F.col("batch_id") == newest).drop("batch_id"), newest
+
+
+def merged_partials(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest snapshot plus the partial results written after it (or all partials)."""
+    parts = read_batches(spark, f"{out_dir}/partials")
+    base = latest_snapshot(spark, out_dir)
+    if base is None:
+        return parts.drop("batch_id")
+    snapshot, since = base
+    return snapshot.unionByName(parts.where(F.col("batch_id") > since).drop("batch_id"))

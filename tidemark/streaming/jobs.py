@@ -23,7 +23,9 @@ from tidemark.plans.orders import COUNTER_HASH, order_counts
 from tidemark.sinks.kv import DirectoryHash, read_hash, write_hash
 from tidemark.sinks.topics import publish, read_published
 from tidemark.streaming import stateful
-from tidemark.streaming.batches import carried_max, cumulative, read_batches, write_batch
+from tidemark.streaming.batches import (
+    carried_max, compact, cumulative, merged_partials, read_batches, write_batch,
+)
 
 
 @contextmanager
@@ -102,7 +104,7 @@ def ingested_tables(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataF
 
 
 def start_url_monitor(logs: DataFrame, out_dir: str, checkpoint: str, by_status: bool = True,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, compact_every: int = 10) -> StreamingQuery:
     """Monitoring counts (60 s windows every 5 s, 3 s delay, 60 s lateness) on a stream.
 
     Each micro-batch judges lateness against the greatest event time of all earlier
@@ -125,14 +127,16 @@ def start_url_monitor(logs: DataFrame, out_dir: str, checkpoint: str, by_status:
         write_batch(cumulative(batch, "create_time", initial), f"{out_dir}/progress", batch_id)
         rows.unpersist()
         batch.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, out_dir, batch_id, [*keys, "_ws"], [F.sum("count").alias("count")])
     return _start(distinct, checkpoint, available_now, fn=step)
 
 
 def monitor_table(spark: SparkSession, out_dir: str, by_status: bool = True) -> DataFrame:
-    """Final window counts: the per-batch partial counts summed per key and window."""
+    """Current window counts: the newest compacted snapshot plus the partial counts of the
+    batches after it, summed per key and window."""
     keys = ["url", "http_code"] if by_status else ["url"]
-    parts = read_batches(spark, f"{out_dir}/partials")
-    totals = parts.groupBy(*keys, "_ws").agg(F.sum("count").alias("count"))
+    totals = merged_partials(spark, out_dir).groupBy(*keys, "_ws").agg(F.sum("count").alias("count"))
     return logs_plan.format_counts(totals, keys)
 
 
@@ -147,7 +151,7 @@ def side_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None
 
 def start_event_report(lines: DataFrame, out_dir: str, checkpoint: str,
                        available_now: bool = True, repeats_within: str | None = None,
-                       lateness_us: int | None = None) -> StreamingQuery:
+                       lateness_us: int | None = None, compact_every: int = 10) -> StreamingQuery:
     """The 10 s report on a stream of lines, with reject and late tables.
 
     ``lateness_us`` defaults to 60 s; with 0 the late table holds the lines the report
@@ -178,11 +182,15 @@ def start_event_report(lines: DataFrame, out_dir: str, checkpoint: str,
         write_batch(cumulative(valid, "ts", initial), f"{out_dir}/progress", batch_id)
         rows.unpersist()
         parsed.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, out_dir, batch_id, ["key", "_ws"],
+                    [F.sum("total").alias("total"), F.flatten(F.collect_list("times")).alias("times")])
     return _start(distinct, checkpoint, available_now, fn=step)
 
 
 def event_report_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = read_batches(spark, f"{out_dir}/partials")
+    """Current report: the newest compacted snapshot plus later partial results, merged."""
+    parts = merged_partials(spark, out_dir)
     merged = parts.groupBy("key", "_ws").agg(
         F.sum("total").alias("total"),
         F.array_sort(F.flatten(F.collect_list("times"))).alias("_times"))
