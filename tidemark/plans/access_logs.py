@@ -263,9 +263,10 @@ def url_traffic_anomaly(spark: SparkSession, tables: str, history_minutes: int =
 
     The baseline of a minute is the mean and standard deviation of the URL's counts
     over the preceding ``history_minutes`` minutes (minutes without requests count as
-    zero).  A minute is anomalous when it has at least ``min_history`` minutes of history,
-    at least ``min_requests`` requests, and exceeds the mean by ``threshold`` deviations,
-    the deviation floored at the Poisson noise ``sqrt(mean)`` and at 1.
+    zero).  A minute is anomalous when it has at least ``min_history`` minutes of history of
+    which at least half had requests (so the start of traffic after a few stragglers is not
+    a spike), at least ``min_requests`` requests, and exceeds the mean by ``threshold``
+    deviations, the deviation floored at the Poisson noise ``sqrt(mean)`` and at 1.
     """
     logs = access_log_clean(spark, tables).select("url", "create_time")
     counts = tumbling_agg(logs, ["url"], "create_time", seconds(60),
@@ -276,6 +277,7 @@ def url_traffic_anomaly(spark: SparkSession, tables: str, history_minutes: int =
     prev = by_url.orderBy("_m").rangeBetween(-history_minutes, -1)
     h = F.least(F.lit(history_minutes), F.col("_m") - F.min("_m").over(by_url))
     counts = (counts.withColumn("_h", h)
+              .withColumn("_active", F.count("requests").over(prev))
               .withColumn("_s", F.coalesce(F.sum("requests").over(prev), F.lit(0)))
               .withColumn("_ss", F.coalesce(F.sum(F.col("requests") * F.col("requests")).over(prev),
                                             F.lit(0))))
@@ -285,8 +287,8 @@ def url_traffic_anomaly(spark: SparkSession, tables: str, history_minutes: int =
         "baseline_std", F.sqrt(F.greatest(var, F.lit(0.0))))
     spread = F.greatest(F.col("baseline_std"), F.sqrt(F.col("baseline_mean")), F.lit(1.0))
     score = (F.col("requests") - F.col("baseline_mean")) / spread
-    flagged = ((F.col("_h") >= min_history) & (F.col("requests") >= min_requests)
-               & (score > threshold))
+    flagged = ((F.col("_h") >= min_history) & (F.col("_active") >= min_history // 2)
+               & (F.col("requests") >= min_requests) & (score > threshold))
     return counts.select("url", "window_start", "window_end", "requests", "baseline_mean",
                          "baseline_std", score.alias("score"),
                          F.coalesce(flagged, F.lit(False)).alias("is_anomaly"))
