@@ -17,7 +17,8 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("job", [access_logs.url_status_counts, metrics.late_refire,
                                  orders.running_max_by, logins.login_failure_alert,
-                                 orders.count_window_sum])
+                                 orders.count_window_sum, metrics.sliding_event_count,
+                                 metrics.state_running_max, logins.login_failure_burst])
 def test_no_python_and_no_global_window(spark, job):
     text = plan_text(job(spark, data_dir("sf0.01")))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
