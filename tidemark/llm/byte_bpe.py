@@ -105,9 +105,6 @@ class ByteBpe(dict):
         merged, halves = self._merged, self._halves
         size = limit = len(halves)
         pair = left * size + right
-        known = self._fits.get(pair)
-        if known is not None:
-            return known
         while True:
             if merged.get(left * size + right, limit) < limit:
                 fits = False
@@ -143,29 +140,35 @@ class ByteBpe(dict):
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        size = len(piece)
-        longest = [-1] * size
-        for end, token in self._starts.iter(piece[::-1].decode("latin-1")):
-            start = size - 1 - end
-            if longest[start] < 0:
-                longest[start] = token
-        length, shorter, compatible = self._length, self._shorter, self._compatible
-        open_at = bytearray(b"\1") * (size + 1)
+        # A dict keeps the last value of a key, and the scan tells longer tokens first.
+        longest = dict(list(self._starts.iter(piece[::-1].decode("latin-1")))[::-1])
+        length, shorter, fits, count = self._length, self._shorter, self._fits, len(self._halves)
+        end_of_piece = len(piece)
+        closed: set[int] = set()
         out: list[int] = []
-        at, token = 0, longest[0]
+        at, before, token = 0, -1, longest[end_of_piece - 1]
         while True:
             end = at + length[token]
-            if open_at[end] and (not out or compatible(out[-1], token)):
+            if end in closed:
+                good = False
+            elif before < 0:
+                good = True
+            else:
+                good = fits.get(before * count + token)
+                if good is None:
+                    good = self._compatible(before, token)
+            if good:
                 out.append(token)
-                if end == size:
+                if end == end_of_piece:
                     return out
-                at, token = end, longest[end]
+                at, before, token = end, token, longest[end_of_piece - 1 - end]
             elif shorter[token] >= 0:
                 token = shorter[token]
             else:
-                open_at[at] = 0
+                closed.add(at)
                 token = out.pop()
                 at -= length[token]
+                before = out[-1] if out else -1
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.encode_piece(piece.encode())

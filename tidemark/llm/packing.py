@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 from zlib import crc32
 
 import numpy as np
@@ -33,7 +34,10 @@ PAIR_COST = 1 / (6 * 4096)
 
 PIECE_SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
                 "sequence_id bigint, offset bigint")
-LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]+)")
+#: Latin letters, without the one whose lower case is two characters, and signs after them.
+LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+#: How the vocabulary writes bytes: those that don't print as characters from 256 on.
+BYTE_NAMES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordTokens(dict):
@@ -50,13 +54,19 @@ class WordTokens(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
 
     def __missing__(self, part: str) -> bytes:
-        # Signs after a Latin word are tokens of their own, and the bare word is likelier known.
-        if split := LATIN_WORD.fullmatch(part):
+        split = LATIN_WORD.fullmatch(part)
+        if split and split[2]:
+            # Signs after a word are tokens of their own, and the bare word is likelier known.
             packed = self[split[1]] + self[split[2]]
         else:
-            packed = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+            if split:  # one word in lower case: only its merges are left to do
+                ids = [t.id for t in self.model.tokenize(part.lower().encode().decode("latin-1").translate(BYTE_NAMES))]
+            else:
+                ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+            packed = pack(f"<{len(ids)}I", *ids)
         if len(part) <= 64:
             if len(self) >= PIECES_REMEMBERED:
                 self.clear()
