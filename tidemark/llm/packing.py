@@ -126,8 +126,8 @@ class Packer:
         self.tokens += len(ids) // 4
 
     def pack(self, last: bool = False) -> pa.RecordBatch:
-        """Fill as many sequences as the documents at hand can; the last call leaves nothing."""
-        sequences = -(-self.tokens // self.capacity) if last else self.tokens // self.capacity
+        """Fill as many sequences as the documents at hand can; ``last`` adds one for the rest."""
+        sequences = self.tokens // self.capacity + (last and self.tokens % self.capacity > 0)
         rows, rest = [], []
         for document, start, size, sequence, offset in assign([len(d[2]) // 4 for d in self.documents], self.capacity, sequences, self.pair_cost):
             doc_id, before, ids, total = self.documents[document]
@@ -164,6 +164,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
                 packer.add(doc_id.as_py(), encode(text.as_py()) + closing)
                 if packer.tokens >= GROUP_TOKENS:
                     yield packer.pack()
+        yield packer.pack()
         yield packer.pack(last=True)
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, PIECE_SCHEMA)

@@ -22,6 +22,7 @@ REJECT_BELOW = 0.7
 #: Kinds of bytes whose shares are statistics, in the order of the statistics.
 BYTE_KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b" ", b"\n",
               b".,;:", b"!?", b"'\"()-", b"#$%&*+/<=>@[\\]^_`{|}~", bytes(range(128, 256))]
+STATISTICS = len(BYTE_KINDS) + 8
 _KIND = np.zeros((256, len(BYTE_KINDS)))
 for _i, _kind in enumerate(BYTE_KINDS):
     _KIND[list(_kind), _i] = 1
@@ -31,7 +32,7 @@ def text_statistics(text: str | None) -> list[float]:
     """Numbers that describe a whole text; all zero for null and empty text."""
     data = (text or "").encode()
     if not data:
-        return [0.0] * (len(BYTE_KINDS) + 8)
+        return [0.0] * STATISTICS
     shares = np.bincount(np.frombuffer(data, np.uint8), minlength=256) @ _KIND / len(data)
     words, lines = text.split(), text.split("\n")
     n = max(1, len(words))
@@ -132,7 +133,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABE
     # The sample has a fixed bound, so each task can hold it.
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
             .select(statistics("text").alias("x"), "_label").toArrow())
-    x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+    x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, STATISTICS)
     return fit_trees(x, rows["_label"].to_numpy())
 
 
@@ -141,5 +142,5 @@ def quality_score(text: Column | str, trees: Trees) -> Column:
     @F.arrow_udf("double")
     def score(rows: pa.Array) -> pa.Array:
         x = rows.flatten().to_numpy(zero_copy_only=False)
-        return pa.array(trees.score(x.reshape(len(rows), -1)))
+        return pa.array(trees.score(x.reshape(-1, STATISTICS)))
     return score(statistics(text))

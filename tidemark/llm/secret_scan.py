@@ -31,8 +31,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 NEAR = 40
 AROUND = 200
 #: Bytes that a character of a random string costs at least.
-NOVEL_BYTES = 0.8
-#: Parts of names that programs use often; the compressor knows them beforehand.
+NOVEL_BYTES = 0.9
+#: Parts of names that programs use often.
 IDENTIFIERS = """account action active address admin after alert align amount api app append apply archive array
 assert async audit author auto background backup base batch before begin block body boolean border bottom bucket
 buffer build button byte cache call cancel case catalog category center change channel char check child class clean
@@ -53,9 +53,18 @@ SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
 @lru_cache(maxsize=1)
 def compressor() -> zstandard.ZstdCompressor:
-    known = " ".join(IDENTIFIERS + [w.title() for w in IDENTIFIERS]).encode()
-    return zstandard.ZstdCompressor(level=19, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-        known, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+    """A compressor whose dictionary was trained on names composed of `IDENTIFIERS`.
+
+    Besides repeated parts, it knows how often names use each character, so it tells apart
+    even short strings.
+    """
+    names = []
+    for i in range(4000):
+        parts = [IDENTIFIERS[(7 * i + 13 * k * k + 31 * k) % len(IDENTIFIERS)] for k in range(1 + i % 4)]
+        written = ["_".join(parts), parts[0] + "".join(map(str.title, parts[1:])), " ".join(parts)][i % 3]
+        names.append(f"{written}{i % 100 if i % 5 == 0 else ''} = ")
+    samples = ["".join(names[i:i + 8]).encode() for i in range(0, len(names), 4)]
+    return zstandard.ZstdCompressor(level=19, write_content_size=False, dict_data=zstandard.train_dictionary(16_384, samples))
 
 
 def added_bytes(candidate: str, before: str, after: str) -> float:
