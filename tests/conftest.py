@@ -1,25 +1,14 @@
-"""Shared fixtures: one local SparkSession, table folders from TEST_DATA_DIR, and a
-multiset comparison of a Spark result with a DuckDB statement over the same tables."""
+"""Shared fixtures: one local SparkSession and table folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
+from table_checks import data_dir
 
 from tidemark.session import build_session
 
-TABLES = ["access_logs", "course_orders", "metric_lines", "login_lines", "topic_messages"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -43,56 +32,6 @@ def odd() -> str:
     return data_dir("odd")
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def duck_rows(folder: str, sql: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
-
-
-def spark_rows(df):
-    return df.columns, [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def assert_same(df, folder: str, sql: str, allow_empty: bool = False):
-    s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duck_rows(folder, sql)
-    assert s_cols == d_cols
-    if not allow_empty:
-        assert len(s_rows) > 0
-    cs, cd = Counter(s_rows), Counter(d_rows)
-    if cs != cd:
-        only_s = list((cs - cd).elements())[:5]
-        only_d = list((cd - cs).elements())[:5]
-        raise AssertionError(f"{len(s_rows)} vs {len(d_rows)} rows; spark only {only_s}; sql only {only_d}")
-
-
-ORIGIN = dt.datetime(2024, 5, 15, 9, 10, 0)
-
-
-def at(seconds: float) -> dt.datetime:
-    return ORIGIN + dt.timedelta(seconds=seconds)
-
-
-def text_at(seconds: float) -> str:
-    return at(seconds).strftime("%Y-%m-%d %H:%M:%S")
-
-
 @pytest.fixture
 def tables(spark, tmp_path):
     """Write small tables built by a test into a folder, with the declared schemas."""

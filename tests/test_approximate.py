@@ -4,7 +4,7 @@ import math
 
 import duckdb
 import pytest
-from conftest import data_dir
+from table_checks import data_dir
 
 from tidemark.plans import access_logs, orders, topics
 

@@ -1,6 +1,6 @@
 """The command-line runner lists the batch jobs and stores a job's result."""
 
-from conftest import data_dir
+from table_checks import data_dir
 
 from tidemark.__main__ import batch_jobs, main
 

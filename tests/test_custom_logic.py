@@ -4,7 +4,7 @@ import unicodedata
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from tidemark.plans import access_logs, orders, topics
 
 
@@ -49,7 +49,10 @@ def test_map_with_resource_matches_plain_python(spark):
 def test_traffic_anomaly_flags_a_burst(spark):
     folder = data_dir("sf0.01")
     out = access_logs.url_traffic_anomaly(spark, folder)
-    assert out.where("is_anomaly").count() > 0
+    rows = out.collect()
+    assert any(r.is_anomaly for r in rows)
+    # A URL's first minute has no history to compare with.
+    assert any(r.score is None and not r.is_anomaly for r in rows)
     assert out.count() == access_logs.url_error_rate(spark, folder).count()
 
 

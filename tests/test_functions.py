@@ -28,27 +28,27 @@ def test_blank_urls(spark):
 def test_line_parsing_reasons(spark):
     # Malformed lines made up for the test.
     lines = {
-        "AA,2022-11-11 12:01:01,-1": None,
-        "java,2024-05-15 09-10-10,15": "time",
-        "java,2024-05-15 09:10:10,15,extra": None,
-        "java,2024-05-15 09:10:10": "fields",
-        "java,2024-05-15 09:10:10,1.5": "value",
-        "java,2024-05-15 09:10:10,2147483648": "value",
-        "java,2024-05-15 09:10:10, 15": "value",
-        "java,2024-05-15 09:10:10,15\r": "value",
-        "java,2024-05-15 09:10:10,+15": None,
+        "clicks,2025-06-07 08:09:10,-1": None,
+        "views,2025-06-07 10-11-12,27": "time",
+        "views,2025-06-07 10:11:12,15,extra": None,
+        "views,2025-06-07 10:11:12": "fields",
+        "views,2025-06-07 10:11:12,1.5": "value",
+        "views,2025-06-07 10:11:12,2147483648": "value",
+        "views,2025-06-07 10:11:12, 15": "value",
+        "views,2025-06-07 10:11:12,15\r": "value",
+        "views,2025-06-07 10:11:12,+15": None,
         "java,2025-02-30 10:00:00,1": "time",
         "java,2025-03-03 24:00:00,1": "time",
-        "java,2024-05-15 09:10:10,15,,": None,
+        "views,2025-06-07 10:11:12,15,,": None,
         "": "fields",
         ",,": "fields",
     }
     df = spark.createDataFrame([(k,) for k in lines], "line string")
     got = {r.line: r.reason for r in with_parsed(df).collect()}
     assert got == lines
-    row = with_parsed(spark.createDataFrame([(" k,2024-05-15 09:10:10,-7",)], "line string")).first()
-    assert (row.key, row.event_time, row.ts, row.value) == (" k", "2024-05-15 09:10:10",
-                                                            dt.datetime(2024, 5, 15, 9, 10, 10), -7)
+    row = with_parsed(spark.createDataFrame([(" k,2025-06-07 10:11:12,-7",)], "line string")).first()
+    assert (row.key, row.event_time, row.ts, row.value) == (" k", "2025-06-07 10:11:12",
+                                                            dt.datetime(2025, 6, 7, 10, 11, 12), -7)
 
 
 def test_time_text_round_trip(spark):

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import at, text_at
+from table_checks import at, text_at
 
 from tidemark.plans import access_logs, metrics
 

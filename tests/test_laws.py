@@ -1,7 +1,7 @@
 """Relations that must hold between jobs over the same tables."""
 
 import pytest
-from conftest import data_dir
+from table_checks import data_dir
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 

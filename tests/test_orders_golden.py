@@ -14,9 +14,9 @@ def order(seq, title, money, user=0, trade=None, ct=T0):
 
 
 # Orders made up for the test.
-CARRIED = [order(1, "java", 31, 15), order(2, "java", 32, 45), order(3, "java", 33, 52),
-           order(4, "springboot", 21, 5), order(5, "redis", 41, 52), order(6, "redis", 40, 15),
-           order(7, "kafka", 1, 55), order(8, "java", 33, 9)]
+CARRIED = [order(1, "python", 12, 701), order(2, "python", 58, 702), order(3, "python", 64, 703),
+           order(4, "golang", 27, 704), order(5, "mysql", 90, 705), order(6, "mysql", 35, 706),
+           order(7, "nginx", 4, 707), order(8, "python", 64, 708)]
 
 
 def rows_by_seq(df, cols):
@@ -31,41 +31,41 @@ def carried(tables):
 
 def test_running_sum_carries_first_order(spark, carried):
     got = rows_by_seq(orders.running_sum(spark, carried), ["trade_no", "money", "user_id"])
-    assert [got[s] for s in (1, 2, 3, 8)] == [("1", 31, 15), ("1", 63, 15), ("1", 96, 15), ("1", 129, 15)]
-    assert got[6] == ("5", 81, 52) and got[9] == ("9", 5, 1)
+    assert [got[s] for s in (1, 2, 3, 8)] == [("1", 12, 701), ("1", 70, 701), ("1", 134, 701), ("1", 198, 701)]
+    assert got[6] == ("5", 125, 705) and got[9] == ("9", 5, 1)
 
 
 def test_running_reduce(spark, carried):
     got = rows_by_seq(orders.running_reduce(spark, carried), ["trade_no", "money", "user_id"])
-    assert [got[s] for s in (1, 2, 3, 8)] == [("1", 31, 15), (None, 63, 0), (None, 96, 0), (None, 129, 0)]
+    assert [got[s] for s in (1, 2, 3, 8)] == [("1", 12, 701), (None, 70, 0), (None, 134, 0), (None, 198, 0)]
 
 
 def test_running_max_by_earliest_tie(spark, carried):
     got = rows_by_seq(orders.running_max_by(spark, carried), ["trade_no", "money", "user_id"])
-    assert [got[s] for s in (1, 2, 3, 8)] == [("1", 31, 15), ("2", 32, 45), ("3", 33, 52), ("3", 33, 52)]
-    assert got[6] == ("5", 41, 52)
+    assert [got[s] for s in (1, 2, 3, 8)] == [("1", 12, 701), ("2", 58, 702), ("3", 64, 703), ("3", 64, 703)]
+    assert got[6] == ("5", 90, 705)
 
 
 def test_running_max_carries_first_order(spark, carried):
     got = rows_by_seq(orders.running_max(spark, carried), ["trade_no", "money", "user_id"])
-    assert [got[s] for s in (1, 2, 3, 8)] == [("1", 31, 15), ("1", 32, 15), ("1", 33, 15), ("1", 33, 15)]
+    assert [got[s] for s in (1, 2, 3, 8)] == [("1", 12, 701), ("1", 58, 701), ("1", 64, 701), ("1", 64, 701)]
 
 
 def test_counts_running_and_final(spark, tables):
-    titles = ["java", "java", "springboot", "redis", "java", "redis"]
+    titles = ["nginx", "mysql", "nginx", "python", "nginx", "python", "mysql"]
     folder = tables(course_orders=[order(i + 1, t, 32) for i, t in enumerate(titles)])
     got = rows_by_seq(orders.running_count(spark, folder), ["count"])
-    assert [got[i][0] for i in range(1, 7)] == [1, 2, 1, 1, 3, 2]
+    assert [got[i][0] for i in range(1, 8)] == [1, 1, 2, 1, 3, 2, 2]
     final = {r.title: r.orders for r in orders.keyed_final(spark, folder).collect()}
-    assert final == {"java": 3, "springboot": 1, "redis": 2}
+    assert final == {"nginx": 3, "mysql": 2, "python": 2}
     hashed = {r.field: r.value for r in orders.order_counter(spark, folder).collect()}
-    assert hashed == {"java": "3", "springboot": "1", "redis": "2"}
+    assert hashed == {"nginx": "3", "mysql": "2", "python": "2"}
 
 
 def test_totals_and_wide_sums(spark, tables):
-    folder = tables(course_orders=[order(i + 1, "t", m) for i, m in enumerate([3, 5, 9, 9, 9])])
-    assert orders.global_sum(spark, folder).first().total_money == 35
-    assert orders.global_avg(spark, folder).first().avg_money == 7.0
+    folder = tables(course_orders=[order(i + 1, "t", m) for i, m in enumerate([4, 11, 2, 15, 8])])
+    assert orders.global_sum(spark, folder).first().total_money == 40
+    assert orders.global_avg(spark, folder).first().avg_money == 8.0
     big = tables(course_orders=[order(1, "t", 2_000_000_000), order(2, "t", 2_000_000_000)])
     assert orders.global_sum(spark, big).first().total_money == 4_000_000_000
     assert rows_by_seq(orders.running_sum(spark, big), ["money"])[2] == (4_000_000_000,)
@@ -76,6 +76,8 @@ def test_count_windows(spark, tables):
     assert sorted(r.money for r in orders.count_window_sum(spark, folder).collect()) == [15, 40]
     got = sorted((r.position, r.money) for r in orders.sliding_count_window_sum(spark, folder).collect())
     assert got == [(3, 6), (6, 20), (9, 35), (12, 50)]
+    sparse = orders.sliding_count_window_sum(spark, folder, size=2, every=5).collect()
+    assert sorted((r.position, r.money) for r in sparse) == [(5, 9), (10, 19)]
 
 
 def test_export_threshold_and_dates(spark, tables):
@@ -102,5 +104,5 @@ def test_hash_writes_are_safe_to_replay(spark, carried, tmp_path):
     first = sorted(map(tuple, orders.sink_kv_upsert(spark, carried, store).collect()))
     second = sorted(map(tuple, orders.sink_kv_upsert(spark, carried, store).collect()))
     assert first == second
-    assert dict((f, v) for _, f, v in first) == {"java": "33", "springboot": "21", "redis": "40",
-                                                 "kafka": "1"}
+    assert dict((f, v) for _, f, v in first) == {"python": "64", "golang": "27", "mysql": "35",
+                                                 "nginx": "4"}

@@ -1,6 +1,6 @@
 """Login-failure patterns: overlap, interruption, the strict limit and equal times."""
 
-from conftest import at, text_at
+from table_checks import at, text_at
 
 from tidemark.plans import logins
 

@@ -1,7 +1,7 @@
 """Plan shape: built-in jobs stay in the JVM and never window all rows in one task."""
 
 import pytest
-from conftest import data_dir
+from table_checks import data_dir
 
 from tidemark.plans import access_logs, logins, metrics, orders
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.arrival import keyed_running, with_high_water, with_next_in_key
 from tidemark.plans import access_logs, metrics, orders
-from tidemark.sources.bounded import inclusive_range
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -53,10 +52,6 @@ def test_high_water_and_running_match_python(spark, rows, buckets):
     assert nxt == expect_next
 
 
-def test_inclusive_range(spark):
-    assert [r.value for r in inclusive_range(spark, 0, 10).collect()] == list(range(11))
-
-
 def test_strict_parsing_fails_on_first_bad_line(spark, tables):
     # Lines made up for the test; the second and third are deliberately malformed.
     folder = tables(metric_lines=[(1, "k,2024-05-15 09:10:00,1", T0), (2, "k,2024-05-15 09-10-00,1", T0),
@@ -83,14 +78,14 @@ def test_loads_are_unchanged_by_a_rerun(spark, tmp_path):
     assert orders.order_ingest(spark, folder, o_out).count() == a
 
 
-def test_bucket_lookup_paths_agree(spark, monkeypatch):
-    from tidemark.operators import arrival
-    df = spark.range(0, 5000).withColumn("seq", (F.col("id") * 7919) % 5003)
-    splits = arrival.arrival_splits(df, "seq", 64)
-    tree = {r.id: r._bucket for r in arrival.with_bucket(df, "seq", splits).collect()}
-    monkeypatch.setattr(arrival, "CASE_TREE_LIMIT", 1)
-    searched = {r.id: r._bucket for r in arrival.with_bucket(df, "seq", splits).collect()}
-    assert tree == searched and len(set(tree.values())) == len(splits) - 1
+def test_range_bounds_do_not_change_results(spark):
+    df = spark.range(0, 3000).select(((F.col("id") * 7919) % 5003).alias("seq"), (F.col("id") % 3).alias("k"))
+    want = None
+    for splits in (None, [float("-inf"), 10.0, float("inf")], [float("-inf"), 1000.0, 1001.0, 4000.0, float("inf")]):
+        rows = keyed_running(df, ["k"], ["seq"], [("n", "sum", F.lit(1).cast("bigint"))], splits=splits)
+        got = sorted((r.seq, r.n) for r in rows.collect())
+        want = want or got
+        assert got == want
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))

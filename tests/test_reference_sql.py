@@ -1,7 +1,7 @@
 """Every job with reference SQL against DuckDB over the same tables (sf0.01 and odd rows)."""
 
 import pytest
-from conftest import assert_same, data_dir
+from table_checks import assert_same, data_dir
 
 from tidemark.plans import access_logs, logins, metrics, orders, reference_sql, topics
 

@@ -8,7 +8,8 @@ import os
 import shutil
 
 import pytest
-from conftest import data_dir
+from pyspark.sql import functions as F
+from table_checks import data_dir
 
 from tidemark.operators.windows import seconds
 from tidemark.plans import logins, orders
@@ -222,23 +223,18 @@ def test_event_report_stream_side_tables(spark, tmp_path):
     assert _rows(jobs.event_report_table(spark, rep)) == _rows(metrics.tumbling_event_report_late(spark, folder))
 
 
-def test_bounded_repeat_state_gives_the_same_results(spark, tmp_path):
-    from tidemark.plans import metrics
-    from tidemark.sources.tables import METRIC_LINES, read_metric_lines
-    folder = data_dir("sf0.001")
-    work = str(tmp_path)
-    out = os.path.join(work, "running")
-    _land_in_two_phases(read_course_orders(spark, folder), "seq", os.path.join(work, "o"),
-                        lambda landing: jobs.start_running_orders(
-                            read_file_stream(spark, landing, COURSE_ORDERS, 1), out,
-                            os.path.join(work, "ck1"), repeats_within="1 hour"))
-    assert _rows(jobs.running_view(spark, out, "sum")) == _rows(orders.running_sum(spark, folder))
-    rep = os.path.join(work, "rep")
-    _land_in_two_phases(read_metric_lines(spark, folder), "line_no", os.path.join(work, "m"),
-                        lambda landing: jobs.start_event_report(
-                            read_file_stream(spark, landing, METRIC_LINES, 1), rep,
-                            os.path.join(work, "ck2"), repeats_within="1 hour"))
-    assert _rows(jobs.event_report_table(spark, rep)) == _rows(metrics.tumbling_event_report_late(spark, folder))
+def test_late_unseen_orders_are_kept_and_repeats_dropped(spark, tmp_path):
+    # Orders made up for the test: the second arrival repeats one order and brings one that the
+    # collector received two days before the others.
+    import datetime as dt
+    t = dt.datetime(2025, 3, 3)
+    first = [("a", "x", 1, 1, t, t, 5), ("b", "x", 2, 1, t, t, 6)]
+    second = [first[1], ("c", "x", 4, 1, t, t - dt.timedelta(days=2), 7)]
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    for rows in (first, second):
+        spark.createDataFrame(rows, COURSE_ORDERS).write.mode("append").parquet(landing)
+        jobs.start_running_sum(read_file_stream(spark, landing, COURSE_ORDERS), out, ckpt).awaitTermination()
+    assert sorted((r.trade_no, r.money) for r in spark.read.parquet(out).select("seq", "money", F.col("seq").alias("trade_no")).collect()) == [(5, 1), (6, 3), (7, 7)]
 
 
 def test_compacted_snapshots_give_the_same_tables(spark, tmp_path):

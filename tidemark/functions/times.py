@@ -38,11 +38,3 @@ def parse_utc(text: Column) -> Column:
     or not a real date-time (30 February, hour 24)."""
     parsed = F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit(TEXT_FORMAT + "XXX"))
     return F.when(text.rlike(TEXT_SHAPE), parsed)
-
-
-def micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
-
-def from_micros(us: Column) -> Column:
-    return F.timestamp_micros(us)

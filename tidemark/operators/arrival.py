@@ -4,8 +4,8 @@ Many results depend on arrival order across *all* keys: the greatest event time
 so far, a key's running total, the next row of a user.  A window with no partition
 key, or one partitioned by a hot key, would send a third of the data to one task.
 
-Instead rows are cut into contiguous ranges of the arrival column (balanced with an
-approximate quantile pass), each range is scanned in parallel, and the small table of
+Instead rows are cut into contiguous ranges of the arrival column (balanced by a small
+sample), each range is scanned in parallel, and the small table of
 per-range summaries is scanned in order and joined back as a carry.  The range count
 follows ``spark.sql.shuffle.partitions``, so the carry table has a fixed size bound
 and can be broadcast safely.
@@ -15,61 +15,41 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
-MAX_BUCKETS = 16384
-
-
-def bucket_count(df: DataFrame, buckets: int | None = None) -> int:
-    if buckets is None:
-        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(2, min(MAX_BUCKETS, buckets))
+#: Rows looked at for each range; they only decide how even the ranges are.
+ROWS_SAMPLED = 250
 
 
 def arrival_splits(df: DataFrame, order_col: str, buckets: int | None = None) -> list[float]:
     """Split points that cut ``order_col`` into ranges of about equal row count.
 
-    One aggregate pass; the driver receives at most ``MAX_BUCKETS`` numbers.
+    There is one range per shuffle partition unless ``buckets`` says otherwise.  The points
+    come from a few hundred rows per range, chosen by a hash of the column, so the driver gets
+    a small, known number of values.  Any points give the same results.
     """
-    n = bucket_count(df, buckets)
-    probs = [i / n for i in range(1, n)]
-    # Rank error 1/(20 n): ranges stay within about 5% of equal size.
-    row = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs,
-                                     20 * n).alias("q")).first()
-    qs = sorted({q for q in (row["q"] or []) if q is not None and not math.isnan(q)})
-    if not qs:
-        qs = [0.0]
-    return [-math.inf, *qs, math.inf]
-
-
-CASE_TREE_LIMIT = 1024
-
-
-def _case_tree(x: Column, splits: list[float], lo: int, hi: int) -> Column:
-    """Bucket index in ``[lo, hi)`` by binary search over inner split points (native code)."""
-    if hi - lo == 1:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(x < F.lit(splits[mid]), _case_tree(x, splits, lo, mid)).otherwise(
-        _case_tree(x, splits, mid, hi))
+    n = max(2, buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    order = F.col(order_col).cast("double").alias("x")
+    one_in = max(1, df.count() // (ROWS_SAMPLED * n))
+    x = df.select(order).where("x is not null").where(F.pmod(F.xxhash64("x"), F.lit(one_in)) == 0).toArrow()["x"].to_numpy()
+    points = np.unique(np.quantile(x, np.arange(1, n) / n, method="nearest")).tolist() if len(x) else [0.0]
+    return [-math.inf, *points, math.inf]
 
 
 def with_bucket(df: DataFrame, order_col: str, splits: list[float]) -> DataFrame:
     """Add ``_bucket``: the index of the arrival range holding each row (monotone in order).
 
-    Up to ``CASE_TREE_LIMIT`` ranges the lookup is a binary tree of comparisons compiled
-    with the rest of the stage; beyond that a ``Bucketizer`` does the binary search.
+    Rows that have it already keep it, so that later steps can use the same partitioning.
     """
-    n = len(splits) - 1
-    if n <= CASE_TREE_LIMIT:
-        x = F.col(order_col).cast("double")
-        return df.withColumn(BUCKET, _case_tree(x, splits, 0, n).cast("int"))
+    if BUCKET in df.columns:
+        return df
     tmp = "_order_double"
-    bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=BUCKET)
-    out = bucketizer.transform(df.withColumn(tmp, F.col(order_col).cast("double")))
+    out = Bucketizer(splits=splits, inputCol=tmp, outputCol=BUCKET).transform(
+        df.withColumn(tmp, F.col(order_col).cast("double")))
     return out.withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(tmp)
 
 
@@ -82,13 +62,15 @@ def _drop_repeats(df: DataFrame, window, identity: list[str]) -> DataFrame:
 
 def with_high_water(df: DataFrame, order_col: str, time_col: str, out_col: str = "hi",
                     splits: list[float] | None = None,
-                    identity: list[str] | None = None, initial=None) -> DataFrame:
+                    identity: list[str] | None = None, initial=None,
+                    keep_bucket: bool = False) -> DataFrame:
     """Add ``out_col``: the greatest ``time_col`` among rows with a smaller ``order_col``.
 
     Null for the first row, or ``initial`` (progress carried from earlier input, as in a
     stream's previous micro-batches).  Rows whose ``time_col`` is null never raise it.  With
     ``identity``, rows repeating the previous row's identity columns (exact repeated
-    deliveries, adjacent in arrival order) are dropped in the same pass.
+    deliveries, adjacent in arrival order) are dropped in the same pass.  ``keep_bucket``
+    leaves the arrival range in ``_bucket`` for a following step over the same ranges.
     """
     if splits is None:
         splits = arrival_splits(df, order_col)
@@ -98,9 +80,9 @@ def with_high_water(df: DataFrame, order_col: str, time_col: str, out_col: str =
     rows = _drop_repeats(bucketed, w, order) if identity else bucketed
     local = F.max(time_col).over(w.rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("_local_hi", local)
-    # Per-range maxima, taken from the rows already clustered by range (the shuffle is
-    # reused, the input is read once): at most MAX_BUCKETS rows, scanned in one task.
-    tops = rows.groupBy(BUCKET).agg(F.max(time_col).alias("_top"))
+    # Per-range maxima come straight from the scan: repeats don't change a maximum, so each
+    # task sends one row per range.  One task then orders a row per range.
+    tops = bucketed.groupBy(BUCKET).agg(F.max(time_col).alias("_top"))
     carry = tops.select(
         BUCKET,
         F.max("_top").over(Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1))
@@ -108,7 +90,7 @@ def with_high_water(df: DataFrame, order_col: str, time_col: str, out_col: str =
     out = rows.join(F.broadcast(carry), BUCKET, "left")
     start = F.lit(initial).cast("timestamp") if initial is not None else F.lit(None).cast("timestamp")
     return (out.withColumn(out_col, F.greatest("_local_hi", "_carry", start))
-            .drop("_local_hi", "_carry", BUCKET))
+            .drop("_local_hi", "_carry", *([] if keep_bucket else [BUCKET])))
 
 
 _MONOIDS = {"sum": F.sum, "max": F.max, "min": F.min}

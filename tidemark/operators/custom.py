@@ -148,10 +148,11 @@ def _chunked_fold(df, keys, order, fn, schema, combine):
 
 
 def window_custom(df: DataFrame, keys: list[str], ts_col: str, size_us: int,
-                  fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], schema: StructType) -> DataFrame:
+                  fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], schema: StructType,
+                  order: list[str] | None = None) -> DataFrame:
     """Call ``fn((*key, window_start, window_end), rows)`` for each key and tumbling window.
 
-    ``rows`` holds all rows of that window.  Windows are epoch-aligned
+    ``rows`` holds all rows of that window, sorted by ``order`` (by ``ts_col`` if not given).  Windows are epoch-aligned
     ``[start, start + size)``.  Rows are hash-partitioned by key and window and sorted,
     then each task walks its windows in one pass over Arrow batches (a window split
     across two batches is completed before ``fn`` sees it), so there is no per-group
@@ -164,7 +165,7 @@ def window_custom(df: DataFrame, keys: list[str], ts_col: str, size_us: int,
                 .withColumn("window_start", F.timestamp_micros(start_us))
                 .withColumn("window_end", F.timestamp_micros(start_us + size_us))
                 .repartition(*keys, "window_start")
-                .sortWithinPartitions(*group))
+                .sortWithinPartitions(*group, *(order or [ts_col])))
 
     def emit(frame: pd.DataFrame) -> list[pd.DataFrame]:
         out = []

@@ -22,10 +22,6 @@ def floor_to(us: Column, step_us: int) -> Column:
     return us - F.pmod(us, F.lit(step_us))
 
 
-def tumbling_start(ts: Column, size_us: int) -> Column:
-    return F.timestamp_micros(floor_to(F.unix_micros(ts), size_us))
-
-
 def tumbling_agg(df: DataFrame, keys: list[str], ts_col: str, size_us: int,
                  aggs: list[Column]) -> DataFrame:
     """Aggregate per key and tumbling window ``[start, start + size)``; empty windows give no row."""

@@ -282,9 +282,9 @@ def url_traffic_anomaly(spark: SparkSession, tables: str, history_minutes: int =
               .withColumn("_ss", F.coalesce(F.sum(F.col("requests") * F.col("requests")).over(prev),
                                             F.lit(0))))
     mean = F.when(F.col("_h") > 0, F.col("_s") / F.col("_h"))
-    var = F.col("_ss") / F.col("_h") - mean * mean
+    var = F.when(F.col("_h") > 0, F.col("_ss") / F.col("_h")) - mean * mean
     counts = counts.withColumn("baseline_mean", mean).withColumn(
-        "baseline_std", F.sqrt(F.greatest(var, F.lit(0.0))))
+        "baseline_std", F.when(F.col("_h") > 0, F.sqrt(F.greatest(var, F.lit(0.0)))))
     spread = F.greatest(F.col("baseline_std"), F.sqrt(F.col("baseline_mean")), F.lit(1.0))
     score = (F.col("requests") - F.col("baseline_mean")) / spread
     flagged = ((F.col("_h") >= min_history) & (F.col("_active") >= min_history // 2)

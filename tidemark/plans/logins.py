@@ -35,7 +35,7 @@ def valid_logins(spark: SparkSession, tables: str) -> DataFrame:
 def _progress(spark: SparkSession, tables: str) -> DataFrame:
     splits = arrival_splits(read_login_lines(spark, tables), "line_no")
     rows = with_high_water(valid_logins(spark, tables), "line_no", "ts", splits=splits,
-                           identity=["line_no"])
+                           identity=["line_no"], keep_bucket=True)
     return rows, splits
 
 

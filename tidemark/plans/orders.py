@@ -226,7 +226,8 @@ def window_custom(spark: SparkSession, tables: str, fn=summarise_window,
     """Apply a caller-supplied function to all orders of each title and 5 s window."""
     df = orders(spark, tables).select("title", "money", "seq", "trade_no", "user_id",
                                       "create_time", "ingest_time")
-    return custom_per_window(df, ["title"], "ingest_time", seconds(size_s), fn, schema)
+    return custom_per_window(df, ["title"], "ingest_time", seconds(size_s), fn, schema,
+                             order=["seq"])
 
 
 def _positions(spark: SparkSession, tables: str) -> DataFrame:
@@ -252,9 +253,9 @@ def sliding_count_window_sum(spark: SparkSession, tables: str, size: int = 5,
     pos = _positions(spark, tables).select("title", "position", "money")
     q = F.col("position")
     first_target = F.ceil(q / every).cast("bigint") * every
-    targets = F.filter(F.sequence(first_target, q + size - 1, F.lit(every).cast("bigint")),
-                       lambda p: p <= q + size - 1)
-    out = (pos.withColumn("_p", F.explode(targets))
+    last_target = F.floor((q + size - 1) / every).cast("bigint") * every
+    out = (pos.where(first_target <= last_target)
+           .withColumn("_p", F.explode(F.sequence(first_target, last_target, F.lit(every).cast("bigint"))))
            .groupBy("title", "_p")
            .agg(F.sum(F.col("money").cast("bigint")).alias("money"),
                 F.max(F.col("_p") == q).alias("_ends")))

@@ -80,11 +80,17 @@ def relay_records(df: DataFrame, prefix: str = "***:") -> DataFrame:
 def sink_kafka(spark: SparkSession, tables: str, topic: str = "course-tags-copy",
                source_topic: str = "course-tags", servers: str | None = None,
                folder: str | None = None) -> DataFrame:
-    """Publish the values of ``source_topic`` unchanged to ``topic`` as unkeyed records."""
+    """Publish the values of ``source_topic`` unchanged to ``topic`` as unkeyed records.
+
+    Returns the records sent, with their source positions.
+    """
     src = messages(spark, tables).where(F.col("topic") == source_topic)
     recs = src.where(F.col("value").isNotNull()).select("partition", "offset", "value")
+    if servers:
+        publish(recs, topic, servers=servers)
+        return recs
     folder = folder or run_dir(spark, "sink_kafka")
-    publish(recs, topic, servers=servers, folder=folder)
+    publish(recs, topic, folder=folder)
     return read_published(spark, topic, folder)
 
 

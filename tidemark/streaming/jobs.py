@@ -45,21 +45,6 @@ def stream_partitions(spark: SparkSession, partitions: int):
         spark.conf.set(key, previous)
 
 
-def distinct_deliveries(stream: DataFrame, identity: list[str], arrival_col: str | None = None,
-                        repeats_within: str | None = None) -> DataFrame:
-    """Drop repeated deliveries of a stream.
-
-    By default every identity is remembered (repeats may arrive at any time).  With
-    ``repeats_within`` (for example ``"1 hour"``) and an arrival-time column, identities
-    are forgotten once arrival time has moved that far past them, which bounds the
-    state; rows arriving more than that behind the newest arrival are dropped as late.
-    """
-    if repeats_within and arrival_col:
-        return (stream.withWatermark(arrival_col, repeats_within)
-                .dropDuplicatesWithinWatermark(identity))
-    return stream.dropDuplicates(identity)
-
-
 def _start(df: DataFrame, checkpoint: str, available_now: bool, output_mode: str = "append",
            fn=None, sink: str | None = None, path: str | None = None) -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
@@ -150,7 +135,7 @@ def side_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None
 # ----------------------------------------------------------------- metric lines
 
 def start_event_report(lines: DataFrame, out_dir: str, checkpoint: str,
-                       available_now: bool = True, repeats_within: str | None = None,
+                       available_now: bool = True,
                        lateness_us: int | None = None, compact_every: int = 10) -> StreamingQuery:
     """The 10 s report on a stream of lines, with reject and late tables.
 
@@ -158,8 +143,7 @@ def start_event_report(lines: DataFrame, out_dir: str, checkpoint: str,
     drops (later than the 3 s delay).
     """
     lateness = metrics_plan.LATENESS if lateness_us is None else lateness_us
-    distinct = distinct_deliveries(lines.select("line_no", "line", "received_at"), ["line_no"],
-                                   "received_at", repeats_within).select("line_no", "line")
+    distinct = lines.select("line_no", "line", "received_at").dropDuplicates(["line_no"]).select("line_no", "line")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -200,11 +184,10 @@ def event_report_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_watermarks(lines: DataFrame, out_dir: str, checkpoint: str, delay_us: int,
-                     available_now: bool = True, repeats_within: str | None = None) -> StreamingQuery:
+                     available_now: bool = True) -> StreamingQuery:
     """Per valid line: its event time, the watermark it sees (greatest earlier event time
     minus ``delay_us`` and 1 ms) and whether it is behind that progress."""
-    distinct = distinct_deliveries(lines.select("line_no", "line", "received_at"), ["line_no"],
-                                   "received_at", repeats_within).select("line_no", "line")
+    distinct = lines.select("line_no", "line", "received_at").dropDuplicates(["line_no"]).select("line_no", "line")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -237,10 +220,9 @@ def start_running_max(lines: DataFrame, out_path: str, checkpoint: str,
 # ----------------------------------------------------------------- login lines
 
 def start_login_stage(lines: DataFrame, out_dir: str, checkpoint: str,
-                      available_now: bool = True, repeats_within: str | None = None) -> StreamingQuery:
+                      available_now: bool = True) -> StreamingQuery:
     """First step of login alerts: valid lines not behind event-time progress, per batch."""
-    distinct = distinct_deliveries(lines.select("line_no", "line", "received_at"), ["line_no"],
-                                   "received_at", repeats_within).select("line_no", "line")
+    distinct = lines.select("line_no", "line", "received_at").dropDuplicates(["line_no"]).select("line_no", "line")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -282,16 +264,16 @@ def start_login_alerts(spark: SparkSession, stage_dir: str, out_path: str, check
 # ----------------------------------------------------------------- orders
 
 def start_running_sum(orders: DataFrame, out_path: str, checkpoint: str,
-                      available_now: bool = True, repeats_within: str | None = None) -> StreamingQuery:
+                      available_now: bool = True) -> StreamingQuery:
     """Running amount per title, one row per order; repeats in later batches are ignored."""
-    distinct = distinct_deliveries(orders, ["trade_no"], "ingest_time", repeats_within)
+    distinct = orders.dropDuplicates(["trade_no"])
     return start_copy(stateful.running_sum_stream(distinct), out_path, checkpoint, available_now)
 
 
 def start_running_orders(orders: DataFrame, out_path: str, checkpoint: str,
-                         available_now: bool = True, repeats_within: str | None = None) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Running count, total, maximum, max-by and first order per title, one row per order."""
-    distinct = distinct_deliveries(orders, ["trade_no"], "ingest_time", repeats_within)
+    distinct = orders.dropDuplicates(["trade_no"])
     return start_copy(stateful.running_orders_stream(distinct), out_path, checkpoint, available_now)
 
 
@@ -323,18 +305,17 @@ def running_view(spark: SparkSession, out_path: str, kind: str) -> DataFrame:
 
 
 def start_count_windows(orders: DataFrame, out_path: str, checkpoint: str, size: int = 5,
-                        available_now: bool = True, repeats_within: str | None = None) -> StreamingQuery:
+                        available_now: bool = True) -> StreamingQuery:
     """Complete groups of ``size`` orders per title, partial groups kept in state."""
-    distinct = distinct_deliveries(orders, ["trade_no"], "ingest_time", repeats_within)
+    distinct = orders.dropDuplicates(["trade_no"])
     return start_copy(stateful.count_window_stream(distinct, size), out_path, checkpoint,
                       available_now)
 
 
 def start_sliding_counts(orders: DataFrame, out_path: str, checkpoint: str, size: int = 5,
-                         every: int = 3, available_now: bool = True,
-                         repeats_within: str | None = None) -> StreamingQuery:
+                         every: int = 3, available_now: bool = True) -> StreamingQuery:
     """On every ``every``-th order of a title, the sum of its last ``size`` orders."""
-    distinct = distinct_deliveries(orders, ["trade_no"], "ingest_time", repeats_within)
+    distinct = orders.dropDuplicates(["trade_no"])
     return start_copy(stateful.sliding_count_stream(distinct, size, every), out_path, checkpoint,
                       available_now)
 
