@@ -57,7 +57,8 @@ def remove_repeated_lines(docs: DataFrame, min_sites: int = MIN_SITES, max_remov
     lines = (docs.select(_key(F.col(text)).alias("_text"), F.explode(_lines(F.col(text))).alias("line"))
              .where(line != "").select("_text", _key(line).alias("line")))
     # Equal texts lose equal lines, so what goes is looked up by text and not by row.
-    found = (lines.join(repeated_lines(docs, min_sites, text, site), "line", "left_semi").distinct()
+    # Repeats within equal texts go first, so a very common line meets the join once per text.
+    found = (lines.distinct().join(repeated_lines(docs, min_sites, text, site), "line", "left_semi")
              .groupBy("_text").agg(F.collect_set("line").alias("_lines")))
     whole = F.col(f"_row.{text}")
     kept = F.filter(_lines(whole), lambda x: ~F.array_contains("_lines", _key(F.trim(x))))
