@@ -217,7 +217,8 @@ def encode(text: Column | str, path: str) -> Column:
     def token_ids(texts: pa.Array) -> pa.Array:
         encode_text = vocabulary(path).encode
         return packed_lists([encode_text(t.as_py()) for t in texts])
-    return token_ids(text)
+    # Spark would otherwise encode anew for each expression that uses the ids.
+    return token_ids.asNondeterministic()(text)
 
 
 def count_tokens(text: Column | str, path: str) -> Column:
