@@ -25,8 +25,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: Rows that Spark hands to Python at once.  Documents are long, and its default of 10,000 can
+#: take hundreds of MB per task.
+BATCH_ROWS = 1000
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     ship_library(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
