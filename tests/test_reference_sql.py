@@ -3,7 +3,7 @@
 import pytest
 from table_checks import assert_same, data_dir
 
-from tidemark.plans import access_logs, logins, metrics, orders, reference_sql, topics
+from tidemark.plans import access_logs, courses, logins, metrics, orders, reference_sql, topics
 
 JOBS = {
     "parse_event_lines": metrics.parse_event_lines,
@@ -64,6 +64,11 @@ JOBS = {
     "tag_count": topics.tag_count,
     "tag_heavy_hitters": topics.tag_heavy_hitters,
     "sink_kafka": topics.sink_kafka,
+    "monitor_status_backfill": access_logs.monitor_status_backfill,
+    "url_error_incidents": access_logs.url_error_incidents,
+    "title_variant_counts": courses.title_variant_counts,
+    "course_also_bought": courses.course_also_bought,
+    "visit_revenue": courses.visit_revenue,
 }
 
 
@@ -76,7 +81,8 @@ def test_matches_reference_sql(spark, name):
 ODD = ["monitor_url_status", "monitor_url_status_firings", "late_refire", "running_max_by",
        "keyed_final", "login_failure_alert", "split_tokens", "access_log_quarantine",
        "sliding_count_window_sum", "window_process", "url_status_mix", "order_refund_share",
-       "login_failure_burst"]
+       "login_failure_burst", "monitor_status_backfill", "title_variant_counts", "course_also_bought",
+       "visit_revenue"]
 
 
 @pytest.mark.parametrize("name", ODD)

@@ -33,3 +33,8 @@ def split_tokens(col: Column, sep: str = ",") -> Column:
 def prefixed(col: Column, prefix: str) -> Column:
     """``prefix`` followed by the text; null stays null."""
     return F.concat(F.lit(prefix), col)
+
+
+def trim_blank(col: Column) -> Column:
+    """The text without leading and trailing white space, in the sense of `not_blank`."""
+    return F.regexp_replace(col, r"\A\p{javaWhitespace}+|\p{javaWhitespace}+\z", "")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import not_blank
 from tidemark.functions.times import epoch_millis, millis_text, utc_text
-from tidemark.operators.arrival import arrival_splits, with_high_water
+from tidemark.operators.arrival import arrival_splits, keyed_running, with_high_water
 from tidemark.operators.lateness import window_plan, window_start_us
 from tidemark.operators.ranking import top_k
 from tidemark.operators.windows import seconds, tumbling_agg
@@ -96,14 +96,23 @@ def _monitored(spark: SparkSession, tables: str, columns: list[str]) -> DataFram
     return plan_windows(usable(raw).select("seq", *columns), splits=arrival_splits(raw, "seq"))
 
 
-def window_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``(keys, _ws, count)``: requests counted per key and window start (microseconds)."""
-    counted = rows.where(F.col("_w.n_excluded") < F.col("_w.n"))
-    panes = counted.groupBy(*keys, F.col("_w.pane").alias("pane"),
-                            F.col("_w.n_excluded").alias("skip"), F.col("_w.n").alias("n")).count()
-    fanned = panes.withColumn("_j", F.explode(F.sequence("skip", F.col("n") - 1)))
-    fanned = fanned.withColumn("_ws", window_start_us(F.col("pane"), F.col("_j"), WINDOW, SLIDE))
-    return fanned.groupBy(*keys, "_ws").agg(F.sum("count").alias("count"))
+def window_counts(rows: DataFrame, keys: list[str], leave_out: str = "n_excluded") -> DataFrame:
+    """``(keys, _ws, count)`` per key and window start (microseconds).
+
+    ``count`` holds all requests but those that ``leave_out`` (a count of leading windows in
+    the window plan) keeps from the window.
+    """
+    return _fanned(rows.where(F.col(f"_w.{leave_out}") < F.col("_w.n")), keys, leave_out).where(
+        "counted").groupBy(*keys, "_ws").agg(F.sum("count").alias("count"))
+
+
+def _fanned(rows: DataFrame, keys: list[str], leave_out: str) -> DataFrame:
+    # Requests are counted per pane before any of them is spread over its windows.
+    panes = rows.groupBy(*keys, F.col("_w.pane").alias("pane"), F.col(f"_w.{leave_out}").alias("skip"),
+                         F.col("_w.n").alias("n")).count()
+    fanned = panes.withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    return (fanned.withColumn("counted", F.col("_j") >= F.col("skip"))
+            .withColumn("_ws", window_start_us(F.col("pane"), F.col("_j"), WINDOW, SLIDE)))
 
 
 def format_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
@@ -170,31 +179,70 @@ def monitor_late_logs(spark: SparkSession, tables: str, out_dir: str | None = No
     return write_table(late_requests(spark, tables), f"{out_dir}/late")
 
 
+def monitor_status_backfill(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Correct the monitoring table with the requests that came too late; return the table.
+
+    ``count`` holds all requests of a window and ``live_count`` those that monitoring counted
+    in time.  The table is rewritten whole, so a rerun leaves it unchanged.
+    """
+    out_dir = out_dir or run_dir(spark, "monitor_status_backfill")
+    keys = ["url", "http_code"]
+    fanned = _fanned(_monitored(spark, tables, ["url", "http_code", "create_time"]), keys, "n_excluded")
+    counts = fanned.groupBy(*keys, "_ws").agg(
+        F.sum("count").alias("count"), F.sum(F.when(F.col("counted"), F.col("count")).otherwise(0)).alias("live_count"))
+    return write_table(counts.select(
+        "url", F.col("http_code").alias("code"), "count", "live_count",
+        utc_text(F.timestamp_micros("_ws")).alias("start_time"),
+        utc_text(F.timestamp_micros(F.col("_ws") + WINDOW)).alias("end_time")), f"{out_dir}/window_counts")
+
+
+def late_updates(rows: DataFrame, keys: list[str], splits: list[float] | None = None) -> DataFrame:
+    """Accepted late requests, one row per window they update: keys, _ws, seq and ``nth``, the
+    number of such requests of the window so far."""
+    late = rows.where(F.col("_w.n_excluded") < F.col("_w.n_not_on_time")).withColumn(
+        "_j", F.explode(F.sequence(F.col("_w.n_excluded"), F.col("_w.n_not_on_time") - 1)))
+    late = late.select(*keys, window_start_us(F.col("_w.pane"), F.col("_j"), WINDOW, SLIDE).alias("_ws"), "seq")
+    return keyed_running(late, [*keys, "_ws"], ["seq"], [("nth", "sum", F.lit(1).cast("bigint"))], splits=splits)
+
+
+def format_firings(firings: DataFrame) -> DataFrame:
+    """Emitted results from url, http_code, _ws, trigger_seq and count; other columns stay."""
+    others = [c for c in firings.columns if c not in ("url", "http_code", "_ws", "trigger_seq", "count")]
+    return firings.select("url", F.col("http_code").alias("code"), utc_text(F.timestamp_micros("_ws")).alias("start_time"),
+                          utc_text(F.timestamp_micros(F.col("_ws") + WINDOW)).alias("end_time"), "trigger_seq",
+                          F.col("count").cast("bigint").alias("count"), *others)
+
+
+def with_base(updates: DataFrame, base: DataFrame, keys: list[str]) -> DataFrame:
+    """Late updates as emitted results: the window's ``count`` in ``base`` plus ``nth``."""
+    window = F.struct(*keys, "_ws")
+    joined = updates.withColumn("_k", window).join(base.select(window.alias("_k"), "count"), "_k", "left")
+    return joined.select(*keys, "_ws", F.col("seq").alias("trigger_seq"),
+                         (F.coalesce("count", F.lit(0)) + F.col("nth")).alias("count"))
+
+
 def monitor_url_status_firings(spark: SparkSession, tables: str) -> DataFrame:
     """Every emitted result: a window's on-time count, then one update per accepted late request."""
     keys = ["url", "http_code"]
-    rows = _monitored(spark, tables, ["url", "http_code", "create_time"])
-    on_time = rows.where(F.col("_w.n_not_on_time") < F.col("_w.n"))
-    panes = on_time.groupBy(*keys, F.col("_w.pane").alias("pane"),
-                            F.col("_w.n_not_on_time").alias("skip"), F.col("_w.n").alias("n")).count()
-    fanned = panes.withColumn("_j", F.explode(F.sequence("skip", F.col("n") - 1)))
-    fanned = fanned.withColumn("_ws", window_start_us(F.col("pane"), F.col("_j"), WINDOW, SLIDE))
-    firsts = fanned.groupBy(F.struct(*keys).alias("_k"), "_ws").agg(
-        F.sum("count").alias("_add"), F.lit(None).cast("bigint").alias("trigger_seq"))
-    late = rows.where(F.col("_w.n_excluded") < F.col("_w.n_not_on_time"))
-    late = late.withColumn("_j", F.explode(F.sequence(F.col("_w.n_excluded"),
-                                                      F.col("_w.n_not_on_time") - 1)))
-    late = late.select(F.struct(*keys).alias("_k"),
-                       window_start_us(F.col("_w.pane"), F.col("_j"), WINDOW, SLIDE).alias("_ws"),
-                       F.lit(1).cast("bigint").alias("_add"), F.col("seq").alias("trigger_seq"))
-    # One running total per window: the on-time result first, then each late request.
-    w = (Window.partitionBy("_k", "_ws").orderBy(F.col("trigger_seq").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = firsts.unionByName(late).withColumn("count", F.sum("_add").over(w))
-    return out.select(F.col("_k.url").alias("url"), F.col("_k.http_code").alias("code"),
-                      utc_text(F.timestamp_micros("_ws")).alias("start_time"),
-                      utc_text(F.timestamp_micros(F.col("_ws") + WINDOW)).alias("end_time"),
-                      "trigger_seq", F.col("count").cast("bigint").alias("count"))
+    raw = read_access_logs(spark, tables)
+    splits = arrival_splits(raw, "seq")
+    rows = plan_windows(usable(raw).select("seq", *keys, "create_time"), splits=splits)
+    firsts = window_counts(rows, keys, "n_not_on_time")
+    updates = with_base(late_updates(rows, keys, splits), firsts, keys)
+    return format_firings(firsts.withColumn("trigger_seq", F.lit(None).cast("bigint")).unionByName(updates))
+
+
+def url_error_incidents(spark: SparkSession, tables: str, share: float = 0.2) -> DataFrame:
+    """Outages: longest runs of consecutive minutes in which at least ``share`` of a URL's
+    requests failed with a server error."""
+    bad = url_error_rate(spark, tables).where(F.col("error_rate") >= share)
+    by_url = Window.partitionBy("url").orderBy("window_start")
+    # Consecutive minutes less their position give the same number.
+    run = F.unix_micros("window_start") - F.row_number().over(by_url).cast("bigint") * seconds(60)
+    return bad.withColumn("_run", run).groupBy("url", "_run").agg(
+        F.min("window_start").alias("start_time"), F.max("window_end").alias("end_time"),
+        F.sum("requests").alias("requests"), F.sum("errors").alias("errors"),
+        F.max("error_rate").alias("peak_rate")).drop("_run")
 
 
 def url_error_rate(spark: SparkSession, tables: str) -> DataFrame:
