@@ -104,15 +104,14 @@ def test_more_stream_forms_equal_batch(spark, tmp_path):
 
 
 def test_stream_windows_with_first_known_time(spark, tmp_path):
-    folder = data_dir("sf0.01")
-    out = str(tmp_path / "out")
-    stream = (spark.readStream.schema(COURSE_ORDERS).option("pathGlobFilter", "course_orders.parquet")
-              .parquet(folder))
-    jobs.start_ingest_windows(stream, out, str(tmp_path / "ck"), first_known_time=True).awaitTermination()
-    got = {(r.title, r.window_start): tuple(r) for r in spark.read.parquet(out).collect()}
-    ref = {(r.title, r.window_start): tuple(r) for r in orders.window_aggregate(spark, folder).collect()}
-    assert got and all(ref[k] == v for k, v in got.items())
-    assert len(ref) - len(got) <= len({k[0] for k in ref})
+    folder, work = data_dir("sf0.01"), str(tmp_path)
+    out = os.path.join(work, "out")
+    _land_in_two_phases(read_course_orders(spark, folder), "seq", work, lambda landing: jobs.start_ingest_windows(
+        read_file_stream(spark, landing, COURSE_ORDERS, 2), out, os.path.join(work, "ck"), size_s=5))
+    assert _rows(jobs.ingest_window_table(spark, out, 5, first_known_time=True)) == _rows(orders.window_aggregate(spark, folder))
+    # Each window is written once, when no order can enter it any more.
+    final = spark.read.parquet(os.path.join(out, "final"))
+    assert final.count() == final.select("title", "_ws").distinct().count() > 0
 
 
 def test_running_max_resumes_from_saved_state(spark, tmp_path):
@@ -142,9 +141,9 @@ def test_monitor_survives_a_crash_inside_a_batch(spark, tmp_path, monkeypatch):
 
     def flaky_write(df, path, batch_id):
         real_write(df, path, batch_id)
-        if path.endswith("/partials") and batch_id == 1 and not crashed:
+        if path.endswith("/late") and batch_id == 1 and not crashed:
             crashed.append(batch_id)
-            raise RuntimeError("simulated loss after the partial counts were written")
+            raise RuntimeError("simulated loss after the window counts were written")
     monkeypatch.setattr(stream_jobs, "write_batch", flaky_write)
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     staged = os.path.join(work, "staged")
@@ -237,7 +236,7 @@ def test_late_unseen_orders_are_kept_and_repeats_dropped(spark, tmp_path):
     assert sorted((r.trade_no, r.money) for r in spark.read.parquet(out).select("seq", "money", F.col("seq").alias("trade_no")).collect()) == [(5, 1), (6, 3), (7, 7)]
 
 
-def test_compacted_snapshots_give_the_same_tables(spark, tmp_path):
+def test_windows_are_written_once_final(spark, tmp_path):
     from tidemark.plans import access_logs, metrics
     from tidemark.sources.tables import ACCESS_LOGS, METRIC_LINES, read_access_logs, read_metric_lines
     folder = data_dir("sf0.001")
@@ -246,11 +245,13 @@ def test_compacted_snapshots_give_the_same_tables(spark, tmp_path):
     _land_in_two_phases(read_access_logs(spark, folder), "seq", os.path.join(work, "a"),
                         lambda landing: jobs.start_url_monitor(
                             read_file_stream(spark, landing, ACCESS_LOGS, 1), mon,
-                            os.path.join(work, "ck1"), compact_every=2))
+                            os.path.join(work, "ck1")))
     _land_in_two_phases(read_metric_lines(spark, folder), "line_no", os.path.join(work, "m"),
                         lambda landing: jobs.start_event_report(
                             read_file_stream(spark, landing, METRIC_LINES, 1), rep,
-                            os.path.join(work, "ck2"), compact_every=2))
-    assert os.path.isdir(os.path.join(mon, "compacted")) and os.path.isdir(os.path.join(rep, "compacted"))
+                            os.path.join(work, "ck2")))
+    for out, keys in ((mon, ["url", "http_code", "_ws"]), (rep, ["key", "_ws"])):
+        final = spark.read.parquet(os.path.join(out, "final"))
+        assert final.count() == final.select(*keys).distinct().count() > 0
     assert _rows(jobs.monitor_table(spark, mon)) == _rows(access_logs.url_status_counts(spark, folder))
     assert _rows(jobs.event_report_table(spark, rep)) == _rows(metrics.tumbling_event_report_late(spark, folder))

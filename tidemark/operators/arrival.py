@@ -62,12 +62,12 @@ def _drop_repeats(df: DataFrame, window, identity: list[str]) -> DataFrame:
 
 def with_high_water(df: DataFrame, order_col: str, time_col: str, out_col: str = "hi",
                     splits: list[float] | None = None,
-                    identity: list[str] | None = None, initial=None,
+                    identity: list[str] | None = None, initial: int | None = None,
                     keep_bucket: bool = False) -> DataFrame:
     """Add ``out_col``: the greatest ``time_col`` among rows with a smaller ``order_col``.
 
-    Null for the first row, or ``initial`` (progress carried from earlier input, as in a
-    stream's previous micro-batches).  Rows whose ``time_col`` is null never raise it.  With
+    Null for the first row, or ``initial`` (epoch microseconds; progress carried from earlier
+    input, as in a stream's previous micro-batches).  Rows whose ``time_col`` is null never raise it.  With
     ``identity``, rows repeating the previous row's identity columns (exact repeated
     deliveries, adjacent in arrival order) are dropped in the same pass.  ``keep_bucket``
     leaves the arrival range in ``_bucket`` for a following step over the same ranges.
@@ -88,7 +88,7 @@ def with_high_water(df: DataFrame, order_col: str, time_col: str, out_col: str =
         F.max("_top").over(Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carry"))
     out = rows.join(F.broadcast(carry), BUCKET, "left")
-    start = F.lit(initial).cast("timestamp") if initial is not None else F.lit(None).cast("timestamp")
+    start = F.timestamp_micros(F.lit(initial).cast("bigint"))
     return (out.withColumn(out_col, F.greatest("_local_hi", "_carry", start))
             .drop("_local_hi", "_carry", *([] if keep_bucket else [BUCKET])))
 

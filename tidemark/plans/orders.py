@@ -208,6 +208,20 @@ WINDOW_SUMMARY = StructType([
     StructField("money_max", IntegerType()), StructField("refunds", LongType()),
 ])
 
+WINDOW_TOTAL = StructType([
+    StructField("title", StringType()), StructField("window_start", TimestampType()),
+    StructField("window_end", TimestampType()), StructField("money", LongType()),
+    StructField("create_time", TimestampType()),
+])
+
+
+def total_window(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """Caller logic that totals a window and keeps its first order's time."""
+    title, start, end = key
+    return pd.DataFrame({"title": [title], "window_start": [start], "window_end": [end],
+                         "money": [int(rows["money"].astype("int64").sum())],
+                         "create_time": [rows["create_time"].iloc[0]]})
+
 
 def summarise_window(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Example of caller logic: order count, distinct known buyers, amount range and refunds."""
@@ -383,7 +397,8 @@ def sink_kv_upsert(spark: SparkSession, tables: str, store_dir: str | None = Non
     return read_hash(spark, store_dir)
 
 
-def _jdbc_rows(df: DataFrame) -> DataFrame:
+def jdbc_rows(df: DataFrame) -> DataFrame:
+    """Orders as rows of a relational table, the order time as its UTC date."""
     day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
                                        F.col("create_time").cast("timestamp_ntz")))
     return df.select("user_id", "money", "title", "trade_no", day.alias("create_time"))
@@ -397,7 +412,7 @@ def sink_jdbc(spark: SparkSession, tables: str, url: str | None = None,
     may insert an order again; the returned rows are the table's distinct rows.
     """
     url = url or local_database_url(spark, "sink_jdbc")
-    append_jdbc(_jdbc_rows(orders(spark, tables)), url, table, properties)
+    append_jdbc(jdbc_rows(orders(spark, tables)), url, table, properties)
     return read_jdbc(spark, url, table, properties).distinct()
 
 
@@ -407,7 +422,7 @@ def order_export(spark: SparkSession, tables: str, url: str | None = None,
     """Store orders with amount above ``threshold`` in a relational table (at least once)."""
     url = url or local_database_url(spark, "order_export")
     kept = read_course_orders(spark, tables).where(F.col("money") > threshold)
-    append_jdbc(_jdbc_rows(kept.dropDuplicates(IDENTITY)), url, table, properties)
+    append_jdbc(jdbc_rows(kept.dropDuplicates(IDENTITY)), url, table, properties)
     return read_jdbc(spark, url, table, properties).distinct()
 
 

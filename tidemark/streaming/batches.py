@@ -2,14 +2,18 @@
 
 Every output of a ``foreachBatch`` step is written under ``batch_id=<n>`` with dynamic
 partition overwrite: a batch that is run again after a failure replaces exactly what
-its earlier attempt wrote.  Readers combine the batches (sum partial counts, take the
-latest row per key).
+its earlier attempt wrote.
+
+What a later batch still needs (event-time progress, windows that may change) is carried from
+batch to batch in two slots in turn: a batch reads what the one before left and overwrites the
+slot of the one before that.  So nothing grows with the age of the stream, and a batch that is
+run again finds its input unchanged.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,68 +34,60 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None) -> D
     return df.where(F.col("batch_id") < before) if before is not None else df
 
 
-def carried_max(spark: SparkSession, path: str, col: str, batch_id: int):
-    """Greatest ``col`` over batches before ``batch_id`` (event-time progress so far).
+def carry(df: DataFrame, path: str, batch_id: int) -> None:
+    """Keep ``df`` for the next batch."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("slot", F.lit(batch_id % 2))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(path))
 
-    Batches record cumulative progress and batch ids are consecutive, so only the
-    previous batch's partition is read; without it every earlier batch is read.
-    """
-    if batch_id == 0:
-        return None
-    try:
-        return spark.read.parquet(f"{path}/batch_id={batch_id - 1}").agg(F.max(col)).first()[0]
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-    prior = read_batches(spark, path, before=batch_id)
-    if prior is None:
+
+def carried(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What batch ``batch_id`` kept, or None if nothing was ever kept."""
+    rows = read_batches(spark, path)
+    if rows is None:
         return None
-    return prior.agg(F.max(col)).first()[0]
+    return rows.where((F.col("slot") == batch_id % 2) & (F.col("batch_id") == batch_id)).drop("slot", "batch_id")
 
 
-def cumulative(batch: DataFrame, col: str, carried) -> DataFrame:
-    """One row: the greatest ``col`` of the batch and of the carried progress, as ``hi``."""
-    start = F.lit(carried).cast("timestamp") if carried is not None else F.lit(None).cast("timestamp")
-    return batch.agg(F.greatest(F.max(col), start).alias("hi"))
+def carried_max(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """Event-time progress after the batch before ``batch_id``, in epoch microseconds."""
+    before = carried(spark, path, batch_id - 1)
+    return None if before is None else before.agg(F.max("hi")).first()[0]
 
 
-def compact(spark: SparkSession, out_dir: str, batch_id: int, keys: list[str], merge: list) -> None:
-    """Fold the partial results of batches up to ``batch_id`` into a snapshot.
+def progress(batch: DataFrame, col: str, before: int | None) -> int | None:
+    """The greatest ``col`` of the batch and of earlier progress, in epoch microseconds."""
+    top = batch.agg(F.unix_micros(F.max(col))).first()[0]
+    return max((t for t in (top, before) if t is not None), default=None)
+
+
+def save_progress(spark: SparkSession, path: str, batch_id: int, top: int | None) -> None:
+    """Record progress as the last step of a batch: readers trust batches that have it."""
+    carry(spark.range(1).select(F.lit(top).cast("bigint").alias("hi")), path, batch_id)
 
-    The snapshot is written under ``compacted/batch_id=<n>`` like any batch output, so a
-    replay rewrites it.  It starts from the previous snapshot and adds only the partials
-    written since, grouped by ``keys`` with the ``merge`` aggregate columns.
-    """
-    base = latest_snapshot(spark, out_dir, before=batch_id)
-    parts = read_batches(spark, f"{out_dir}/partials")
-    if parts is None:
-        return
-    since = -1
-    if base is not None:
-        snapshot, since = base
-        parts = parts.where((F.col("batch_id") > since) & (F.col("batch_id") <= batch_id))
-        rows = snapshot.unionByName(parts.drop("batch_id"))
-    else:
-        rows = parts.where(F.col("batch_id") <= batch_id).drop("batch_id")
-    write_batch(rows.groupBy(*keys).agg(*merge), f"{out_dir}/compacted", batch_id)
-
-
-def latest_snapshot(spark: SparkSession, out_dir: str, before: int | None = None):
-    """``(rows, batch_id)`` of the newest compacted snapshot (below ``before``), or None."""
-    snaps = read_batches(spark, f"{out_dir}/compacted", before=before)
-    if snaps is None:
-        return None
-    newest = snaps.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return None
-    return snaps.where(F.col("batch_id") == newest).drop("batch_id"), newest
 
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The latest batch that recorded its progress, -1 before the first."""
+    rows = read_batches(spark, path)
+    return -1 if rows is None else rows.agg(F.max("batch_id")).first()[0]
 
-def merged_partials(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest snapshot plus the partial results written after it (or all partials)."""
-    parts = read_batches(spark, f"{out_dir}/partials")
-    base = latest_snapshot(spark, out_dir)
-    if base is None:
-        return parts.drop("batch_id")
-    snapshot, since = base
-    return snapshot.unionByName(parts.where(F.col("batch_id") > since).drop("batch_id"))
+
+def settle(parts: DataFrame, keys: list[str], merge: list, out_dir: str, batch_id: int, settled: Column) -> None:
+    """Merge a batch's partial window results with those carried so far, by ``keys``.
+
+    Windows for which ``settled`` holds can't change any more and go to the ``final`` table,
+    one row each; the others are carried on in ``open``.
+    """
+    before = carried(parts.sparkSession, f"{out_dir}/open", batch_id - 1)
+    merged = (parts if before is None else parts.unionByName(before)).groupBy(*keys).agg(*merge).persist()
+    write_batch(merged.where(settled), f"{out_dir}/final", batch_id)
+    carry(merged.where(~settled), f"{out_dir}/open", batch_id)
+    merged.unpersist()
+
+
+def settled_and_open(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All windows: the final ones and the current state of the open ones."""
+    last = last_batch(spark, f"{out_dir}/progress")
+    final = read_batches(spark, f"{out_dir}/final", before=last + 1)
+    still_open = carried(spark, f"{out_dir}/open", last)
+    tables = [t for t in (final.drop("batch_id") if final is not None else None, still_open) if t is not None]
+    return tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1])

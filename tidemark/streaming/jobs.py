@@ -8,23 +8,28 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidemark.functions.parse import with_parsed
 from tidemark.functions.text import prefixed
 from tidemark.functions.times import utc_text
 from tidemark.operators.arrival import with_high_water
+from tidemark.operators.custom import window_custom
 from tidemark.operators.lateness import window_plan
+from tidemark.operators.windows import floor_to, seconds, sliding_agg
 from tidemark.plans import access_logs as logs_plan
 from tidemark.plans import metrics as metrics_plan
-from tidemark.plans.orders import COUNTER_HASH, order_counts
+from tidemark.plans.orders import COUNTER_HASH, jdbc_rows, order_counts
+from tidemark.sinks.jdbc import append_jdbc
 from tidemark.sinks.kv import DirectoryHash, read_hash, write_hash
 from tidemark.sinks.topics import publish, read_published
 from tidemark.streaming import stateful
 from tidemark.streaming.batches import (
-    carried_max, compact, cumulative, merged_partials, read_batches, write_batch,
+    carried, carried_max, carry, last_batch, progress, read_batches, save_progress, settle,
+    settled_and_open, write_batch,
 )
 
 
@@ -54,6 +59,11 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool, output_mode: str
     return writer.format(sink or "parquet").start(path)
 
 
+def _ended(top: int | None, after_start_us: int) -> Column:
+    """Whether progress ``top`` is at least this long after a window's start ``_ws``."""
+    return F.lit(False) if top is None else F.col("_ws") + after_start_us <= F.lit(top)
+
+
 # ----------------------------------------------------------------- pass-through sources
 
 def start_copy(stream: DataFrame, out_path: str, checkpoint: str,
@@ -89,13 +99,12 @@ def ingested_tables(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataF
 
 
 def start_url_monitor(logs: DataFrame, out_dir: str, checkpoint: str, by_status: bool = True,
-                      available_now: bool = True, compact_every: int = 10) -> StreamingQuery:
+                      available_now: bool = True) -> StreamingQuery:
     """Monitoring counts (60 s windows every 5 s, 3 s delay, 60 s lateness) on a stream.
 
     Each micro-batch judges lateness against the greatest event time of all earlier
-    requests (carried from earlier batches plus earlier rows of the batch), writes its
-    partial window counts and diverted requests keyed by batch id, and records its own
-    greatest event time for the next batch.
+    requests (carried from earlier batches plus earlier rows of the batch).  Windows that
+    no request can enter any more go to the final table; counts of the others are carried on.
     """
     keys = ["url", "http_code"] if by_status else ["url"]
     cols = ["seq", "url", "http_code", "create_time", "user_id", "title"]
@@ -104,25 +113,73 @@ def start_url_monitor(logs: DataFrame, out_dir: str, checkpoint: str, by_status:
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
-        initial = carried_max(spark, f"{out_dir}/progress", "hi", batch_id)
+        initial = carried_max(spark, f"{out_dir}/progress", batch_id)
         rows = logs_plan.plan_windows(batch, initial).persist()
-        write_batch(logs_plan.window_counts(rows, keys), f"{out_dir}/partials", batch_id)
+        top = progress(batch, "create_time", initial)
+        settle(logs_plan.window_counts(rows, keys), [*keys, "_ws"], [F.sum("count").alias("count")], out_dir, batch_id,
+               _ended(top, logs_plan.WINDOW + logs_plan.DELAY + logs_plan.LATENESS))
         late = rows.where(F.col("_w.n_excluded") == F.col("_w.n")).select(*cols)
         write_batch(late, f"{out_dir}/late", batch_id)
-        write_batch(cumulative(batch, "create_time", initial), f"{out_dir}/progress", batch_id)
+        save_progress(spark, f"{out_dir}/progress", batch_id, top)
         rows.unpersist()
         batch.unpersist()
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact(spark, out_dir, batch_id, [*keys, "_ws"], [F.sum("count").alias("count")])
     return _start(distinct, checkpoint, available_now, fn=step)
 
 
 def monitor_table(spark: SparkSession, out_dir: str, by_status: bool = True) -> DataFrame:
-    """Current window counts: the newest compacted snapshot plus the partial counts of the
-    batches after it, summed per key and window."""
+    """Window counts: final ones, and those so far of windows that may still change."""
     keys = ["url", "http_code"] if by_status else ["url"]
-    totals = merged_partials(spark, out_dir).groupBy(*keys, "_ws").agg(F.sum("count").alias("count"))
-    return logs_plan.format_counts(totals, keys)
+    return logs_plan.format_counts(settled_and_open(spark, out_dir), keys)
+
+
+def start_status_updates(logs: DataFrame, out_dir: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Append every result of status monitoring to a table as it arises.
+
+    A window's on-time count is appended once progress has passed the window's end and the
+    delay, and one more row for each late request that is still accepted.  Requests too late
+    for every window go to the ``late`` table.  Counts of windows that may still change are
+    carried on.
+    """
+    keys = ["url", "http_code"]
+    distinct = logs_plan.usable(logs).select("seq", *logs_plan.LATE_COLUMNS[1:]).dropDuplicates(["seq"])
+    on_time_until = logs_plan.WINDOW + logs_plan.DELAY
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        initial = carried_max(spark, f"{out_dir}/progress", batch_id)
+        top = progress(batch, "create_time", initial)
+        rows = logs_plan.plan_windows(batch, initial).persist()
+        updates = logs_plan.late_updates(rows, keys).persist()
+        on_time = logs_plan.window_counts(rows, keys, "n_not_on_time")
+        before = carried(spark, f"{out_dir}/open", batch_id - 1)
+        base = (on_time if before is None else on_time.unionByName(before)).groupBy(*keys, "_ws").agg(
+            F.sum("count").alias("count")).persist()
+        closed_now = _ended(top, on_time_until) & ~_ended(initial, on_time_until)
+        firsts = base.where(closed_now).withColumn("trigger_seq", F.lit(None).cast("bigint"))
+        write_batch(firsts.unionByName(logs_plan.with_base(updates, base, keys)), f"{out_dir}/final", batch_id)
+        added = updates.groupBy(*keys, "_ws").agg(F.count("*").alias("count"))
+        counts = base.unionByName(added).groupBy(*keys, "_ws").agg(F.sum("count").alias("count"))
+        carry(counts.where(~_ended(top, on_time_until + logs_plan.LATENESS)), f"{out_dir}/open", batch_id)
+        late = rows.where(F.col("_w.n_excluded") == F.col("_w.n")).select(*logs_plan.LATE_COLUMNS)
+        write_batch(late, f"{out_dir}/late", batch_id)
+        save_progress(spark, f"{out_dir}/progress", batch_id, top)
+        for kept in (base, updates, rows, batch):
+            kept.unpersist()
+    return _start(distinct, checkpoint, available_now, fn=step)
+
+
+def status_updates_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All results so far, with the batch that appended each; windows that are still open give
+    their on-time count."""
+    last = last_batch(spark, f"{out_dir}/progress")
+    top = carried_max(spark, f"{out_dir}/progress", last + 1)
+    now = (carried(spark, f"{out_dir}/open", last).where(~_ended(top, logs_plan.WINDOW + logs_plan.DELAY))
+           .withColumn("trigger_seq", F.lit(None).cast("bigint")).withColumn("batch_id", F.lit(last).cast("bigint")))
+    rows = read_batches(spark, f"{out_dir}/final", before=last + 1)
+    out = logs_plan.format_firings(now if rows is None else rows.unionByName(now))
+    return out.select("url", "code", "start_time", "end_time", "trigger_seq", "count", "batch_id")
 
 
 def side_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
@@ -136,7 +193,7 @@ def side_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None
 
 def start_event_report(lines: DataFrame, out_dir: str, checkpoint: str,
                        available_now: bool = True,
-                       lateness_us: int | None = None, compact_every: int = 10) -> StreamingQuery:
+                       lateness_us: int | None = None) -> StreamingQuery:
     """The 10 s report on a stream of lines, with reject and late tables.
 
     ``lateness_us`` defaults to 60 s; with 0 the late table holds the lines the report
@@ -151,7 +208,7 @@ def start_event_report(lines: DataFrame, out_dir: str, checkpoint: str,
         write_batch(parsed.where(F.col("reason").isNotNull()).select("line_no", "line", "reason"),
                     f"{out_dir}/rejects", batch_id)
         valid = parsed.where(F.col("reason").isNull()).select("line_no", "key", "event_time", "ts", "value")
-        initial = carried_max(spark, f"{out_dir}/progress", "hi", batch_id)
+        initial = carried_max(spark, f"{out_dir}/progress", batch_id)
         rows = with_high_water(valid, "line_no", "ts", identity=["line_no"], initial=initial)
         rows = rows.withColumn("_w", window_plan(F.col("ts"), F.col("hi"), metrics_plan.SIZE,
                                                  metrics_plan.SIZE, metrics_plan.DELAY,
@@ -160,24 +217,20 @@ def start_event_report(lines: DataFrame, out_dir: str, checkpoint: str,
                 .groupBy("key", F.col("_w.pane").alias("_ws"))
                 .agg(F.sum(F.col("value").cast("bigint")).alias("total"),
                      F.collect_list(F.struct("line_no", "event_time")).alias("times")))
-        write_batch(part, f"{out_dir}/partials", batch_id)
+        top = progress(valid, "ts", initial)
+        settle(part, ["key", "_ws"], [F.sum("total").alias("total"), F.flatten(F.collect_list("times")).alias("times")],
+               out_dir, batch_id, _ended(top, metrics_plan.SIZE + metrics_plan.DELAY + lateness))
         late = rows.where(F.col("_w.n_excluded") == 1).select("line_no", "key", "event_time", "value")
         write_batch(late, f"{out_dir}/late", batch_id)
-        write_batch(cumulative(valid, "ts", initial), f"{out_dir}/progress", batch_id)
+        save_progress(spark, f"{out_dir}/progress", batch_id, top)
         rows.unpersist()
         parsed.unpersist()
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact(spark, out_dir, batch_id, ["key", "_ws"],
-                    [F.sum("total").alias("total"), F.flatten(F.collect_list("times")).alias("times")])
     return _start(distinct, checkpoint, available_now, fn=step)
 
 
 def event_report_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current report: the newest compacted snapshot plus later partial results, merged."""
-    parts = merged_partials(spark, out_dir)
-    merged = parts.groupBy("key", "_ws").agg(
-        F.sum("total").alias("total"),
-        F.array_sort(F.flatten(F.collect_list("times"))).alias("_times"))
+    """The report: final windows, and the current state of those that may still change."""
+    merged = settled_and_open(spark, out_dir).withColumn("_times", F.array_sort("times"))
     return merged.select("key", "total", utc_text(F.timestamp_micros("_ws")).alias("start_time"),
                          utc_text(F.timestamp_micros(F.col("_ws") + metrics_plan.SIZE)).alias("end_time"),
                          F.transform("_times", lambda x: x["event_time"]).alias("event_times"))
@@ -193,13 +246,13 @@ def start_watermarks(lines: DataFrame, out_dir: str, checkpoint: str, delay_us:
         spark = batch.sparkSession
         valid = (with_parsed(batch, "line").where(F.col("reason").isNull())
                  .select("line_no", "key", "ts")).persist()
-        initial = carried_max(spark, f"{out_dir}/progress", "hi", batch_id)
+        initial = carried_max(spark, f"{out_dir}/progress", batch_id)
         rows = with_high_water(valid, "line_no", "ts", identity=["line_no"], initial=initial)
         marks = rows.select("line_no", "key", "ts",
                             F.timestamp_micros(F.unix_micros("hi") - delay_us - 1000).alias("watermark"),
                             F.coalesce(F.col("ts") < F.col("hi"), F.lit(False)).alias("out_of_order"))
         write_batch(marks, f"{out_dir}/marks", batch_id)
-        write_batch(cumulative(valid, "ts", initial), f"{out_dir}/progress", batch_id)
+        save_progress(spark, f"{out_dir}/progress", batch_id, progress(valid, "ts", initial))
         valid.unpersist()
     return _start(distinct, checkpoint, available_now, fn=step)
 
@@ -208,6 +261,14 @@ def watermark_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/marks").drop("batch_id")
 
 
+def start_keyed_state(lines: DataFrame, out_path: str, checkpoint: str, fn, schema: StructType,
+                      available_now: bool = True) -> StreamingQuery:
+    """Run ``fn(state, line) -> (state, rows)`` over usable amount lines, with a saved state per key."""
+    parsed = with_parsed(lines.select("line_no", "line").dropDuplicates(["line_no"]), "line", check_time=False)
+    usable = parsed.where(F.col("reason").isNull()).select("line_no", "key", "value")
+    return start_copy(stateful.keyed_state_stream(usable, "key", "line_no", fn, schema), out_path, checkpoint, available_now)
+
+
 def start_running_max(lines: DataFrame, out_path: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Per-key running maximum of usable amount lines; state survives between runs."""
@@ -229,11 +290,11 @@ def start_login_stage(lines: DataFrame, out_dir: str, checkpoint: str,
         parsed = with_parsed(batch, "line").where(F.col("reason").isNull())
         valid = parsed.select("line_no", F.col("key").alias("user"), "event_time", "ts",
                               F.col("value").alias("status")).persist()
-        initial = carried_max(spark, f"{out_dir}/progress", "hi", batch_id)
+        initial = carried_max(spark, f"{out_dir}/progress", batch_id)
         rows = with_high_water(valid, "line_no", "ts", identity=["line_no"], initial=initial)
         kept = rows.where(F.col("hi").isNull() | (F.col("ts") >= F.col("hi"))).drop("hi")
         write_batch(kept, f"{out_dir}/kept", batch_id)
-        write_batch(cumulative(valid, "ts", initial), f"{out_dir}/progress", batch_id)
+        save_progress(spark, f"{out_dir}/progress", batch_id, progress(valid, "ts", initial))
         valid.unpersist()
     return _start(distinct, checkpoint, available_now, fn=step)
 
@@ -324,9 +385,8 @@ def start_order_totals(orders: DataFrame, out_dir: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Per-title count, revenue, highest amount and identifying orders, upserted per batch.
 
-    A native streaming aggregate in update mode emits the full current row of every
-    title a batch touches; the rows are stored keyed by batch id and the table is the
-    latest row per title.
+    Each batch replaces the table: a native streaming aggregate gives the current row of
+    every title.
     """
     distinct = orders.dropDuplicates(["trade_no"])
     totals = distinct.groupBy("title").agg(
@@ -339,16 +399,12 @@ def start_order_totals(orders: DataFrame, out_dir: str, checkpoint: str,
                          F.col("_first.trade_no").alias("first_trade_no"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/rows", batch_id)
-    return _start(rows, checkpoint, available_now, output_mode="update", fn=step)
+        carry(batch, f"{out_dir}/rows", batch_id)
+    return _start(rows, checkpoint, available_now, output_mode="complete", fn=step)
 
 
 def order_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_batches(spark, f"{out_dir}/rows")
-    cols = ["orders", "money_sum", "money_max", "max_trade_no", "first_trade_no"]
-    latest = rows.groupBy(F.struct("title").alias("_k")).agg(
-        F.max_by(F.struct(*cols), "batch_id").alias("_row"))
-    return latest.select(F.col("_k.title").alias("title"), *[F.col(f"_row.{c}").alias(c) for c in cols])
+    return carried(spark, f"{out_dir}/rows", last_batch(spark, f"{out_dir}/rows"))
 
 
 def start_order_counter(orders: DataFrame, store_dir: str, checkpoint: str,
@@ -365,29 +421,92 @@ def counter_hash(spark: SparkSession, store_dir: str) -> DataFrame:
     return read_hash(spark, store_dir)
 
 
-def start_ingest_windows(orders: DataFrame, out_path: str, checkpoint: str, size: str = "5 seconds",
-                         slide: str | None = None, first_known_time: bool = False,
-                         available_now: bool = True) -> StreamingQuery:
-    """Amount per title in processing-time windows (tumbling, or sliding with ``slide``).
+def start_ingest_windows(orders: DataFrame, out_dir: str, checkpoint: str, size_s: float = 20,
+                         slide_s: float = 5, available_now: bool = True) -> StreamingQuery:
+    """Amount per title in processing-time windows (``ingest_time``), one row each.
 
-    ``ingest_time`` is the processing time; with a zero-delay watermark on it, a window
-    is final once a later window has started, so append mode emits each window once.
-    The window's first order by ``seq`` supplies trade number, user and order time; with
-    ``first_known_time`` the time is the first non-null order time and the order
-    identity is not kept (trade number null, user 0), as an incremental aggregate gives.
+    A window is final once a later order has reached its end.  Totals of open windows are
+    carried on, so that `ingest_window_table` has them too.
     """
-    first = F.min(F.struct("seq", "trade_no", "user_id", "create_time"))
-    ident = [F.col("_first.trade_no").alias("trade_no"), F.col("_first.user_id").alias("user_id")]
+    size, slide = seconds(size_s), seconds(slide_s)
+    first = F.struct("seq", "trade_no", "user_id", "create_time")
+    known = F.when(F.col("create_time").isNotNull(), F.struct("seq", "create_time"))
+    partials = [("money", "sum", F.col("money").cast("bigint")), ("first", "min", first), ("known", "min", known)]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        top = progress(batch, "ingest_time", carried_max(batch.sparkSession, f"{out_dir}/progress", batch_id))
+        parts = sliding_agg(batch, ["title"], "ingest_time", size, slide, partials).withColumn(
+            "_ws", F.unix_micros("window_start")).drop("window_start", "window_end")
+        settle(parts, ["title", "_ws"], _window_totals(), out_dir, batch_id, _ended(top, size))
+        save_progress(batch.sparkSession, f"{out_dir}/progress", batch_id, top)
+        batch.unpersist()
+    return _start(orders.dropDuplicates(["trade_no"]), checkpoint, available_now, fn=step)
+
+
+def _window_totals() -> list[Column]:
+    return [F.sum("money").alias("money"), F.min("first").alias("first"), F.min("known").alias("known")]
+
+
+def ingest_window_table(spark: SparkSession, out_dir: str, size_s: float = 20,
+                        first_known_time: bool = False) -> DataFrame:
+    """Totals per title and window, open windows included.
+
+    The window's first order gives trade number, user and order time.  With
+    ``first_known_time`` the time is the first one known, and the order is not named.
+    An order that came after its window was final left a second row, which is merged here.
+    """
+    rows = settled_and_open(spark, out_dir).groupBy("title", "_ws").agg(*_window_totals())
+    trade, user, time = F.col("first.trade_no"), F.col("first.user_id"), F.col("first.create_time")
     if first_known_time:
-        first = F.min(F.when(F.col("create_time").isNotNull(), F.struct("seq", "create_time")))
-        ident = [F.lit(None).cast("string").alias("trade_no"), F.lit(0).cast("bigint").alias("user_id")]
-    win = F.window("ingest_time", size, slide) if slide else F.window("ingest_time", size)
-    out = (orders.dropDuplicates(["trade_no"]).withWatermark("ingest_time", "0 seconds")
-           .groupBy("title", win.alias("w"))
-           .agg(F.sum(F.col("money").cast("bigint")).alias("money"), first.alias("_first"))
-           .select("title", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                   "money", *ident, F.col("_first.create_time").alias("create_time")))
-    return start_copy(out, out_path, checkpoint, available_now)
+        trade, user, time = F.lit(None).cast("string"), F.lit(0).cast("bigint"), F.col("known.create_time")
+    return rows.select("title", F.timestamp_micros("_ws").alias("window_start"),
+                       F.timestamp_micros(F.col("_ws") + seconds(size_s)).alias("window_end"), "money",
+                       trade.alias("trade_no"), user.alias("user_id"), time.alias("create_time"))
+
+
+def start_custom_windows(orders: DataFrame, out_dir: str, checkpoint: str, fn, schema: StructType,
+                         size_s: float = 5, available_now: bool = True) -> StreamingQuery:
+    """Apply ``fn((title, window_start, window_end), orders)`` to each complete processing-time window.
+
+    Orders of open windows are carried on.  ``ingest_time`` must not fall between batches.
+    """
+    size = seconds(size_s)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = carried(spark, f"{out_dir}/open", batch_id - 1)
+        rows = (batch if before is None else batch.unionByName(before)).persist()
+        top = progress(batch, "ingest_time", carried_max(spark, f"{out_dir}/progress", batch_id))
+        start = floor_to(F.unix_micros("ingest_time"), size)
+        ended = F.lit(False) if top is None else start + size <= F.lit(top)
+        write_batch(window_custom(rows.where(ended), ["title"], "ingest_time", size, fn, schema, order=["seq"]),
+                    f"{out_dir}/final", batch_id)
+        carry(rows.where(~ended), f"{out_dir}/open", batch_id)
+        save_progress(spark, f"{out_dir}/progress", batch_id, top)
+        rows.unpersist()
+    return _start(orders.dropDuplicates(["trade_no"]), checkpoint, available_now, fn=step)
+
+
+def custom_window_table(spark: SparkSession, out_dir: str, fn, schema: StructType, size_s: float = 5) -> DataFrame:
+    """Results of all windows; ``fn`` is applied to the orders so far of open ones."""
+    last = last_batch(spark, f"{out_dir}/progress")
+    now = window_custom(carried(spark, f"{out_dir}/open", last), ["title"], "ingest_time", seconds(size_s), fn, schema,
+                        order=["seq"])
+    final = read_batches(spark, f"{out_dir}/final", before=last + 1)
+    return now if final is None else final.drop("batch_id").unionByName(now)
+
+
+def start_order_export(orders: DataFrame, url: str, table: str, checkpoint: str, threshold: int = 5,
+                       properties: dict | None = None, available_now: bool = True) -> StreamingQuery:
+    """Insert orders above ``threshold`` into a relational table as they arrive.
+
+    Delivery is at least once: a replayed batch, or an order delivered twice, is inserted again,
+    so read distinct rows.  No state is kept.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        append_jdbc(jdbc_rows(batch.dropDuplicates(["trade_no"])), url, table, properties)
+    return _start(orders.where(F.col("money") > threshold), checkpoint, available_now, fn=step)
 
 
 # ----------------------------------------------------------------- topics

@@ -8,12 +8,14 @@ microseconds so state never depends on the session time zone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tidemark.session import ship_library
 
@@ -222,3 +224,32 @@ def sliding_count_stream(orders: DataFrame, size: int = 5, every: int = 3) -> Da
     return orders.select("title", "seq", "money").groupBy("title").applyInPandasWithState(
         _sliding_counts(size, every), "title string, position long, money long",
         "n long, recent array<long>", "append", GroupStateTimeout.NoTimeout)
+
+
+def highest_so_far(state: int | None, line: dict) -> tuple[int, list[dict]]:
+    """Caller logic that keeps a key's highest value and emits it for every line."""
+    top = line["value"] if state is None else max(state, line["value"])
+    return top, [{"line_no": line["line_no"], "key": line["key"], "max_value": top}]
+
+
+HIGHEST = StructType([StructField("line_no", LongType()), StructField("key", StringType()),
+                      StructField("max_value", IntegerType())])
+
+
+def keyed_state_stream(rows: DataFrame, key: str, order: str,
+                       fn: Callable[[object, dict], tuple[object, list[dict]]], schema: StructType) -> DataFrame:
+    """Run ``fn(state, row) -> (state, output rows)`` over each key's rows in ``order``.
+
+    The state is None at first, must be JSON-serialisable, and is kept in the checkpoint.
+    """
+    ship_library(rows.sparkSession)
+
+    def step(_, batches, saved):
+        state = json.loads(saved.get[0]) if saved.exists else None
+        out = []
+        for row in _rows(batches, order).to_dict("records"):
+            state, emitted = fn(state, row)
+            out.extend(emitted)
+        saved.update((json.dumps(state),))
+        yield pd.DataFrame(out, columns=schema.fieldNames())
+    return rows.groupBy(key).applyInPandasWithState(step, schema, "state string", "append", GroupStateTimeout.NoTimeout)
