@@ -23,6 +23,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that many sources repeat; no document goes."""
+    ship_library(spark)
     cleaned = remove_repeated_lines(docs).drop("lines_removed")
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 

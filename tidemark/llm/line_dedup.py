@@ -3,6 +3,9 @@
 How often a line occurs says little, as one site may repeat it on every page; what counts is
 on how many sites.  Each line's sites are sketched (HyperLogLog), sketches of a line merge as
 tasks are combined, and only lines whose estimate is near the limit are counted exactly.
+
+A document that many sites copy is no boilerplate, although each of its lines is on all of
+them.  So a line must also be in as many different texts; near copies count as one text.
 """
 
 from __future__ import annotations
@@ -10,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.components import connected_components
+from tidemark.llm.simhash import fingerprint, fingerprint_links
+
 MIN_SITES = 10
-#: A document of which more than this share would go is a copy, not a page with boilerplate.
-MAX_REMOVED = 0.5
 SKETCH_BITS = 12
 #: Six standard errors of a sketch of that size.
 MARGIN = 6 * 1.04 / 2 ** (SKETCH_BITS / 2)
@@ -44,13 +48,19 @@ def repeated_lines(docs: DataFrame, min_sites: int = MIN_SITES, text: str = "tex
     return sites.where(sure).select("line").unionByName(exact.select("line"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_sites: int = MIN_SITES, max_removed: float = MAX_REMOVED,
-                          text: str = "text", site: str = "source") -> DataFrame:
-    """Documents without the lines that many sites repeat.
+def _different_texts(docs: DataFrame, text: str) -> DataFrame:
+    """Which texts count as one: the key of each text, and the group of its near copies."""
+    prints = docs.select(_key(F.col(text)).alias("_text"), fingerprint(text).alias("node")).distinct().checkpoint()
+    groups = connected_components(fingerprint_links(prints.select("node").distinct()))
+    return prints.join(groups, "node", "left").select("_text", F.coalesce("component", "node").alias("_group"))
+
+
+def remove_repeated_lines(docs: DataFrame, min_sites: int = MIN_SITES, text: str = "text", site: str = "source") -> DataFrame:
+    """Documents without the lines that many sites repeat in as many different texts.
 
-    Keeps every row and column and adds lines_removed (bigint).  Null texts stay null.  A text
-    of which such lines hold more than ``max_removed`` of the characters is left as it is: it is
-    a copied document, which document deduplication should judge.
+    Keeps every row and column and adds lines_removed (bigint).  Null texts stay null, and a
+    text of such lines alone becomes empty.  Lines that are only in copies and near copies of
+    fewer than ``min_sites`` texts stay: document deduplication should judge those.
     """
     keyed = docs.select(F.struct("*").alias("_row"), _key(F.col(text)).alias("_text"))
     line = F.trim(F.col("line"))
@@ -58,14 +68,14 @@ def remove_repeated_lines(docs: DataFrame, min_sites: int = MIN_SITES, max_remov
              .where(line != "").select("_text", _key(line).alias("line")))
     # Equal texts lose equal lines, so what goes is looked up by text and not by row.
     # Repeats within equal texts go first, so a very common line meets the join once per text.
-    found = (lines.distinct().join(repeated_lines(docs, min_sites, text, site), "line", "left_semi")
-             .groupBy("_text").agg(F.collect_set("line").alias("_lines")))
+    spread = lines.distinct().join(repeated_lines(docs, min_sites, text, site), "line", "left_semi").checkpoint()
+    varied = (spread.join(_different_texts(docs, text), "_text").select("line", "_group").distinct()
+              .groupBy("line").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= min_sites))
+    found = spread.join(varied, "line", "left_semi").groupBy("_text").agg(F.collect_set("line").alias("_lines"))
     whole = F.col(f"_row.{text}")
     kept = F.filter(_lines(whole), lambda x: ~F.array_contains("_lines", _key(F.trim(x))))
-    cleaned = F.array_join(kept, "\n")
+    goes = F.col("_lines").isNotNull()
     joined = keyed.join(found, "_text", "left").select(
-        "_row", whole.alias("_whole"), F.when(F.col("_lines").isNotNull(), cleaned).alias("_cleaned"),
-        F.when(F.col("_lines").isNotNull(), F.size(_lines(whole)) - F.size(kept)).alias("_gone"))
-    goes = F.coalesce(F.length("_cleaned") >= (1 - max_removed) * F.length("_whole"), F.lit(False))
-    columns = [F.when(goes, F.col("_cleaned")).otherwise(F.col("_whole")).alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns]
-    return joined.select(*columns, F.when(goes, F.col("_gone")).otherwise(0).cast("bigint").alias("lines_removed"))
+        "_row", F.when(goes, F.array_join(kept, "\n")).otherwise(whole).alias("_cleaned"),
+        F.when(goes, F.size(_lines(whole)) - F.size(kept)).otherwise(0).cast("bigint").alias("lines_removed"))
+    return joined.select(*(F.col("_cleaned" if c == text else f"_row.`{c}`").alias(c) for c in docs.columns), "lines_removed")
