@@ -3,14 +3,17 @@
 Patterns catch assigned passwords and tokens, access keys and long hexadecimal strings.
 Beyond them, long strings near words such as "key" or "credential" are measured: a
 compressor that already knows common identifiers and the text around is asked how many more
-bytes the string costs.  Names made of known parts cost little; random strings cost about a
-byte per character and are reported.
+bytes the string costs.  Random strings cost at least what their alphabet's entropy demands,
+however long they are; repetitive ones cost less.  Rare names can cost as much as random
+strings, but their letters follow each other as in words, which tells them apart.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
+from math import log2
 
 import pyarrow as pa
 import zstandard
@@ -30,8 +33,12 @@ SENSITIVE = re.compile("|".join(SENSITIVE_WORDS), re.I | re.A)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 NEAR = 40
 AROUND = 200
-#: Bytes that a character of a random string costs at least.
-NOVEL_BYTES = 0.9
+#: Share of its alphabet's entropy that a random string costs at least, and bytes on top.
+ENTROPY_SHARE = 0.95
+EXTRA_BYTES = 2
+#: Bits by which a name's letter pairs are likelier in words than among random letters; one in
+#: about a thousand random strings of 16 characters reaches that, and hardly any longer one.
+NAME_BITS = 6
 #: Parts of names that programs use often.
 IDENTIFIERS = """account action active address admin after alert align amount api app append apply archive array
 assert async audit author auto background backup base batch before begin block body boolean border bottom bucket
@@ -74,6 +81,26 @@ def added_bytes(candidate: str, before: str, after: str) -> float:
     return size / max(1, len(candidate))
 
 
+@lru_cache(maxsize=1)
+def pair_bits() -> dict[str, float]:
+    """For each pair of letters, how much likelier it is in words than by chance, in bits."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    pairs = Counter(word[i:i + 2] for word in (*IDENTIFIERS, *SENSITIVE_WORDS) for i in range(len(word) - 1))
+    first = Counter()
+    for pair, n in pairs.items():
+        first[pair[0]] += n
+    return {a + b: log2(26 * (pairs[a + b] + 0.25) / (first[a] + 26 * 0.25)) for a in letters for b in letters}
+
+
+def is_random(value: str, before: str, after: str) -> bool:
+    """Whether a string is neither a name nor repetitive.  Its own copies nearby don't count."""
+    bits, lower = pair_bits(), value.lower()
+    if sum(bits.get(a + b, 0) for a, b in zip(lower, lower[1:])) >= NAME_BITS:
+        return False
+    entropy = log2(max(10, len(set(value)))) / 8
+    return added_bytes(value, before.replace(value, ""), after.replace(value, "")) >= ENTROPY_SHARE * entropy + EXTRA_BYTES / len(value)
+
+
 def pattern_spans(text: str, lower: str) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) that the patterns find, by start, then kind."""
     found = []
@@ -101,7 +128,7 @@ def novel_spans(text: str, lower: str, known: list[tuple[str, int, int]]) -> lis
             if (start > word.end() + NEAR or value.isalpha() or not any(map(str.isalpha, value)) or not any(map(str.isdigit, value))
                     or any(a < end and start < b for _, a, b in known)):
                 continue
-            if added_bytes(value, text[max(0, start - AROUND):start], text[end:end + AROUND]) >= NOVEL_BYTES:
+            if is_random(value, text[max(0, start - AROUND):start], text[end:end + AROUND]):
                 found[start] = ("novel", start, end)
     return list(found.values())
 
