@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import quality, queries, secret_scan, simhash
+from tidemark.llm import packing, quality, queries, secret_scan, simhash
 from tidemark.llm.line_dedup import remove_repeated_lines
 from tidemark.session import run_dir, ship_library
 
@@ -41,9 +41,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack what is left into training sequences: one row per piece."""
+    """Pack what is left into training sequences: one row per piece, with its token ids."""
     ship_library(spark)
-    return queries.pieces(docs)
+    return packing.pack_documents(docs, queries.tokenizer_file(queries.WORD_TOKENIZER))
 
 
 STAGES = [("quality", good_quality), ("boilerplate", without_boilerplate), ("near duplicates", one_of_each),

@@ -9,6 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemark.llm import byte_bpe, packing, queries, token_counts
 
 RANKS = queries.tokenizer_file(queries.BYTE_RANKS)
@@ -88,6 +89,11 @@ def test_packing_places_every_token_once(spark):
     assert max(fill.values()) == 2048 and sum(n < 2048 for n in fill.values()) <= 2
 
 
+def test_pipeline_ends_with_token_ids(spark, docs):
+    pieces = corpus_pipeline.packed(spark, docs, "").collect()
+    assert len(pieces) >= len(TEXTS) and all(len(p.ids) == 4 * p.length for p in pieces)
+
+
 def test_packing_evens_out_cost():
     chance = random.Random(1)
     lengths = [chance.choice([1500, 700, 60, 20]) for _ in range(4000)]
