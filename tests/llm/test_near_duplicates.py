@@ -81,6 +81,13 @@ def test_document_groups_equal_brute_force(spark):
     assert simhash.near_duplicates(docs.where("false")).collect() == []
 
 
+def test_documents_that_share_an_id_are_kept_apart(spark):
+    texts = ["one two three four five six", "red green blue black white grey", "north east south west up down"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[0].upper()), (3, texts[2])]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {tuple(r) for r in kept} == {(7, texts[0].upper()), (None, texts[1]), (3, texts[2])} and len(kept) == 3
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     """Groups of near copies, exact copies, scaled copies and vectors that don't count."""

@@ -230,7 +230,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest doc_id.
 
-    Keeps all columns.  Rows repeated under one doc_id leave one row.
+    Keeps all columns.  Null doc_ids come last, and different texts may share a doc_id: among
+    those of one group a hash of the text decides.
     """
-    first = near_duplicates(docs, shingle_words, max_bits).select(F.col("component_id").alias("_kept")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    shared_dir(docs.sparkSession)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+                   F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    prints = docs.select(row.alias("_row"), fingerprint("text", shingle_words).alias("node")).checkpoint()
+    classes = prints.groupBy("node").agg(F.min("_row").alias("_row"))
+    groups = connected_components(fingerprint_links(classes.select("node"), max_bits))
+    first = (classes.join(groups, "node", "left").groupBy(F.coalesce("component", "node").alias("component"))
+             .agg(F.min("_row").alias("_row")))
+    # Only rows equal in doc_id and text are left to choose from.
+    return docs.withColumn("_row", row).join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
