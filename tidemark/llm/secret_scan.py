@@ -30,7 +30,10 @@ HEXADECIMAL = re.compile(r"[0-9a-f]{32,}")
 SENSITIVE_WORDS = ("auth", "bearer", "cert", "cookie", "credential", "key", "passphrase", "password",
                    "private", "pwd", "secret", "session", "signature", "token")
 SENSITIVE = re.compile("|".join(SENSITIVE_WORDS), re.I | re.A)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LONGEST_WORD = max(map(len, SENSITIVE_WORDS))
+#: Signed tokens join their parts by dots; equal signs only end a string, as they also assign one.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{12,}[A-Za-z0-9+/_-]={0,2}")
+CANDIDATE_LENGTH = 16
 NEAR = 40
 AROUND = 200
 #: Share of its alphabet's entropy that a random string costs at least, and bytes on top.
@@ -111,26 +114,25 @@ def pattern_spans(text: str, lower: str) -> list[tuple[str, int, int]]:
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
-def novel_spans(text: str, lower: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Random strings within `NEAR` characters after a sensitive word and outside known spans.
+def near_sensitive(text: str, start: int, end: int) -> bool:
+    """Whether a sensitive word is in a span or at most `NEAR` characters before or after it."""
+    around = SENSITIVE.finditer(text, max(0, start - NEAR - LONGEST_WORD), end + NEAR + LONGEST_WORD)
+    return any(word.end() >= start - NEAR and word.start() <= end + NEAR for word in around)
 
-    Only strings with both letters and digits are measured, so rare words are left alone.
-    """
-    found: dict[int, tuple[str, int, int]] = {}
+
+def novel_spans(text: str, lower: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Random strings near a sensitive word, on either side, and outside known spans."""
+    found: list[tuple[str, int, int]] = []
     if not any(word in lower for word in SENSITIVE_WORDS):
-        return []
-    measured_to = 0
-    for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(word.end(), measured_to), word.end() + NEAR + 16):
-            start, end = m.start(), CANDIDATE.match(text, m.start()).end()
-            measured_to = end
-            value = text[start:end]
-            if (start > word.end() + NEAR or value.isalpha() or not any(map(str.isalpha, value)) or not any(map(str.isdigit, value))
-                    or any(a < end and start < b for _, a, b in known)):
-                continue
-            if is_random(value, text[max(0, start - AROUND):start], text[end:end + AROUND]):
-                found[start] = ("novel", start, end)
-    return list(found.values())
+        return found
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        # A sensitive word within the string, as in "session_key_...", says nothing about the rest.
+        value = SENSITIVE.sub("", m[0])
+        if (len(value) >= CANDIDATE_LENGTH and near_sensitive(text, start, end) and not any(a < end and start < b for _, a, b in known)
+                and is_random(value, text[max(0, start - AROUND):start], text[end:end + AROUND])):
+            found.append(("novel", start, end))
+    return found
 
 
 def text_secrets(text: str | None) -> list[tuple[str, int, int]]:
