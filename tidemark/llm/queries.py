@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, packing, quality, secret_scan, simhash, token_counts, vector_dedup, vector_search
+from tidemark.llm import byte_bpe, lexical_search, packing, quality, secret_scan, simhash, token_counts, vector_dedup, vector_search
 from tidemark.llm.line_dedup import remove_repeated_lines
+from tidemark.llm.passage_dedup import remove_repeated_passages
 from tidemark.session import ship_library
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -109,3 +110,14 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of documents by fingerprint."""
     return simhash.near_duplicates(_table(spark, folder, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-word passages that an earlier one has."""
+    return remove_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
