@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.hot_keys import join_counted
-from tidemark.llm.texts import text_slices
-from tidemark.session import shared_dir
+from tidemark.llm.texts import packed, text_slices, unpacked
+from tidemark.session import run_dir
 
 PASSAGE_WORDS = 50
 #: The first level's length is half the full one, halved again while that leaves this many words.
@@ -157,14 +157,20 @@ def cut_words(text: bytes | None, starts: np.ndarray | None, whole: bool, words:
 
 def _cut(words: int) -> Column:
     @F.arrow_udf("text string, n_words bigint, n_removed bigint")
-    def cut(text: pa.Array, starts: pa.Array, whole: pa.Array) -> pa.Array:
+    def cut(packed_text: pa.Array, size: pa.Array, starts: pa.Array, whole: pa.Array) -> pa.Array:
         rows = [cut_words(t, None if s.as_py() is None else s.values.to_numpy(), w, words)
-                for t, s, w in zip(text.cast(pa.binary()).to_pylist(), starts, whole.to_pylist())]
+                for t, s, w in zip(unpacked(packed_text, size), starts, whole.to_pylist())]
         columns = list(zip(*rows)) or [(), (), ()]
         return pa.StructArray.from_arrays([pa.array(columns[0], pa.binary()).cast(pa.string()), pa.array(columns[1], pa.int64()),
                                            pa.array(columns[2], pa.int64())], names=["text", "n_words", "n_removed"])
     # Otherwise Spark would cut once for each of the three fields.
-    return cut.asNondeterministic()("text", "_starts", F.coalesce("_whole", F.lit(False)))
+    return cut.asNondeterministic()("packed", "size", "_starts", F.coalesce("_whole", F.lit(False)))
+
+
+def _written(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Written and read again: many sorted numbers take a third of what a checkpoint would."""
+    rows.write.parquet(f"{folder}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
 def remove_repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
@@ -177,33 +183,30 @@ def remove_repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> Dat
     have no words; texts of fewer than ``words`` words lose none.  A null doc_id counts as larger
     than any other, and rows that share a doc_id take nothing from each other.
     """
-    shared_dir(docs.sparkSession)
+    folder = run_dir(docs.sparkSession, "passages")
     docs = docs.drop("n_words", "n_removed")
     others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
     named = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("_id"), F.xxhash64("text").alias("_a"),
                         F.xxhash64(F.lit(1), "text").alias("_b"), others.alias("_row"), "text")
-    texts = named.select("_id", "_a", "_b", "text")
+    texts = named.select("_id", "_a", "_b", *packed())
     shorter, copies, repeated = None, None, None
     for length in levels(words)[:-1]:
-        rows = texts if repeated is None else texts.join(repeated, ["_id", "_a"])
-        listed = rows.mapInArrow(_parts_of(words, length, shorter), "_id bigint, _a bigint, _b bigint, parts array<bigint>").checkpoint()
+        rows = named.select("_id", "_a", "_b", "text") if repeated is None else texts.join(repeated, "_id")
+        listed = _written(rows.mapInArrow(_parts_of(words, length, shorter), "_id bigint, _a bigint, _b bigint, parts array<bigint>"), folder, f"parts{length}")
         if copies is None:
             # Of equal texts only the first is searched; the others lose all that it could find in them.
             equal = listed.groupBy("_a", "_b").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
-            joined = join_counted(listed, equal, ["_a", "_b"], "_id").checkpoint()
-            copies = joined.where("_id > _first").select("_id", "_a").distinct()
-            listed = joined.where("_first is null or _id = _first")
-        parts = listed.select("_id", "_a", F.explode("parts").alias("part"))
-        found = parts.groupBy("part").agg(F.min("_id").alias("_least"), F.max("_id").alias("_most"), F.count(F.lit(1)).alias("n"))
-        found = found.where("_least != _most").select("part", "n").checkpoint()
-        repeated = join_counted(parts, found.withColumn("_again", F.lit(True)), ["part"], "_id", how="inner").groupBy(
-            "_id", "_a").agg(F.collect_set("part").alias("repeated"))
+            copies = join_counted(listed.drop("parts"), equal, ["_a", "_b"], "_id", how="inner").where("_id > _first").select("_id", "_a").distinct()
+            copies = copies.withColumn("_whole", F.lit(True)).checkpoint()
+        parts = listed.join(copies, ["_id", "_a"], "left_anti").select("_id", F.explode("parts").alias("part"))
+        found = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").withColumn("_again", F.lit(True)).checkpoint()
+        repeated = join_counted(parts, found, ["part"], "_id", how="inner").groupBy("_id").agg(F.collect_set("part").alias("repeated"))
         shorter = length
-    passages = texts.join(repeated, ["_id", "_a"]).mapInArrow(_whole(words, shorter), "_id bigint, _a bigint, u bigint, v bigint, start int").checkpoint()
-    first = passages.groupBy("u", "v").agg(F.min("_id").alias("_first"), F.max("_id").alias("_most"), F.count(F.lit(1)).alias("n"))
-    first = first.where("_first != _most").drop("_most").checkpoint()
+    searched = texts.join(repeated, "_id").join(copies, ["_id", "_a"], "left_anti")
+    passages = _written(searched.mapInArrow(_whole(words, shorter), "_id bigint, _a bigint, u bigint, v bigint, start int"), folder, "whole")
+    first = passages.groupBy("u", "v").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
     later = join_counted(passages, first, ["u", "v"], "_id", how="inner").where("_id > _first")
     gone = later.groupBy("_id", "_a").agg(F.collect_set("start").alias("_starts")).withColumn("_whole", F.lit(False))
-    gone = gone.unionByName(copies.withColumns({"_starts": F.lit(None).cast("array<int>"), "_whole": F.lit(True)}))
-    cut = named.join(gone, ["_id", "_a"], "left").withColumn("_cut", _cut(words))
+    gone = gone.unionByName(copies.withColumn("_starts", F.lit(None).cast("array<int>")))
+    cut = named.select("_id", "_a", "_row", *packed()).join(gone, ["_id", "_a"], "left").withColumn("_cut", _cut(words))
     return cut.select(*(F.col("_cut.text" if c == "text" else f"_row.`{c}`").alias(c) for c in docs.columns), "_cut.n_words", "_cut.n_removed")
