@@ -29,6 +29,8 @@ CODES = 8
 #: Vectors that a direction should gather, on average; more directions are used for more vectors.
 DIRECTION_ROWS = 1024
 CELL_ROWS = 2048
+#: Rows compared at once with all others of a cell, to hold few numbers in memory.
+TILE = 256
 
 
 class ProductCode:
@@ -90,25 +92,34 @@ def count_links(units: np.ndarray, copies: np.ndarray, block: np.ndarray, direct
     A link falls to the smallest direction that both vectors share, so it counts once however
     many they share.  Where the rows come from two blocks, only links between the blocks count.
     """
-    close = units @ units.T >= min_cosine
+    close = np.empty((len(units), len(units)), bool)
+    tiles = [slice(i, i + TILE) for i in range(0, len(units), TILE)]
+    for tile in tiles:
+        close[tile] = units[tile] @ units.T >= min_cosine
     np.fill_diagonal(close, False)
     if block.min() != block.max():
-        close &= block[:, None] != block[None, :]
+        for tile in tiles:
+            close[tile] &= block[tile, None] != block[None, :]
     links, first = np.zeros(len(units), np.int64), np.arange(len(units))
     rows = np.flatnonzero(close.any(axis=1))
     if not len(rows):
         return links, first
     close = close[np.ix_(rows, rows)]
+    tiles = [slice(i, i + TILE) for i in range(0, len(rows), TILE)]
     earlier = [directions[r][directions[r] < direction] for r in rows]
     if any(map(len, earlier)):
         names, column = np.unique(np.concatenate(earlier), return_inverse=True)
-        member = np.zeros((len(rows), len(names)), np.float32)
-        member[np.repeat(np.arange(len(rows)), list(map(len, earlier))), column] = 1
-        close &= member @ member.T == 0
-    links[rows] = close @ copies[rows]
+        holder = np.repeat(np.arange(len(rows)), list(map(len, earlier)))
+        for start in range(0, len(names), TILE):
+            member, some = np.zeros((len(rows), TILE), np.float32), (column >= start) & (column < start + TILE)
+            member[holder[some], column[some] - start] = 1
+            for tile in tiles:
+                close[tile] &= member[tile] @ member.T == 0
+    for tile in tiles:
+        links[rows[tile]] = close[tile] @ copies[rows]
     group = np.arange(len(rows))
     while True:
-        lower = np.minimum(group, np.where(close, group[None, :], len(rows)).min(axis=1))
+        lower = np.minimum(group, np.concatenate([np.where(close[tile], group, len(rows)).min(axis=1) for tile in tiles]))
         if (lower == group).all():
             break
         group = lower
