@@ -70,6 +70,13 @@ def test_context_limits_equal_plain_sums(spark):
     assert token_counts.length_quantile(limits, 0.5).first().n_tokens == sorted(known)[4]
 
 
+def test_context_limits_count_texts_once(spark, docs):
+    lengths = docs.select(byte_bpe.count_tokens("text", RANKS).alias("n_tokens"))
+    limits = token_counts.context_limits(token_counts.length_histogram(lengths))
+    # What is left to run starts from the written histogram, so no text is encoded again.
+    assert "Python" not in limits._jdf.queryExecution().toString()
+
+
 def test_packing_places_every_token_once(spark):
     chance = random.Random(3)
     texts = [None, "", "Ünï, x!!", "don't stop <|endoftext|> now"] + [" ".join(chance.choices(["one", "Two,", "thr33", "é*"], k=chance.randint(1, 3000))) for _ in range(60)]

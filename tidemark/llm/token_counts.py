@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import shared_dir
+
 #: Lengths are summed in ranges of this width, and the ranges' totals are carried over, so
 #: that no single task orders all lengths.
 RANGE_WIDTH = 1024
@@ -29,6 +31,9 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     documents_longer (more tokens than the limit), tokens_kept (all documents cut to the
     limit), tokens_cut, and share_whole (documents that fit).  An empty histogram gives no rows.
     """
+    # Read three times below; without a checkpoint documents would be encoded as often.
+    shared_dir(histogram.sparkSession)
+    histogram = histogram.checkpoint()
     ranged = histogram.withColumn("_range", F.floor(F.col("n_tokens") / RANGE_WIDTH))
     sums = ranged.groupBy("_range").agg(F.sum("documents").alias("_d"), F.sum("tokens").alias("_t"))
     # One row per thousand lengths that occur: small however many documents there are.
