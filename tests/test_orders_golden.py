@@ -13,10 +13,11 @@ def order(seq, title, money, user=0, trade=None, ct=T0):
     return (trade or str(seq), title, money, user, ct, T0 + dt.timedelta(seconds=seq), seq)
 
 
-# Orders made up for the test.
-CARRIED = [order(1, "python", 12, 701), order(2, "python", 58, 702), order(3, "python", 64, 703),
-           order(4, "golang", 27, 704), order(5, "mysql", 90, 705), order(6, "mysql", 35, 706),
-           order(7, "nginx", 4, 707), order(8, "python", 64, 708)]
+# Orders made up for the test.  Pottery has a refund before its highest amount, which then comes
+# twice; two orders have no title, and one has an empty one.
+POTTERY = [order(10, "Pottery", 40, 5, "p1"), order(11, "Pottery", -15, 6, "p2"),
+           order(13, "Pottery", 75, 7, "p3"), order(17, "Pottery", 75, 5, "p4")]
+OTHERS = [order(14, None, 8, 9, "n1"), order(18, "", 0, 0, "e1"), order(21, None, 3, 6, "n2")]
 
 
 def rows_by_seq(df, cols):
@@ -24,42 +25,39 @@ def rows_by_seq(df, cols):
 
 
 @pytest.fixture
-def carried(tables):
-    # A repeated delivery of order 2 and an order without title, made up for the test.
-    return tables(course_orders=CARRIED + [CARRIED[1], order(9, None, 5, 1)])
+def shop(tables):
+    # One order is delivered twice.
+    return tables(course_orders=[*POTTERY, *OTHERS, POTTERY[2]])
 
 
-def test_running_sum_carries_first_order(spark, carried):
-    got = rows_by_seq(orders.running_sum(spark, carried), ["trade_no", "money", "user_id"])
-    assert [got[s] for s in (1, 2, 3, 8)] == [("1", 12, 701), ("1", 70, 701), ("1", 134, 701), ("1", 198, 701)]
-    assert got[6] == ("5", 125, 705) and got[9] == ("9", 5, 1)
+def test_running_sum_names_the_first_order(spark, shop):
+    assert rows_by_seq(orders.running_sum(spark, shop), ["trade_no", "money", "user_id"]) == {
+        10: ("p1", 40, 5), 11: ("p1", 25, 5), 13: ("p1", 100, 5), 17: ("p1", 175, 5),
+        14: ("n1", 8, 9), 21: ("n1", 11, 9), 18: ("e1", 0, 0)}
 
 
-def test_running_reduce(spark, carried):
-    got = rows_by_seq(orders.running_reduce(spark, carried), ["trade_no", "money", "user_id"])
-    assert [got[s] for s in (1, 2, 3, 8)] == [("1", 12, 701), (None, 70, 0), (None, 134, 0), (None, 198, 0)]
+def test_running_reduce_keeps_only_the_first_order_whole(spark, shop):
+    got = rows_by_seq(orders.running_reduce(spark, shop), ["trade_no", "money", "user_id"])
+    assert (got[10], got[11], got[17], got[21]) == (("p1", 40, 5), (None, 25, 0), (None, 175, 0), (None, 11, 0))
 
 
-def test_running_max_by_earliest_tie(spark, carried):
-    got = rows_by_seq(orders.running_max_by(spark, carried), ["trade_no", "money", "user_id"])
-    assert [got[s] for s in (1, 2, 3, 8)] == [("1", 12, 701), ("2", 58, 702), ("3", 64, 703), ("3", 64, 703)]
-    assert got[6] == ("5", 90, 705)
+def test_running_max_by_earliest_tie(spark, shop):
+    got = rows_by_seq(orders.running_max_by(spark, shop), ["trade_no", "money", "user_id"])
+    assert (got[11], got[13], got[17], got[21]) == (("p1", 40, 5), ("p3", 75, 7), ("p3", 75, 7), ("n1", 8, 9))
 
 
-def test_running_max_carries_first_order(spark, carried):
-    got = rows_by_seq(orders.running_max(spark, carried), ["trade_no", "money", "user_id"])
-    assert [got[s] for s in (1, 2, 3, 8)] == [("1", 12, 701), ("1", 58, 701), ("1", 64, 701), ("1", 64, 701)]
+def test_running_max_names_the_first_order(spark, shop):
+    got = rows_by_seq(orders.running_max(spark, shop), ["trade_no", "money", "user_id"])
+    assert (got[11], got[13], got[17], got[21]) == (("p1", 40, 5), ("p1", 75, 5), ("p1", 75, 5), ("n1", 8, 9))
 
 
-def test_counts_running_and_final(spark, tables):
-    titles = ["nginx", "mysql", "nginx", "python", "nginx", "python", "mysql"]
-    folder = tables(course_orders=[order(i + 1, t, 32) for i, t in enumerate(titles)])
-    got = rows_by_seq(orders.running_count(spark, folder), ["count"])
-    assert [got[i][0] for i in range(1, 8)] == [1, 1, 2, 1, 3, 2, 2]
-    final = {r.title: r.orders for r in orders.keyed_final(spark, folder).collect()}
-    assert final == {"nginx": 3, "mysql": 2, "python": 2}
-    hashed = {r.field: r.value for r in orders.order_counter(spark, folder).collect()}
-    assert hashed == {"nginx": "3", "mysql": "2", "python": "2"}
+def test_counts_running_and_final(spark, shop):
+    got = rows_by_seq(orders.running_count(spark, shop), ["title", "count"])
+    assert got == {10: ("Pottery", 1), 11: ("Pottery", 2), 13: ("Pottery", 3), 17: ("Pottery", 4),
+                   14: (None, 1), 21: (None, 2), 18: ("", 1)}
+    assert {r.title: r.orders for r in orders.keyed_final(spark, shop).collect()} == {"Pottery": 4, None: 2, "": 1}
+    hashed = {r.field: r.value for r in orders.order_counter(spark, shop).collect()}
+    assert (hashed["Pottery"], hashed[""]) == ("4", "1")
 
 
 def test_totals_and_wide_sums(spark, tables):
@@ -87,22 +85,21 @@ def test_export_threshold_and_dates(spark, tables):
     assert got == [("2", dt.date(2025, 3, 3)), ("3", None)]
 
 
-def test_dedup_upsert_is_idempotent(spark, carried, tmp_path):
+def test_dedup_upsert_is_idempotent(spark, shop, tmp_path):
     target = str(tmp_path / "orders")
     from tidemark.sources.tables import read_course_orders
-    src = read_course_orders(spark, carried)
-    orders.merge_orders(src.where("seq <= 4"), target)
+    src = read_course_orders(spark, shop)
+    orders.merge_orders(src.where("seq <= 13"), target)
     orders.merge_orders(src, target)
     orders.merge_orders(src, target)
     got = orders.read_order_table(spark, target)
-    assert got.count() == 9 and got.select("trade_no").distinct().count() == 9
+    assert got.count() == 7 and got.select("trade_no").distinct().count() == 7
     assert got.columns == ["trade_no", "title", "money", "user_id", "create_time", "ingest_time", "seq"]
 
 
-def test_hash_writes_are_safe_to_replay(spark, carried, tmp_path):
+def test_hash_writes_are_safe_to_replay(spark, shop, tmp_path):
     store = str(tmp_path / "hash")
-    first = sorted(map(tuple, orders.sink_kv_upsert(spark, carried, store).collect()))
-    second = sorted(map(tuple, orders.sink_kv_upsert(spark, carried, store).collect()))
+    first = sorted(map(tuple, orders.sink_kv_upsert(spark, shop, store).collect()))
+    second = sorted(map(tuple, orders.sink_kv_upsert(spark, shop, store).collect()))
     assert first == second
-    assert dict((f, v) for _, f, v in first) == {"python": "64", "golang": "27", "mysql": "35",
-                                                 "nginx": "4"}
+    assert dict((f, v) for _, f, v in first) == {"Pottery": "75", "": "0"}

@@ -14,7 +14,7 @@ from table_checks import data_dir
 from tidemark.operators.windows import seconds
 from tidemark.plans import logins, orders
 from tidemark.sources.tables import COURSE_ORDERS, LOGIN_LINES, read_course_orders, read_login_lines
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, running
 from tidemark.streaming.sources import read_file_stream
 
 
@@ -43,7 +43,7 @@ def running_out(spark, tmp_path_factory):
     work = str(tmp_path_factory.mktemp("running"))
     folder = data_dir("sf0.001")
     out = os.path.join(work, "out")
-    _land_in_two_phases(read_course_orders(spark, folder), "seq", work, lambda landing: jobs.start_running_orders(
+    _land_in_two_phases(read_course_orders(spark, folder), "seq", work, lambda landing: running.start_running_orders(
         read_file_stream(spark, landing, COURSE_ORDERS, 1), out, os.path.join(work, "ckpt")))
     return folder, out
 
@@ -53,7 +53,7 @@ def running_out(spark, tmp_path_factory):
                                         ("max_by", orders.running_max_by)])
 def test_running_orders_stream_equals_batch(spark, running_out, kind, batch):
     folder, out = running_out
-    assert _rows(jobs.running_view(spark, out, kind)) == _rows(batch(spark, folder))
+    assert _rows(running.running_view(spark, out, kind)) == _rows(batch(spark, folder))
 
 
 @pytest.mark.parametrize("gaps,batch,limit", [(False, logins.login_failure_alert, 5),
@@ -82,10 +82,10 @@ def test_more_stream_forms_equal_batch(spark, tmp_path):
     work = str(tmp_path)
     out = os.path.join(work, "sliding")
     _land_in_two_phases(read_course_orders(spark, folder), "seq", os.path.join(work, "o"),
-                        lambda landing: jobs.start_sliding_counts(
+                        lambda landing: running.start_sliding_counts(
                             read_file_stream(spark, landing, COURSE_ORDERS, 1), out,
                             os.path.join(work, "ck1")))
-    assert _rows(spark.read.parquet(out)) == _rows(orders.sliding_count_window_sum(spark, folder))
+    assert _rows(running.sliding_count_table(spark, out)) == _rows(orders.sliding_count_window_sum(spark, folder))
 
     rep, marks = os.path.join(work, "rep"), os.path.join(work, "marks")
 
@@ -124,9 +124,9 @@ def test_running_max_resumes_from_saved_state(spark, tmp_path):
         offset = 0 if run == 0 else 3
         rows = [(offset + i + 1, f"k,2024-05-15 09:10:0{offset + i},{v}", t0) for i, v in enumerate(part)]
         spark.createDataFrame(rows, METRIC_LINES).coalesce(1).write.mode("append").parquet(landing)
-        query = jobs.start_running_max(read_file_stream(spark, landing, METRIC_LINES), out, ckpt)
+        query = running.start_running_max(read_file_stream(spark, landing, METRIC_LINES), out, ckpt)
         query.awaitTermination()
-    got = [r.max_value for r in spark.read.parquet(out).orderBy("line_no").collect()]
+    got = [r.max_value for r in running.running_max_table(spark, out).orderBy("line_no").collect()]
     assert got == [-5, -5, 10, 10, 12]
 
 
@@ -232,8 +232,8 @@ def test_late_unseen_orders_are_kept_and_repeats_dropped(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
     for rows in (first, second):
         spark.createDataFrame(rows, COURSE_ORDERS).write.mode("append").parquet(landing)
-        jobs.start_running_sum(read_file_stream(spark, landing, COURSE_ORDERS), out, ckpt).awaitTermination()
-    assert sorted((r.trade_no, r.money) for r in spark.read.parquet(out).select("seq", "money", F.col("seq").alias("trade_no")).collect()) == [(5, 1), (6, 3), (7, 7)]
+        running.start_running_orders(read_file_stream(spark, landing, COURSE_ORDERS), out, ckpt).awaitTermination()
+    assert sorted((r.seq, r.money) for r in running.running_view(spark, out, "sum").collect()) == [(5, 1), (6, 3), (7, 7)]
 
 
 def test_windows_are_written_once_final(spark, tmp_path):

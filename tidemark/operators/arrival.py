@@ -93,7 +93,8 @@ def with_high_water(df: DataFrame, order_col: str, time_col: str, out_col: str =
             .drop("_local_hi", "_carry", *([] if keep_bucket else [BUCKET])))
 
 
-_MONOIDS = {"sum": F.sum, "max": F.max, "min": F.min}
+#: Aggregates whose partial results merge by the same aggregate.
+MERGE = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
 def _combine(kind: str, carry: Column, local: Column) -> Column:
@@ -125,13 +126,13 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str],
     if identity:
         keyed = _drop_repeats(keyed, w, order + [c for c in identity if c not in order])
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = keyed.select("*", *[_MONOIDS[kind](expr).over(frame).alias(f"_r_{name}")
+    rows = keyed.select("*", *[MERGE[kind](expr).over(frame).alias(f"_r_{name}")
                                for name, kind, expr in measures])
     cells = rows.groupBy("_k", BUCKET).agg(
-        *[_MONOIDS[kind](expr).alias(f"_c_{name}") for name, kind, expr in measures])
+        *[MERGE[kind](expr).alias(f"_c_{name}") for name, kind, expr in measures])
     before = Window.partitionBy("_k").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = cells.select("_k", BUCKET, *[
-        _MONOIDS[kind](F.col(f"_c_{name}")).over(before).alias(f"_carry_{name}")
+        MERGE[kind](F.col(f"_c_{name}")).over(before).alias(f"_carry_{name}")
         for name, kind, _ in measures])
     out = rows.join(carry, ["_k", BUCKET], "left")
     out = out.select("*", *[_combine(kind, F.col(f"_carry_{name}"), F.col(f"_r_{name}")).alias(name)

@@ -21,7 +21,7 @@ from tidemark.operators.custom import window_custom as custom_per_window
 from tidemark.operators.windows import seconds, sliding_agg, tumbling_agg
 from tidemark.session import run_dir
 from tidemark.sinks.jdbc import append_jdbc, local_database_url, read_jdbc
-from tidemark.sinks.kv import DirectoryHash, read_hash, write_hash
+from tidemark.sinks.kv import merge_hash, read_hash
 from tidemark.sinks.tables import write_table
 from tidemark.sources.tables import COURSE_ORDERS, read_course_orders
 
@@ -353,7 +353,7 @@ def merge_orders(incoming: DataFrame, target_path: str) -> None:
 
 def read_order_table(spark: SparkSession, target_path: str) -> DataFrame:
     """The merged order table with its own columns (the bucket column dropped)."""
-    return spark.read.parquet(target_path).select(*COURSE_ORDERS.fieldNames())
+    return spark.read.schema(COURSE_ORDERS).parquet(target_path).select(*COURSE_ORDERS.fieldNames())
 
 
 def order_dedup_upsert(spark: SparkSession, tables: str, target_path: str | None = None) -> DataFrame:
@@ -377,7 +377,7 @@ def order_counter(spark: SparkSession, tables: str, store_dir: str | None = None
     Values are absolute counts, so replaying the job rewrites the same values.
     """
     store_dir = store_dir or run_dir(spark, "order_counter")
-    write_hash(order_counts(orders(spark, tables), hash_name), lambda: DirectoryHash(store_dir))
+    merge_hash(order_counts(orders(spark, tables), hash_name), store_dir)
     return read_hash(spark, store_dir)
 
 
@@ -393,7 +393,7 @@ def sink_kv_upsert(spark: SparkSession, tables: str, store_dir: str | None = Non
                    hash_name: str = COUNTER_HASH) -> DataFrame:
     """Write title -> latest amount into a hash, one value per field per batch (last write wins)."""
     store_dir = store_dir or run_dir(spark, "sink_kv_upsert")
-    write_hash(latest_amounts(orders(spark, tables), hash_name), lambda: DirectoryHash(store_dir))
+    merge_hash(latest_amounts(orders(spark, tables), hash_name), store_dir)
     return read_hash(spark, store_dir)
 
 
@@ -405,7 +405,7 @@ def jdbc_rows(df: DataFrame) -> DataFrame:
 
 
 def sink_jdbc(spark: SparkSession, tables: str, url: str | None = None,
-              table: str = "VIDEO_ORDER", properties: dict | None = None) -> DataFrame:
+              table: str = "COURSE_ORDER", properties: dict | None = None) -> DataFrame:
     """Append every order to a relational table, the order time stored as its UTC date.
 
     Inserts are plain appends in batches: delivery is at least once, so a replayed batch
@@ -417,7 +417,7 @@ def sink_jdbc(spark: SparkSession, tables: str, url: str | None = None,
 
 
 def order_export(spark: SparkSession, tables: str, url: str | None = None,
-                 table: str = "VIDEO_ORDER", threshold: int = 5,
+                 table: str = "COURSE_ORDER", threshold: int = 5,
                  properties: dict | None = None) -> DataFrame:
     """Store orders with amount above ``threshold`` in a relational table (at least once)."""
     url = url or local_database_url(spark, "order_export")

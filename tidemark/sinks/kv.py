@@ -1,42 +1,37 @@
-"""Key-value hash sink (``HSET hash field value``) written from the executors.
+"""Key-value hash sink (``HSET hash field value``): a table kept by Spark, or a server.
 
-Rows are written per partition through a client made on the executor by
-``client_factory``; callers reduce to one row per field first, so every field is written
-by one task and the last write wins.  Values are absolute (counts, latest amounts), so a
-replayed batch writes the same values again.
-
-``DirectoryHash`` is a client that keeps each field in one file of a shared folder; a
-Redis client with the same ``hset``/``close`` methods works the same way.
+Values are absolute (counts, latest amounts) and callers hand in one row per field, so writing
+the same rows again changes nothing.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import ship_library
+from tidemark.streaming.batches import carried, carry, last_batch
 
+FIELDS = "hash string, field string, value string"
 
-class DirectoryHash:
-    """Hash fields as files: ``<folder>/<hex hash>/<hex field>`` holding the value text."""
 
-    def __init__(self, folder: str):
-        self.folder = folder.removeprefix("file:")
+def merge_hash(df: DataFrame, folder: str) -> None:
+    """Set every ``(hash, field, value)`` row in the hash table at ``folder``; other fields stay.
 
-    def hset(self, name: str, field: str, value: str) -> None:
-        target = os.path.join(self.folder, name.encode().hex())
-        os.makedirs(target, exist_ok=True)
-        fd, tmp = tempfile.mkstemp(dir=target, prefix=".w")
-        with os.fdopen(fd, "w", encoding="utf-8") as fh:
-            fh.write(value)
-        os.replace(tmp, os.path.join(target, field.encode().hex() or "_"))
+    Each merge writes a new state of the table beside the last one, which is there until the
+    merge after it.  A merge that fails half-way leaves the last state as it was.
+    """
+    last = last_batch(df.sparkSession, folder)
+    before = carried(df.sparkSession, folder, last, FIELDS).withColumnRenamed("value", "_before")
+    merged = df.select("hash", "field", "value").join(before, ["hash", "field"], "full")
+    carry(merged.select("hash", "field", F.coalesce("value", "_before").alias("value")), folder, last + 1)
 
-    def close(self) -> None:
-        pass
+
+def read_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """The hash table at ``folder`` as ``(hash, field, value)`` rows."""
+    return carried(spark, folder, last_batch(spark, folder), FIELDS)
 
 
 class RedisHash:
@@ -56,8 +51,9 @@ class RedisHash:
 
 
 def write_hash(df: DataFrame, client_factory: Callable[[], object]) -> None:
-    """HSET every ``(hash, field, value)`` row; one client per task."""
+    """Send every ``(hash, field, value)`` row to a server; ``client_factory`` makes one client per task."""
     ship_library(df.sparkSession)
+
     def write_partition(rows) -> None:
         client = client_factory()
         try:
@@ -66,14 +62,3 @@ def write_hash(df: DataFrame, client_factory: Callable[[], object]) -> None:
         finally:
             client.close()
     df.select("hash", "field", "value").foreachPartition(write_partition)
-
-
-def read_hash(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a ``DirectoryHash`` folder back as ``(hash, field, value)`` rows."""
-    files = spark.read.text(f"{folder}/*/[!.]*", wholetext=True).withColumn("_f", F.input_file_name())
-    parts = F.split(F.col("_f"), "/")
-    name = F.element_at(parts, -2)
-    field = F.element_at(parts, -1)
-    return files.select(F.unhex(name).cast("string").alias("hash"),
-                        F.when(field == "_", F.lit("")).otherwise(F.unhex(field).cast("string")).alias("field"),
-                        F.col("value"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.streaming.batches import read_table
+
 
 def publish(df: DataFrame, topic: str, servers: str | None = None, folder: str | None = None,
             keep: list[str] | None = None) -> None:
@@ -31,5 +33,4 @@ def publish(df: DataFrame, topic: str, servers: str | None = None, folder: str |
 
 def read_published(spark: SparkSession, topic: str, folder: str) -> DataFrame:
     """Records published to ``topic`` under ``folder`` (source position and value)."""
-    recs = spark.read.parquet(f"{folder}/topic={topic}")
-    return recs.select("partition", "offset", "value")
+    return read_table(spark, f"{folder}/topic={topic}", "partition int, offset bigint, value string")

@@ -12,9 +12,15 @@ run again finds its input unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+PROGRESS = "hi bigint"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -23,15 +29,21 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """All batches written at ``path`` (only those below ``before`` if given), or None."""
+def read_table(spark: SparkSession, path: str, *schemas: str | StructType) -> DataFrame:
+    """A parquet table with the columns that ``schemas`` declare; empty if nothing was written."""
+    declared = StructType([field for part in schemas for field in (StructType.fromDDL(part) if isinstance(part, str) else part)])
     try:
-        df = spark.read.parquet(path)
+        return spark.read.schema(declared).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], declared)
         raise
-    return df.where(F.col("batch_id") < before) if before is not None else df
+
+
+def read_batches(spark: SparkSession, path: str, schema: str | StructType, before: int | None = None) -> DataFrame:
+    """All batches written at ``path`` (only those below ``before`` if given), with ``batch_id``."""
+    rows = read_table(spark, path, schema, "batch_id bigint")
+    return rows if before is None else rows.where(F.col("batch_id") < before)
 
 
 def carry(df: DataFrame, path: str, batch_id: int) -> None:
@@ -40,18 +52,15 @@ def carry(df: DataFrame, path: str, batch_id: int) -> None:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(path))
 
 
-def carried(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """What batch ``batch_id`` kept, or None if nothing was ever kept."""
-    rows = read_batches(spark, path)
-    if rows is None:
-        return None
+def carried(spark: SparkSession, path: str, batch_id: int, schema: str | StructType) -> DataFrame:
+    """What batch ``batch_id`` kept; no rows if it kept nothing."""
+    rows = read_table(spark, path, schema, "batch_id bigint, slot int")
     return rows.where((F.col("slot") == batch_id % 2) & (F.col("batch_id") == batch_id)).drop("slot", "batch_id")
 
 
 def carried_max(spark: SparkSession, path: str, batch_id: int) -> int | None:
     """Event-time progress after the batch before ``batch_id``, in epoch microseconds."""
-    before = carried(spark, path, batch_id - 1)
-    return None if before is None else before.agg(F.max("hi")).first()[0]
+    return carried(spark, path, batch_id - 1, PROGRESS).agg(F.max("hi")).first()[0]
 
 
 def progress(batch: DataFrame, col: str, before: int | None) -> int | None:
@@ -66,9 +75,9 @@ def save_progress(spark: SparkSession, path: str, batch_id: int, top: int | None
 
 
 def last_batch(spark: SparkSession, path: str) -> int:
-    """The latest batch that recorded its progress, -1 before the first."""
-    rows = read_batches(spark, path)
-    return -1 if rows is None else rows.agg(F.max("batch_id")).first()[0]
+    """The latest batch that carried something on at ``path``, -1 before the first."""
+    top = read_table(spark, path, "batch_id bigint, slot int").agg(F.max("batch_id")).first()[0]
+    return -1 if top is None else top
 
 
 def settle(parts: DataFrame, keys: list[str], merge: list, out_dir: str, batch_id: int, settled: Column) -> None:
@@ -77,17 +86,28 @@ def settle(parts: DataFrame, keys: list[str], merge: list, out_dir: str, batch_i
     Windows for which ``settled`` holds can't change any more and go to the ``final`` table,
     one row each; the others are carried on in ``open``.
     """
-    before = carried(parts.sparkSession, f"{out_dir}/open", batch_id - 1)
-    merged = (parts if before is None else parts.unionByName(before)).groupBy(*keys).agg(*merge).persist()
+    before = carried(parts.sparkSession, f"{out_dir}/open", batch_id - 1, parts.schema)
+    merged = parts.unionByName(before).groupBy(*keys).agg(*merge).persist()
     write_batch(merged.where(settled), f"{out_dir}/final", batch_id)
     carry(merged.where(~settled), f"{out_dir}/open", batch_id)
     merged.unpersist()
 
 
-def settled_and_open(spark: SparkSession, out_dir: str) -> DataFrame:
+def settled_table(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """The final windows."""
+    return read_batches(spark, f"{out_dir}/final", schema).drop("batch_id")
+
+
+def settled_and_open(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All windows: the final ones and the current state of the open ones."""
     last = last_batch(spark, f"{out_dir}/progress")
-    final = read_batches(spark, f"{out_dir}/final", before=last + 1)
-    still_open = carried(spark, f"{out_dir}/open", last)
-    tables = [t for t in (final.drop("batch_id") if final is not None else None, still_open) if t is not None]
-    return tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1])
+    final = read_batches(spark, f"{out_dir}/final", schema, before=last + 1).drop("batch_id")
+    return final.unionByName(carried(spark, f"{out_dir}/open", last, schema))
+
+
+def start_batches(df: DataFrame, checkpoint: str, available_now: bool, step: Callable[[DataFrame, int], None],
+                  output_mode: str = "append") -> StreamingQuery:
+    """Start a query that hands every micro-batch to ``step``; by default it ends with the input at hand."""
+    writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+    return writer.foreachBatch(step).start()

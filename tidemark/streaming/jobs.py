@@ -24,14 +24,22 @@ from tidemark.plans import access_logs as logs_plan
 from tidemark.plans import metrics as metrics_plan
 from tidemark.plans.orders import COUNTER_HASH, jdbc_rows, order_counts
 from tidemark.sinks.jdbc import append_jdbc
-from tidemark.sinks.kv import DirectoryHash, read_hash, write_hash
+from tidemark.sinks.kv import merge_hash, read_hash
 from tidemark.sinks.topics import publish, read_published
+from tidemark.sources.tables import ACCESS_LOGS, COURSE_ORDERS
 from tidemark.streaming import stateful
 from tidemark.streaming.batches import (
-    carried, carried_max, carry, last_batch, progress, read_batches, save_progress, settle,
-    settled_and_open, write_batch,
+    carried, carried_max, carry, last_batch, progress, read_batches, read_table, save_progress, settle,
+    settled_and_open, start_batches, write_batch,
 )
 
+URL_COUNTS = "url string, _ws bigint, count bigint"
+STATUS_COUNTS = "url string, http_code int, _ws bigint, count bigint"
+REPORT = "key string, _ws bigint, total bigint, times array<struct<line_no: bigint, event_time: string>>"
+SIDE_TABLES = {"late": "line_no bigint, key string, event_time string, value int", "rejects": "line_no bigint, line string, reason string"}
+INGEST_WINDOWS = ("title string, _ws bigint, money bigint, first struct<seq: bigint, trade_no: string, user_id: bigint, create_time: timestamp>, "
+                  "known struct<seq: bigint, create_time: timestamp>")
+
 
 @contextmanager
 def stream_partitions(spark: SparkSession, partitions: int):
@@ -50,15 +58,6 @@ def stream_partitions(spark: SparkSession, partitions: int):
         spark.conf.set(key, previous)
 
 
-def _start(df: DataFrame, checkpoint: str, available_now: bool, output_mode: str = "append",
-           fn=None, sink: str | None = None, path: str | None = None) -> StreamingQuery:
-    writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    if fn is not None:
-        return writer.foreachBatch(fn).start()
-    return writer.format(sink or "parquet").start(path)
-
-
 def _ended(top: int | None, after_start_us: int) -> Column:
     """Whether progress ``top`` is at least this long after a window's start ``_ws``."""
     return F.lit(False) if top is None else F.col("_ws") + after_start_us <= F.lit(top)
@@ -69,11 +68,13 @@ def _ended(top: int | None, after_start_us: int) -> Column:
 def start_copy(stream: DataFrame, out_path: str, checkpoint: str,
                available_now: bool = True) -> StreamingQuery:
     """Land a stream in a parquet table (the file sink commits each batch exactly once)."""
-    return _start(stream, checkpoint, available_now, sink="parquet", path=out_path)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+    return writer.format("parquet").start(out_path)
 
 
-def copied_table(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path)
+def copied_table(spark: SparkSession, out_path: str, schema: str | StructType) -> DataFrame:
+    return read_table(spark, out_path, schema)
 
 
 # ----------------------------------------------------------------- access logs
@@ -89,13 +90,13 @@ def start_access_log_ingest(logs: DataFrame, out_dir: str, checkpoint: str,
         bad = logs_plan.quarantine_rows(batch.select("seq", "url", "create_time"))
         write_batch(bad, f"{out_dir}/quarantine", batch_id)
         batch.unpersist()
-    return _start(distinct, checkpoint, available_now, fn=step)
+    return start_batches(distinct, checkpoint, available_now, step)
 
 
 def ingested_tables(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    clean = read_batches(spark, f"{out_dir}/clean").drop("batch_id")
-    bad = read_batches(spark, f"{out_dir}/quarantine")
-    return clean, (bad.drop("batch_id") if bad is not None else None)
+    clean = read_batches(spark, f"{out_dir}/clean", ACCESS_LOGS)
+    bad = read_batches(spark, f"{out_dir}/quarantine", "seq bigint, url string, create_time timestamp, reason string")
+    return clean.drop("batch_id"), bad.drop("batch_id")
 
 
 def start_url_monitor(logs: DataFrame, out_dir: str, checkpoint: str, by_status: bool = True,
@@ -123,13 +124,13 @@ def start_url_monitor(logs: DataFrame, out_dir: str, checkpoint: str, by_status:
         save_progress(spark, f"{out_dir}/progress", batch_id, top)
         rows.unpersist()
         batch.unpersist()
-    return _start(distinct, checkpoint, available_now, fn=step)
+    return start_batches(distinct, checkpoint, available_now, step)
 
 
 def monitor_table(spark: SparkSession, out_dir: str, by_status: bool = True) -> DataFrame:
     """Window counts: final ones, and those so far of windows that may still change."""
     keys = ["url", "http_code"] if by_status else ["url"]
-    return logs_plan.format_counts(settled_and_open(spark, out_dir), keys)
+    return logs_plan.format_counts(settled_and_open(spark, out_dir, STATUS_COUNTS if by_status else URL_COUNTS), keys)
 
 
 def start_status_updates(logs: DataFrame, out_dir: str, checkpoint: str,
@@ -153,9 +154,8 @@ def start_status_updates(logs: DataFrame, out_dir: str, checkpoint: str,
         rows = logs_plan.plan_windows(batch, initial).persist()
         updates = logs_plan.late_updates(rows, keys).persist()
         on_time = logs_plan.window_counts(rows, keys, "n_not_on_time")
-        before = carried(spark, f"{out_dir}/open", batch_id - 1)
-        base = (on_time if before is None else on_time.unionByName(before)).groupBy(*keys, "_ws").agg(
-            F.sum("count").alias("count")).persist()
+        before = carried(spark, f"{out_dir}/open", batch_id - 1, STATUS_COUNTS)
+        base = on_time.unionByName(before).groupBy(*keys, "_ws").agg(F.sum("count").alias("count")).persist()
         closed_now = _ended(top, on_time_until) & ~_ended(initial, on_time_until)
         firsts = base.where(closed_now).withColumn("trigger_seq", F.lit(None).cast("bigint"))
         write_batch(firsts.unionByName(logs_plan.with_base(updates, base, keys)), f"{out_dir}/final", batch_id)
@@ -167,7 +167,7 @@ def start_status_updates(logs: DataFrame, out_dir: str, checkpoint: str,
         save_progress(spark, f"{out_dir}/progress", batch_id, top)
         for kept in (base, updates, rows, batch):
             kept.unpersist()
-    return _start(distinct, checkpoint, available_now, fn=step)
+    return start_batches(distinct, checkpoint, available_now, step)
 
 
 def status_updates_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -175,18 +175,16 @@ def status_updates_table(spark: SparkSession, out_dir: str) -> DataFrame:
     their on-time count."""
     last = last_batch(spark, f"{out_dir}/progress")
     top = carried_max(spark, f"{out_dir}/progress", last + 1)
-    now = (carried(spark, f"{out_dir}/open", last).where(~_ended(top, logs_plan.WINDOW + logs_plan.DELAY))
+    now = (carried(spark, f"{out_dir}/open", last, STATUS_COUNTS).where(~_ended(top, logs_plan.WINDOW + logs_plan.DELAY))
            .withColumn("trigger_seq", F.lit(None).cast("bigint")).withColumn("batch_id", F.lit(last).cast("bigint")))
-    rows = read_batches(spark, f"{out_dir}/final", before=last + 1)
-    out = logs_plan.format_firings(now if rows is None else rows.unionByName(now))
+    rows = read_batches(spark, f"{out_dir}/final", f"{STATUS_COUNTS}, trigger_seq bigint", before=last + 1)
+    out = logs_plan.format_firings(rows.unionByName(now))
     return out.select("url", "code", "start_time", "end_time", "trigger_seq", "count", "batch_id")
 
 
-def side_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
-    """A side table of an event-time stream (``late`` or ``rejects``), batch ids dropped;
-    None when no batch has written it yet."""
-    rows = read_batches(spark, f"{out_dir}/{name}")
-    return rows.drop("batch_id") if rows is not None else None
+def side_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A side table of an event-time stream of lines: ``late`` or ``rejects``."""
+    return read_batches(spark, f"{out_dir}/{name}", SIDE_TABLES[name]).drop("batch_id")
 
 
 # ----------------------------------------------------------------- metric lines
@@ -225,12 +223,12 @@ def start_event_report(lines: DataFrame, out_dir: str, checkpoint: str,
         save_progress(spark, f"{out_dir}/progress", batch_id, top)
         rows.unpersist()
         parsed.unpersist()
-    return _start(distinct, checkpoint, available_now, fn=step)
+    return start_batches(distinct, checkpoint, available_now, step)
 
 
 def event_report_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The report: final windows, and the current state of those that may still change."""
-    merged = settled_and_open(spark, out_dir).withColumn("_times", F.array_sort("times"))
+    merged = settled_and_open(spark, out_dir, REPORT).withColumn("_times", F.array_sort("times"))
     return merged.select("key", "total", utc_text(F.timestamp_micros("_ws")).alias("start_time"),
                          utc_text(F.timestamp_micros(F.col("_ws") + metrics_plan.SIZE)).alias("end_time"),
                          F.transform("_times", lambda x: x["event_time"]).alias("event_times"))
@@ -254,11 +252,12 @@ def start_watermarks(lines: DataFrame, out_dir: str, checkpoint: str, delay_us:
         write_batch(marks, f"{out_dir}/marks", batch_id)
         save_progress(spark, f"{out_dir}/progress", batch_id, progress(valid, "ts", initial))
         valid.unpersist()
-    return _start(distinct, checkpoint, available_now, fn=step)
+    return start_batches(distinct, checkpoint, available_now, step)
 
 
 def watermark_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/marks").drop("batch_id")
+    marks = "line_no bigint, key string, ts timestamp, watermark timestamp, out_of_order boolean"
+    return read_batches(spark, f"{out_dir}/marks", marks).drop("batch_id")
 
 
 def start_keyed_state(lines: DataFrame, out_path: str, checkpoint: str, fn, schema: StructType,
@@ -269,15 +268,6 @@ def start_keyed_state(lines: DataFrame, out_path: str, checkpoint: str, fn, sche
     return start_copy(stateful.keyed_state_stream(usable, "key", "line_no", fn, schema), out_path, checkpoint, available_now)
 
 
-def start_running_max(lines: DataFrame, out_path: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Per-key running maximum of usable amount lines; state survives between runs."""
-    parsed = with_parsed(lines.select("line_no", "line").dropDuplicates(["line_no"]), "line",
-                         check_time=False)
-    usable = parsed.where(F.col("reason").isNull()).select("line_no", "key", "value")
-    return start_copy(stateful.running_max_stream(usable), out_path, checkpoint, available_now)
-
-
 # ----------------------------------------------------------------- login lines
 
 def start_login_stage(lines: DataFrame, out_dir: str, checkpoint: str,
@@ -296,7 +286,7 @@ def start_login_stage(lines: DataFrame, out_dir: str, checkpoint: str,
         write_batch(kept, f"{out_dir}/kept", batch_id)
         save_progress(spark, f"{out_dir}/progress", batch_id, progress(valid, "ts", initial))
         valid.unpersist()
-    return _start(distinct, checkpoint, available_now, fn=step)
+    return start_batches(distinct, checkpoint, available_now, step)
 
 
 KEPT_LOGINS = "line_no long, user string, event_time string, ts timestamp, status int, batch_id long"
@@ -324,63 +314,6 @@ def start_login_alerts(spark: SparkSession, stage_dir: str, out_path: str, check
 
 # ----------------------------------------------------------------- orders
 
-def start_running_sum(orders: DataFrame, out_path: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Running amount per title, one row per order; repeats in later batches are ignored."""
-    distinct = orders.dropDuplicates(["trade_no"])
-    return start_copy(stateful.running_sum_stream(distinct), out_path, checkpoint, available_now)
-
-
-def start_running_orders(orders: DataFrame, out_path: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Running count, total, maximum, max-by and first order per title, one row per order."""
-    distinct = orders.dropDuplicates(["trade_no"])
-    return start_copy(stateful.running_orders_stream(distinct), out_path, checkpoint, available_now)
-
-
-def running_view(spark: SparkSession, out_path: str, kind: str) -> DataFrame:
-    """Read the running-orders output as one of: count, sum, reduce, max, max_by."""
-    df = spark.read.parquet(out_path)
-    ts = F.timestamp_micros
-    first = [F.col("first_trade_no").alias("trade_no"), "title", F.col("total").alias("money"),
-             F.col("first_user_id").alias("user_id"), ts("first_ct_us").alias("create_time")]
-    if kind == "count":
-        return df.select("seq", "title", F.col("n").alias("count"))
-    if kind == "sum":
-        return df.select("seq", *first)
-    if kind == "max":
-        return df.select("seq", F.col("first_trade_no").alias("trade_no"), "title",
-                         F.col("top").cast("bigint").alias("money"),
-                         F.col("first_user_id").alias("user_id"), ts("first_ct_us").alias("create_time"))
-    if kind == "max_by":
-        return df.select("seq", F.col("best_trade_no").alias("trade_no"), "title",
-                         F.col("top").cast("bigint").alias("money"),
-                         F.col("best_user_id").alias("user_id"), ts("best_ct_us").alias("create_time"))
-    if kind == "reduce":
-        lead = F.col("n") == 1
-        return df.select("seq", F.when(lead, F.col("trade_no")).alias("trade_no"), "title",
-                         F.col("total").alias("money"),
-                         F.when(lead, F.col("user_id")).otherwise(F.lit(0).cast("bigint")).alias("user_id"),
-                         F.when(lead, ts("ct_us")).alias("create_time"))
-    raise ValueError(f"unknown running view {kind!r}")
-
-
-def start_count_windows(orders: DataFrame, out_path: str, checkpoint: str, size: int = 5,
-                        available_now: bool = True) -> StreamingQuery:
-    """Complete groups of ``size`` orders per title, partial groups kept in state."""
-    distinct = orders.dropDuplicates(["trade_no"])
-    return start_copy(stateful.count_window_stream(distinct, size), out_path, checkpoint,
-                      available_now)
-
-
-def start_sliding_counts(orders: DataFrame, out_path: str, checkpoint: str, size: int = 5,
-                         every: int = 3, available_now: bool = True) -> StreamingQuery:
-    """On every ``every``-th order of a title, the sum of its last ``size`` orders."""
-    distinct = orders.dropDuplicates(["trade_no"])
-    return start_copy(stateful.sliding_count_stream(distinct, size, every), out_path, checkpoint,
-                      available_now)
-
-
 def start_order_totals(orders: DataFrame, out_dir: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Per-title count, revenue, highest amount and identifying orders, upserted per batch.
@@ -400,11 +333,12 @@ def start_order_totals(orders: DataFrame, out_dir: str, checkpoint: str,
 
     def step(batch: DataFrame, batch_id: int) -> None:
         carry(batch, f"{out_dir}/rows", batch_id)
-    return _start(rows, checkpoint, available_now, output_mode="complete", fn=step)
+    return start_batches(rows, checkpoint, available_now, step, output_mode="complete")
 
 
 def order_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return carried(spark, f"{out_dir}/rows", last_batch(spark, f"{out_dir}/rows"))
+    totals = "title string, orders bigint, money_sum bigint, money_max int, max_trade_no string, first_trade_no string"
+    return carried(spark, f"{out_dir}/rows", last_batch(spark, f"{out_dir}/rows"), totals)
 
 
 def start_order_counter(orders: DataFrame, store_dir: str, checkpoint: str,
@@ -413,8 +347,8 @@ def start_order_counter(orders: DataFrame, store_dir: str, checkpoint: str,
     counts = order_counts(orders.dropDuplicates(["trade_no"]), hash_name)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        write_hash(batch, lambda: DirectoryHash(store_dir))
-    return _start(counts, checkpoint, available_now, output_mode="update", fn=step)
+        merge_hash(batch, store_dir)
+    return start_batches(counts, checkpoint, available_now, step, output_mode="update")
 
 
 def counter_hash(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -441,7 +375,7 @@ def start_ingest_windows(orders: DataFrame, out_dir: str, checkpoint: str, size_
         settle(parts, ["title", "_ws"], _window_totals(), out_dir, batch_id, _ended(top, size))
         save_progress(batch.sparkSession, f"{out_dir}/progress", batch_id, top)
         batch.unpersist()
-    return _start(orders.dropDuplicates(["trade_no"]), checkpoint, available_now, fn=step)
+    return start_batches(orders.dropDuplicates(["trade_no"]), checkpoint, available_now, step)
 
 
 def _window_totals() -> list[Column]:
@@ -456,7 +390,7 @@ def ingest_window_table(spark: SparkSession, out_dir: str, size_s: float = 20,
     ``first_known_time`` the time is the first one known, and the order is not named.
     An order that came after its window was final left a second row, which is merged here.
     """
-    rows = settled_and_open(spark, out_dir).groupBy("title", "_ws").agg(*_window_totals())
+    rows = settled_and_open(spark, out_dir, INGEST_WINDOWS).groupBy("title", "_ws").agg(*_window_totals())
     trade, user, time = F.col("first.trade_no"), F.col("first.user_id"), F.col("first.create_time")
     if first_known_time:
         trade, user, time = F.lit(None).cast("string"), F.lit(0).cast("bigint"), F.col("known.create_time")
@@ -475,8 +409,7 @@ def start_custom_windows(orders: DataFrame, out_dir: str, checkpoint: str, fn, s
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = carried(spark, f"{out_dir}/open", batch_id - 1)
-        rows = (batch if before is None else batch.unionByName(before)).persist()
+        rows = batch.unionByName(carried(spark, f"{out_dir}/open", batch_id - 1, batch.schema)).persist()
         top = progress(batch, "ingest_time", carried_max(spark, f"{out_dir}/progress", batch_id))
         start = floor_to(F.unix_micros("ingest_time"), size)
         ended = F.lit(False) if top is None else start + size <= F.lit(top)
@@ -485,16 +418,15 @@ def start_custom_windows(orders: DataFrame, out_dir: str, checkpoint: str, fn, s
         carry(rows.where(~ended), f"{out_dir}/open", batch_id)
         save_progress(spark, f"{out_dir}/progress", batch_id, top)
         rows.unpersist()
-    return _start(orders.dropDuplicates(["trade_no"]), checkpoint, available_now, fn=step)
+    return start_batches(orders.dropDuplicates(["trade_no"]), checkpoint, available_now, step)
 
 
 def custom_window_table(spark: SparkSession, out_dir: str, fn, schema: StructType, size_s: float = 5) -> DataFrame:
     """Results of all windows; ``fn`` is applied to the orders so far of open ones."""
     last = last_batch(spark, f"{out_dir}/progress")
-    now = window_custom(carried(spark, f"{out_dir}/open", last), ["title"], "ingest_time", seconds(size_s), fn, schema,
-                        order=["seq"])
-    final = read_batches(spark, f"{out_dir}/final", before=last + 1)
-    return now if final is None else final.drop("batch_id").unionByName(now)
+    still_open = carried(spark, f"{out_dir}/open", last, COURSE_ORDERS)
+    now = window_custom(still_open, ["title"], "ingest_time", seconds(size_s), fn, schema, order=["seq"])
+    return read_batches(spark, f"{out_dir}/final", schema, before=last + 1).drop("batch_id").unionByName(now)
 
 
 def start_order_export(orders: DataFrame, url: str, table: str, checkpoint: str, threshold: int = 5,
@@ -506,7 +438,7 @@ def start_order_export(orders: DataFrame, url: str, table: str, checkpoint: str,
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         append_jdbc(jdbc_rows(batch.dropDuplicates(["trade_no"])), url, table, properties)
-    return _start(orders.where(F.col("money") > threshold), checkpoint, available_now, fn=step)
+    return start_batches(orders.where(F.col("money") > threshold), checkpoint, available_now, step)
 
 
 # ----------------------------------------------------------------- topics
@@ -521,7 +453,7 @@ def start_topic_relay(records: DataFrame, topic: str, checkpoint: str, source_to
 
     def step(batch: DataFrame, batch_id: int) -> None:
         publish(batch, topic, servers=servers, folder=folder)
-    return _start(out, checkpoint, available_now, fn=step)
+    return start_batches(out, checkpoint, available_now, step)
 
 
 def relayed(spark: SparkSession, topic: str, folder: str) -> DataFrame:

@@ -27,94 +27,6 @@ def _rows(batches: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
 
 
-def _running_sum(key, batches, state):
-    rows = _rows(batches, "seq")
-    if rows.empty:
-        return
-    total, f_trade, f_user, f_ct = state.get if state.exists else (0, None, None, None)
-    if f_trade is None and not state.exists:
-        first = rows.iloc[0]
-        f_trade, f_user, f_ct = first["trade_no"], int(first["user_id"]), first["ct_us"]
-        f_ct = None if pd.isna(f_ct) else int(f_ct)
-    sums = rows["money"].astype("int64").cumsum() + int(total)
-    state.update((int(sums.iloc[-1]), f_trade, f_user, f_ct))
-    yield pd.DataFrame({"seq": rows["seq"].astype("int64"), "trade_no": f_trade,
-                        "title": key[0], "money": sums, "user_id": f_user,
-                        "ct_us": pd.array([f_ct] * len(rows), dtype="Int64")})
-
-
-def running_sum_stream(orders: DataFrame) -> DataFrame:
-    """Running amount per title, one row per order, with the title's first order's fields."""
-    ship_library(orders.sparkSession)
-    prepared = orders.select("title", "seq", "trade_no", "user_id", "money",
-                             F.unix_micros("create_time").alias("ct_us"))
-    out = prepared.groupBy("title").applyInPandasWithState(
-        _running_sum,
-        "seq long, trade_no string, title string, money long, user_id long, ct_us long",
-        "total long, trade_no string, user_id long, ct_us long",
-        "append", GroupStateTimeout.NoTimeout)
-    return out.select("seq", "trade_no", "title", "money", "user_id",
-                      F.timestamp_micros("ct_us").alias("create_time"))
-
-
-def _count_windows(size: int):
-    def step(key, batches, state):
-        rows = _rows(batches, "seq")
-        if rows.empty:
-            return
-        n, g_sum, g_trade, g_user, g_ct = state.get if state.exists else (0, 0, None, None, None)
-        out = []
-        for rec in rows.itertuples(index=False):
-            if n % size == 0:
-                g_sum, g_trade, g_user = 0, rec.trade_no, int(rec.user_id)
-                g_ct = None if pd.isna(rec.ct_us) else int(rec.ct_us)
-            n += 1
-            g_sum += int(rec.money)
-            if n % size == 0:
-                out.append((key[0], n // size, g_sum, g_trade, g_user, g_ct))
-        state.update((n, g_sum, g_trade, g_user, g_ct))
-        if out:
-            frame = pd.DataFrame(out, columns=["title", "window_no", "money", "trade_no",
-                                               "user_id", "ct_us"])
-            frame["ct_us"] = frame["ct_us"].astype("Int64")
-            yield frame
-    return step
-
-
-def count_window_stream(orders: DataFrame, size: int = 5) -> DataFrame:
-    """Sum of each complete group of ``size`` orders per title; a partial group waits in state."""
-    ship_library(orders.sparkSession)
-    prepared = orders.select("title", "seq", "trade_no", "user_id", "money",
-                             F.unix_micros("create_time").alias("ct_us"))
-    out = prepared.groupBy("title").applyInPandasWithState(
-        _count_windows(size),
-        "title string, window_no long, money long, trade_no string, user_id long, ct_us long",
-        "n long, total long, trade_no string, user_id long, ct_us long",
-        "append", GroupStateTimeout.NoTimeout)
-    return out.select("title", "window_no", "money", "trade_no", "user_id",
-                      F.timestamp_micros("ct_us").alias("create_time"))
-
-
-def _running_max(key, batches, state):
-    rows = _rows(batches, "line_no")
-    if rows.empty:
-        return
-    best = rows["value"].astype("int64").cummax()
-    if state.exists:
-        best = best.clip(lower=int(state.get[0]))
-    state.update((int(best.iloc[-1]),))
-    yield pd.DataFrame({"line_no": rows["line_no"].astype("int64"), "key": key[0],
-                        "max_value": best.astype("int32")})
-
-
-def running_max_stream(lines: DataFrame) -> DataFrame:
-    """For every usable amount line, the key's greatest value so far (across runs)."""
-    ship_library(lines.sparkSession)
-    return lines.select("key", "line_no", "value").groupBy("key").applyInPandasWithState(
-        _running_max, "line_no long, key string, max_value int", "best long",
-        "append", GroupStateTimeout.NoTimeout)
-
-
 def _failure_pairs(limit_us: int, failed: int):
     def step(key, batches, state):
         rows = _rows(batches, "line_no")
@@ -147,85 +59,6 @@ def failure_pairs_stream(kept: DataFrame, limit_us: int, failed: int = -1) -> Da
         "append", GroupStateTimeout.NoTimeout)
 
 
-RUNNING_ORDERS_OUT = ("seq long, title string, trade_no string, money int, user_id long, ct_us long, "
-                      "n long, total long, top int, best_seq long, best_trade_no string, "
-                      "best_user_id long, best_ct_us long, first_trade_no string, "
-                      "first_user_id long, first_ct_us long")
-RUNNING_ORDERS_STATE = ("n long, total long, top int, best_seq long, best_trade_no string, "
-                        "best_user_id long, best_ct_us long, first_trade_no string, "
-                        "first_user_id long, first_ct_us long")
-
-
-def _opt(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-def _running_orders(key, batches, state):
-    rows = _rows(batches, "seq")
-    if rows.empty:
-        return
-    if state.exists:
-        n, total, top, b_seq, b_trade, b_user, b_ct, f_trade, f_user, f_ct = state.get
-    else:
-        n, total, top, b_seq, b_trade, b_user, b_ct = 0, 0, None, None, None, None, None
-        first = rows.iloc[0]
-        f_trade, f_user, f_ct = first["trade_no"], int(first["user_id"]), _opt(first["ct_us"])
-    out = []
-    for rec in rows.itertuples(index=False):
-        n += 1
-        total += int(rec.money)
-        if top is None or int(rec.money) > top:
-            top, b_seq, b_trade, b_user, b_ct = (int(rec.money), int(rec.seq), rec.trade_no,
-                                                 int(rec.user_id), _opt(rec.ct_us))
-        out.append((int(rec.seq), key[0], rec.trade_no, int(rec.money), int(rec.user_id),
-                    _opt(rec.ct_us), n, total, top, b_seq, b_trade, b_user, b_ct,
-                    f_trade, f_user, f_ct))
-    state.update((n, total, top, b_seq, b_trade, b_user, b_ct, f_trade, f_user, f_ct))
-    frame = pd.DataFrame(out, columns=[c.split()[0] for c in RUNNING_ORDERS_OUT.split(", ")])
-    for col in ("ct_us", "best_ct_us", "first_ct_us"):
-        frame[col] = frame[col].astype("Int64")
-    yield frame
-
-
-def running_orders_stream(orders: DataFrame) -> DataFrame:
-    """Per order, the title's running count, total, highest amount (earliest order on
-    ties) and first order, continuing across micro-batches.  One pass of per-title state
-    serves running counts, sums, folds, maxima and max-by rows."""
-    ship_library(orders.sparkSession)
-    prepared = orders.select("title", "seq", "trade_no", "money", "user_id",
-                             F.unix_micros("create_time").alias("ct_us"))
-    return prepared.groupBy("title").applyInPandasWithState(
-        _running_orders, RUNNING_ORDERS_OUT, RUNNING_ORDERS_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def _sliding_counts(size: int, every: int):
-    def step(key, batches, state):
-        rows = _rows(batches, "seq")
-        if rows.empty:
-            return
-        n, recent = (state.get[0], list(state.get[1])) if state.exists else (0, [])
-        out = []
-        for money in rows["money"].astype("int64"):
-            n += 1
-            recent = (recent + [int(money)])[-size:]
-            if n % every == 0:
-                out.append((key[0], n, sum(recent)))
-        state.update((n, recent))
-        if out:
-            yield pd.DataFrame(out, columns=["title", "position", "money"])
-    return step
-
-
-def sliding_count_stream(orders: DataFrame, size: int = 5, every: int = 3) -> DataFrame:
-    """On every ``every``-th order of a title, the sum of its last ``size`` orders; the last
-    ``size`` amounts wait in state."""
-    ship_library(orders.sparkSession)
-    return orders.select("title", "seq", "money").groupBy("title").applyInPandasWithState(
-        _sliding_counts(size, every), "title string, position long, money long",
-        "n long, recent array<long>", "append", GroupStateTimeout.NoTimeout)
-
-
 def highest_so_far(state: int | None, line: dict) -> tuple[int, list[dict]]:
     """Caller logic that keeps a key's highest value and emits it for every line."""
     top = line["value"] if state is None else max(state, line["value"])
