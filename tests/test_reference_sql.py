@@ -3,7 +3,7 @@
 import pytest
 from table_checks import assert_same, data_dir
 
-from tidemark.plans import access_logs, courses, logins, metrics, orders, reference_sql, topics
+from tidemark.plans import access_logs, courses, logins, metrics, orders, progress, reference_sql, topics
 
 JOBS = {
     "parse_event_lines": metrics.parse_event_lines,
@@ -69,6 +69,10 @@ JOBS = {
     "title_variant_counts": courses.title_variant_counts,
     "course_also_bought": courses.course_also_bought,
     "visit_revenue": courses.visit_revenue,
+    "lateness_profile": progress.lateness_profile,
+    "watermark_slowest_source": progress.watermark_slowest_source,
+    "topic_restart_positions": topics.topic_restart_positions,
+    "window_accumulator": orders.window_accumulator,
 }
 
 
@@ -82,10 +86,15 @@ ODD = ["monitor_url_status", "monitor_url_status_firings", "late_refire", "runni
        "keyed_final", "login_failure_alert", "split_tokens", "access_log_quarantine",
        "sliding_count_window_sum", "window_process", "url_status_mix", "order_refund_share",
        "login_failure_burst", "monitor_status_backfill", "title_variant_counts", "course_also_bought",
-       "visit_revenue"]
+       "visit_revenue", "lateness_profile", "watermark_slowest_source", "topic_restart_positions", "window_accumulator"]
 
 
 @pytest.mark.parametrize("name", ODD)
 def test_matches_reference_sql_on_odd_rows(spark, name):
     folder = data_dir("odd")
     assert_same(JOBS[name](spark, folder), folder, reference_sql(name))
+
+
+def test_last_day_of_sales_matches_reference_sql(spark):
+    folder = data_dir("sf0.001")
+    assert_same(orders.course_sales_last_day(spark, folder), folder, reference_sql("course_sales_last_day"))

@@ -8,11 +8,15 @@ at a time.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
+from typing import Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemark.operators.windows import floor_to
@@ -191,3 +195,73 @@ def window_custom(df: DataFrame, keys: list[str], ts_col: str, size_us: int,
         if pending is not None and not pending.empty:
             yield pd.concat(emit(pending), ignore_index=True)[schema.fieldNames()]
     return prepared.mapInPandas(run, schema)
+
+
+class Accumulator(Protocol):
+    """A caller's own aggregate.  A state is any object that pickles."""
+
+    def create(self) -> object:
+        """The state before any row."""
+
+    def add(self, state: object, row: dict) -> object:
+        """The state after one more row."""
+
+    def merge(self, left: object, right: object) -> object:
+        """The state of the rows of both, whatever their order."""
+
+    def result(self, state: object) -> dict:
+        """Result columns of a final state."""
+
+
+#: Groups whose states a task keeps at once before it hands them on.
+GROUPS_HELD = 50_000
+
+
+def window_accumulate(df: DataFrame, keys: list[str], ts_col: str, size_us: int, accumulator: Accumulator,
+                      result: str | StructType) -> DataFrame:
+    """One row per key and tumbling window: keys, window_start, window_end and the accumulator's result.
+
+    Each task adds its own rows to states first, so a window's rows are never brought together:
+    only states are shuffled, and merged one after another.
+    """
+    ship_library(df.sparkSession)
+    result = StructType.fromDDL(result) if isinstance(result, str) else result
+    group = [*keys, "_ws"]
+    rows = df.where(F.col(ts_col).isNotNull()).withColumn("_ws", floor_to(F.unix_micros(F.col(ts_col)), size_us))
+    key_type = StructType([rows.schema[c] for c in group])
+    states = StructType([*key_type, *StructType.fromDDL("_state binary")])
+    output = StructType([*key_type, *result])
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple, object] = {}
+
+        def flush() -> pa.RecordBatch:
+            rows = [{**dict(zip(group, key)), "_state": pickle.dumps(state)} for key, state in held.items()]
+            held.clear()
+            return pa.RecordBatch.from_pylist(rows, to_arrow_schema(states))
+        for batch in batches:
+            for row in batch.to_pylist():
+                key = tuple(row[c] for c in group)
+                held[key] = accumulator.add(held[key] if key in held else accumulator.create(), row)
+            if len(held) >= GROUPS_HELD:
+                yield flush()
+        yield flush()
+
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, state = None, None
+        for batch in batches:
+            done = []
+            for row in batch.to_pylist():
+                key, part = tuple(row[c] for c in group), pickle.loads(row["_state"])
+                if key == current:
+                    state = accumulator.merge(state, part)
+                    continue
+                if current is not None:
+                    done.append({**dict(zip(group, current)), **accumulator.result(state)})
+                current, state = key, part
+            yield pa.RecordBatch.from_pylist(done, to_arrow_schema(output))
+        if current is not None:
+            yield pa.RecordBatch.from_pylist([{**dict(zip(group, current)), **accumulator.result(state)}], to_arrow_schema(output))
+    merged = rows.mapInArrow(partial, states).repartition(*group).sortWithinPartitions(*group).mapInArrow(final, output)
+    return merged.select(*keys, F.timestamp_micros("_ws").alias("window_start"), F.timestamp_micros(F.col("_ws") + size_us).alias("window_end"),
+                         *result.fieldNames())

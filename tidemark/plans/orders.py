@@ -17,8 +17,9 @@ from pyspark.sql.types import (
 from tidemark.functions.times import utc_text
 from tidemark.operators.arrival import keyed_running
 from tidemark.operators.custom import keyed_fold as fold_by_key
+from tidemark.operators.custom import Accumulator, window_accumulate
 from tidemark.operators.custom import window_custom as custom_per_window
-from tidemark.operators.windows import seconds, sliding_agg, tumbling_agg
+from tidemark.operators.windows import long_sliding_agg, seconds, sliding_agg, tumbling_agg
 from tidemark.session import run_dir
 from tidemark.sinks.jdbc import append_jdbc, local_database_url, read_jdbc
 from tidemark.sinks.kv import merge_hash, read_hash
@@ -356,6 +357,39 @@ def read_order_table(spark: SparkSession, target_path: str) -> DataFrame:
     return spark.read.schema(COURSE_ORDERS).parquet(target_path).select(*COURSE_ORDERS.fieldNames())
 
 
+class TotalAndFirstTime:
+    """Accumulator of a window's orders: their total, and the first known order time by arrival."""
+
+    def create(self) -> tuple:
+        return 0, None, None
+
+    def add(self, state: tuple, row: dict) -> tuple:
+        seen = (row["money"], row["seq"], row["create_time"]) if row["create_time"] is not None else (row["money"], None, None)
+        return self.merge(state, seen)
+
+    def merge(self, left: tuple, right: tuple) -> tuple:
+        known = [(seq, time) for _, seq, time in (left, right) if seq is not None]
+        return left[0] + right[0], *min(known, default=(None, None))
+
+    def result(self, state: tuple) -> dict:
+        return {"money": state[0], "create_time": state[2]}
+
+
+def window_accumulator(spark: SparkSession, tables: str, accumulator: Accumulator | None = None,
+                       result: str | StructType = "money bigint, create_time timestamp") -> DataFrame:
+    """Summarise the orders of each title and 5 s processing-time window with a caller's accumulator."""
+    return window_accumulate(orders(spark, tables), ["title"], "ingest_time", seconds(5), accumulator or TotalAndFirstTime(), result)
+
+
+def course_sales_last_day(spark: SparkSession, tables: str, size_s: float = 24 * 3600, slide_s: float = 5) -> DataFrame:
+    """Every 5 s, each title's orders, revenue and highest amount over the last 24 hours of order time."""
+    money = F.col("money").cast("bigint")
+    rows = orders(spark, tables).select("title", "create_time", "money")
+    out = long_sliding_agg(rows, ["title"], "create_time", seconds(size_s), seconds(slide_s),
+                           [("orders", "sum", F.lit(1).cast("bigint")), ("revenue", "sum", money), ("top_money", "max", F.col("money"))])
+    return out.select("title", "window_start", "window_end", "orders", "revenue", "top_money")
+
+
 def order_dedup_upsert(spark: SparkSession, tables: str, target_path: str | None = None) -> DataFrame:
     """Merge all orders into an order table keyed by trade number and return the table."""
     target_path = target_path or run_dir(spark, "order_dedup_upsert") + "/orders"

@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tidemark.functions.text import prefixed, split_tokens
 from tidemark.operators.custom import map_with_resource as map_rows_with_resource
+from tidemark.operators.runs import number_runs, with_missing
 from tidemark.session import run_dir
 from tidemark.sinks.topics import publish, read_published
 from tidemark.sources.tables import read_topic_messages
@@ -135,3 +136,12 @@ def map_with_resource(spark: SparkSession, tables: str, open_fn=TagNormalizer,
     """Apply a per-row function that uses a resource opened once per task."""
     df = messages(spark, tables).select(*POSITION, "value")
     return map_rows_with_resource(df, open_fn, row_fn, close_fn, schema)
+
+
+def topic_restart_positions(spark: SparkSession, tables: str) -> DataFrame:
+    """Offset ranges read from each topic partition, the gaps between them, and the next offset."""
+    source = ["topic", "partition"]
+    runs = number_runs(read_topic_messages(spark, tables), source, "offset")
+    following = runs.groupBy(*source).agg((F.max("last") + 1).alias("next_offset"))
+    return with_missing(runs, source).join(following, source).select(
+        *source, F.col("first").alias("first_offset"), F.col("last").alias("last_offset"), "missing", "next_offset")
