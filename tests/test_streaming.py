@@ -255,3 +255,30 @@ def test_windows_are_written_once_final(spark, tmp_path):
         assert final.count() == final.select(*keys).distinct().count() > 0
     assert _rows(jobs.monitor_table(spark, mon)) == _rows(access_logs.url_status_counts(spark, folder))
     assert _rows(jobs.event_report_table(spark, rep)) == _rows(metrics.tumbling_event_report_late(spark, folder))
+
+
+def test_export_survives_a_crash_after_its_inserts(spark, tmp_path, monkeypatch):
+    # Orders made up for the test; the crash comes before the batch is recorded as done.
+    import datetime as dt
+    from tidemark.sinks.jdbc import local_database_url, read_jdbc
+    t = dt.datetime(2025, 3, 3)
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    url, real, crashed = local_database_url(spark, "crash"), jobs.append_once, []
+
+    def failing(*args):
+        real(*args)
+        if not crashed:
+            crashed.append(True)
+            raise RuntimeError("simulated loss after the inserts")
+    monkeypatch.setattr(jobs, "append_once", failing)
+
+    def run():
+        jobs.start_order_export_once(read_file_stream(spark, landing, COURSE_ORDERS), url, "LARGE", ckpt).awaitTermination()
+    spark.createDataFrame([("a", "x", 6, 1, t, t, 1), ("b", "x", 5, None, t, t, 2), ("c", None, 9, None, None, t, 3)], COURSE_ORDERS).write.parquet(landing)
+    with pytest.raises(Exception, match="simulated"):
+        run()
+    run()
+    spark.createDataFrame([("a", "x", 6, 1, t, t, 1), ("d", "x", 7, 40, t, t, 4)], COURSE_ORDERS).write.mode("append").parquet(landing)
+    run()
+    rows = read_jdbc(spark, url, "LARGE", split="user_id")
+    assert sorted(r.trade_no for r in rows.collect()) == ["a", "c", "d"] and rows.rdd.getNumPartitions() > 1

@@ -447,7 +447,7 @@ def sink_jdbc(spark: SparkSession, tables: str, url: str | None = None,
     """
     url = url or local_database_url(spark, "sink_jdbc")
     append_jdbc(jdbc_rows(orders(spark, tables)), url, table, properties)
-    return read_jdbc(spark, url, table, properties).distinct()
+    return read_jdbc(spark, url, table, properties, split="user_id").distinct()
 
 
 def order_export(spark: SparkSession, tables: str, url: str | None = None,
@@ -457,7 +457,7 @@ def order_export(spark: SparkSession, tables: str, url: str | None = None,
     url = url or local_database_url(spark, "order_export")
     kept = read_course_orders(spark, tables).where(F.col("money") > threshold)
     append_jdbc(jdbc_rows(kept.dropDuplicates(IDENTITY)), url, table, properties)
-    return read_jdbc(spark, url, table, properties).distinct()
+    return read_jdbc(spark, url, table, properties, split="user_id").distinct()
 
 
 def order_lines(df: DataFrame, label: str) -> DataFrame:

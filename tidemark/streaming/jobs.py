@@ -23,7 +23,7 @@ from tidemark.operators.windows import floor_to, seconds, sliding_agg
 from tidemark.plans import access_logs as logs_plan
 from tidemark.plans import metrics as metrics_plan
 from tidemark.plans.orders import COUNTER_HASH, jdbc_rows, order_counts
-from tidemark.sinks.jdbc import append_jdbc
+from tidemark.sinks.jdbc import append_jdbc, append_once
 from tidemark.sinks.kv import merge_hash, read_hash
 from tidemark.sinks.topics import publish, read_published
 from tidemark.sources.tables import ACCESS_LOGS, COURSE_ORDERS
@@ -441,6 +441,40 @@ def start_order_export(orders: DataFrame, url: str, table: str, checkpoint: str,
     return start_batches(orders.where(F.col("money") > threshold), checkpoint, available_now, step)
 
 
+def start_order_export_once(orders: DataFrame, url: str, table: str, checkpoint: str, threshold: int = 5,
+                            properties: dict | None = None, available_now: bool = True) -> StreamingQuery:
+    """Insert orders above ``threshold`` into a relational table as they arrive, each exactly once."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        append_once(jdbc_rows(batch), url, table, checkpoint, batch_id, properties)
+    return start_batches(orders.where(F.col("money") > threshold).dropDuplicates(["trade_no"]), checkpoint, available_now, step)
+
+
+def start_clock_windows(orders: DataFrame, out_path: str, checkpoint: str, size_s: float = 5) -> StreamingQuery:
+    """Total orders per title in windows of the job's own clock, and append each once its time is over.
+
+    The query keeps running and closes windows whether or not orders follow; see `close_windows`.
+    """
+    totals = stateful.clock_window_stream(orders.dropDuplicates(["trade_no"]), seconds(size_s))
+    return (totals.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime="1 second")
+            .format("parquet").start(out_path))
+
+
+def close_windows(query: StreamingQuery, wait: bool = True) -> None:
+    """Stop a query of `start_clock_windows` after all input at hand is taken in and its windows are
+    closed; without ``wait``, open windows are left to the next run from the checkpoint.
+
+    Such a query runs batches without input too, so that clocks are watched; two in a row mean
+    that no input is left.
+    """
+    def busy() -> bool:
+        last = query.recentProgress[-2:]
+        still_open = wait and any(op["numRowsTotal"] for op in last[-1]["stateOperators"] if op["operatorName"] == "applyInPandasWithState") if last else True
+        return len(last) < 2 or still_open or any(p["numInputRows"] for p in last)
+    while busy() and not query.awaitTermination(1):
+        pass
+    query.stop()
+
+
 # ----------------------------------------------------------------- topics
 
 def start_topic_relay(records: DataFrame, topic: str, checkpoint: str, source_topic: str,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from tidemark.operators.windows import floor_to
 from tidemark.session import ship_library
 
 
@@ -59,6 +60,52 @@ def failure_pairs_stream(kept: DataFrame, limit_us: int, failed: int = -1) -> Da
         "append", GroupStateTimeout.NoTimeout)
 
 
+CLOCK_TOTALS = "title string, ws long, orders long, money long, seq long, trade_no string, user_id long, ct_us long"
+
+
+def _totals(rows: pd.DataFrame) -> pd.DataFrame:
+    """Orders or totals added up per title and window, with the first order's fields."""
+    groups = rows.sort_values("seq").groupby(["title", "ws"], dropna=False, sort=False)
+    first = groups.head(1).copy()
+    for column in ("orders", "money"):
+        first[column] = groups[column].sum().to_numpy()
+    return first[[c.split()[0] for c in CLOCK_TOTALS.split(", ")]]
+
+
+def clock_window_stream(orders: DataFrame, size_us: int) -> DataFrame:
+    """Orders per title and window of the processing clock, one row when the clock passes its end.
+
+    Tasks add up their own orders first, so that a common title sends few rows to its state.
+    """
+    ship_library(orders.sparkSession)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                yield _totals(rows)
+
+    def step(key, batches, state):
+        if state.hasTimedOut:
+            yield pd.DataFrame([(*key, *state.get)], columns=[c.split()[0] for c in CLOCK_TOTALS.split(", ")]).astype({"ct_us": "Int64"})
+            state.remove()
+            return
+        parts = [*batches]
+        if state.exists:
+            parts.append(pd.DataFrame([(*key, *state.get)], columns=parts[0].columns))
+        total = _totals(pd.concat(parts, ignore_index=True).astype({"ct_us": "Int64"})).iloc[0]
+        state.update((int(total.orders), int(total.money), int(total.seq), total.trade_no, int(total.user_id),
+                      None if pd.isna(total.ct_us) else int(total.ct_us)))
+        state.setTimeoutDuration(max(1, (int(key[1]) + size_us) // 1000 - state.getCurrentProcessingTimeMs()))
+    now = F.unix_micros(F.current_timestamp())
+    rows = orders.select("title", floor_to(now, size_us).alias("ws"), F.lit(1).cast("long").alias("orders"), F.col("money").cast("long").alias("money"),
+                         "seq", "trade_no", "user_id", F.unix_micros("create_time").alias("ct_us"))
+    closed = rows.mapInPandas(add_up, CLOCK_TOTALS).groupBy("title", "ws").applyInPandasWithState(
+        step, CLOCK_TOTALS, "orders long, money long, seq long, trade_no string, user_id long, ct_us long", "append",
+        GroupStateTimeout.ProcessingTimeTimeout)
+    return closed.select("title", F.timestamp_micros("ws").alias("window_start"), F.timestamp_micros(F.col("ws") + size_us).alias("window_end"),
+                         "orders", "money", "trade_no", "user_id", F.timestamp_micros("ct_us").alias("create_time"))
+
+
 def highest_so_far(state: int | None, line: dict) -> tuple[int, list[dict]]:
     """Caller logic that keeps a key's highest value and emits it for every line."""
     top = line["value"] if state is None else max(state, line["value"])
