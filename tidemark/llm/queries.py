@@ -31,9 +31,15 @@ def tokenizer_file(name: str) -> str:
 BATCH_ROWS = 1000
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def prepare(spark: SparkSession) -> None:
+    """Make a session ready for long texts in Python tasks.  The batch size stays set, because Spark
+    looks it up when a result is computed, after the caller has it."""
     ship_library(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
