@@ -11,38 +11,38 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import packing, quality, queries, secret_scan, simhash
 from tidemark.llm.line_dedup import remove_repeated_lines
-from tidemark.session import run_dir, ship_library
+from tidemark.session import run_dir
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality score, learned from the folder's labels, rejects."""
-    ship_library(spark)
+    queries.prepare(spark)
     trees = quality.learn_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(quality.quality_score("text", trees) >= quality.REJECT_BELOW)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that many sources repeat; no document goes."""
-    ship_library(spark)
+    queries.prepare(spark)
     cleaned = remove_repeated_lines(docs).drop("lines_removed")
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
-    ship_library(spark)
+    queries.prepare(spark)
     return simhash.keep_one(docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put a mark in place of every credential; no document goes."""
-    ship_library(spark)
+    queries.prepare(spark)
     return docs.withColumn("text", secret_scan.redact("text")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack what is left into training sequences: one row per piece, with its token ids."""
-    ship_library(spark)
+    queries.prepare(spark)
     return packing.pack_documents(docs, queries.tokenizer_file(queries.WORD_TOKENIZER))
 
 
