@@ -23,11 +23,15 @@ def number_runs(df: DataFrame, keys: list[str], number: str) -> DataFrame:
     runs = (points.withColumn("_run", F.col("_n") - place).groupBy(*keys, "_block", "_run")
             .agg(F.min("_n").alias("first"), F.max("_n").alias("last")))
     edge = (F.shiftright(F.col("first") - 1, BLOCK_BITS) < F.col("_block")) | (F.shiftright(F.col("last") + 1, BLOCK_BITS) > F.col("_block"))
+    return runs.where(~edge).select(*keys, "first", "last").unionByName(joined_runs(runs.where(edge).select(*keys, "first", "last"), keys))
+
+
+def joined_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Runs (keys, first, last) that don't overlap, with those that follow on each other made one."""
     in_order = Window.partitionBy(*keys).orderBy("first")
     starts = F.coalesce((F.col("first") > F.lag("last").over(in_order) + 1).cast("int"), F.lit(1))
-    joined = (runs.where(edge).withColumn("_start", starts).withColumn("_run", F.sum("_start").over(in_order))
-              .groupBy(*keys, "_run").agg(F.min("first").alias("first"), F.max("last").alias("last")))
-    return runs.where(~edge).select(*keys, "first", "last").unionByName(joined.drop("_run"))
+    return (runs.withColumn("_start", starts).withColumn("_run", F.sum("_start").over(in_order))
+            .groupBy(*keys, "_run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_run"))
 
 
 def with_missing(runs: DataFrame, keys: list[str]) -> DataFrame:

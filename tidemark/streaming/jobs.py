@@ -32,6 +32,7 @@ from tidemark.streaming.batches import (
     carried, carried_max, carry, last_batch, progress, read_batches, read_table, save_progress, settle,
     settled_and_open, start_batches, write_batch,
 )
+from tidemark.streaming.seen import unseen
 
 URL_COUNTS = "url string, _ws bigint, count bigint"
 STATUS_COUNTS = "url string, http_code int, _ws bigint, count bigint"
@@ -477,17 +478,36 @@ def close_windows(query: StreamingQuery, wait: bool = True) -> None:
 
 # ----------------------------------------------------------------- topics
 
-def start_topic_relay(records: DataFrame, topic: str, checkpoint: str, source_topic: str,
+POSITION = ["topic", "partition"]
+
+
+def start_topic_copy(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Land topic records in a table, each once; what was read is remembered as offset ranges."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        new = unseen(batch, POSITION, "offset", f"{out_dir}/seen", batch_id)
+        write_batch(new, f"{out_dir}/rows", batch_id)
+        new.unpersist()
+    return start_batches(records, checkpoint, available_now, step)
+
+
+def topic_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    columns = "topic string, partition int, offset bigint, msg_time timestamp, value string"
+    return read_batches(spark, f"{out_dir}/rows", columns).drop("batch_id")
+
+
+def start_topic_relay(records: DataFrame, topic: str, checkpoint: str, seen_dir: str, source_topic: str,
                       prefix: str = "***:", servers: str | None = None,
                       folder: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Relay ``source_topic`` to ``topic`` with ``prefix`` on every value, unkeyed."""
-    msgs = records.where(F.col("topic") == source_topic).dropDuplicates(["topic", "partition", "offset"])
-    out = msgs.where(F.col("value").isNotNull()).select(
-        "partition", "offset", prefixed(F.col("value"), prefix).alias("value"))
+    """Relay ``source_topic`` to ``topic`` with ``prefix`` on every value, unkeyed.
 
+    Offset ranges relayed so far are kept at ``seen_dir``.
+    """
     def step(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, topic, servers=servers, folder=folder)
-    return start_batches(out, checkpoint, available_now, step)
+        new = unseen(batch, POSITION, "offset", seen_dir, batch_id)
+        out = new.where(F.col("value").isNotNull()).select("partition", "offset", prefixed(F.col("value"), prefix).alias("value"))
+        publish(out, topic, servers=servers, folder=folder)
+        new.unpersist()
+    return start_batches(records.where(F.col("topic") == source_topic), checkpoint, available_now, step)
 
 
 def relayed(spark: SparkSession, topic: str, folder: str) -> DataFrame:
