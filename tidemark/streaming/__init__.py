@@ -6,5 +6,5 @@ Three building blocks:
 * ``foreachBatch`` steps that reuse the batch operators on each micro-batch, carrying
   event-time progress from earlier batches and writing every output keyed by batch id,
   so a replayed batch overwrites its own output instead of adding to it;
-* ``applyInPandasWithState`` for per-row outputs that need per-key state.
+* ``applyInPandasWithState`` for a caller's state per key, and for windows that a clock closes.
 """
