@@ -132,15 +132,43 @@ def test_few_vectors_are_all_found_in_order(spark, vectors):
     assert vector_search.nearest(table.where("false"), F.col("vec_id") == 0).collect() == []
 
 
-def test_recall_of_nearest_vectors(spark):
+def plain_nearest(x, every, k=20):
+    """For every so many rows the ids of the k other rows of largest inner product."""
+    scores = x[::every] @ x.T
+    scores[np.arange(len(scores)), np.arange(0, len(x), every)] = -np.inf
+    return np.argsort(-scores, axis=1, kind="stable")[:, :k]
+
+
+@pytest.mark.parametrize("part_rows,sample,parts", [(2000, 4000, 1), (60, 800, 200)])
+def test_recall_of_nearest_vectors(spark, monkeypatch, part_rows, sample, parts):
+    monkeypatch.setattr(vector_search, "PART_ROWS", part_rows)
+    monkeypatch.setattr(vector_search, "SAMPLE_ROWS", sample)
+    counts = []
+    found_in = vector_search.Parts.found
+    monkeypatch.setattr(vector_search.Parts, "found", lambda self, k: counts.append(self.sizes(self.vectors).count()) or found_in(self, k))
     chance = np.random.default_rng(8)
-    x = chance.normal(size=(100, 32))[chance.integers(0, 100, 4000)] + chance.normal(size=(4000, 32)) * 0.7
+    x = chance.normal(size=(100, 32))[chance.integers(0, 100, 6000)] + chance.normal(size=(6000, 32)) * 0.7
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
     found = {}
     for r in vector_search.nearest(table, F.col("vec_id") % 50 == 0).collect():
         found.setdefault(r.query_id, set()).add(r.vec_id)
         assert abs(r.score - x[r.query_id] @ x[r.vec_id]) < 1e-9
-    scores = x[::50] @ x.T
-    scores[np.arange(80), np.arange(0, 4000, 50)] = -np.inf
-    best = np.argsort(-scores, axis=1)[:, :20]
-    assert np.mean([len(found[50 * i] & set(best[i].tolist())) / 20 for i in range(80)]) >= 0.9
+    best = plain_nearest(x, 50)
+    recall = np.mean([len(found[50 * i] & set(best[i].tolist())) / 20 for i in range(120)])
+    assert all(len(v) == 20 for v in found.values()) and recall >= 0.9 and counts[0] >= parts, (recall, counts)
+
+
+def test_repeated_rows_copies_and_lengths_in_search(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "PART_ROWS", 100)
+    chance = np.random.default_rng(5)
+    x = chance.integers(-3, 4, size=(300, 6)).astype(float) + 0.5
+    x[100:] = x[100]  # one vector holds two thirds of all rows
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    short = [(1000 + i, [float(i + 1), 2.0]) for i in range(4)]
+    table = spark.createDataFrame(rows + rows[:150] + short + short, "vec_id bigint, embedding array<double>")
+    found = {}
+    for r in vector_search.nearest(table, F.col("vec_id") % 100 == 0, wanted_recall=1.0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    best = plain_nearest(x, 100)
+    assert [found[i].index(v) for i in (100, 200) for v in best[i // 100]] == [*range(20)] * 2
+    assert len(found[0]) == 20 and found[1000] == [1003, 1002, 1001]

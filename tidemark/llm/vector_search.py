@@ -3,12 +3,15 @@
 On a bounded sample, the neighbour graph is cut into parts of equal size that keep neighbours
 together, and a small network learns which part a vector's neighbours lie in.  It then assigns
 every vector to its likeliest part and sends each query to as many likely parts as it took on
-the sample to reach the wanted recall.  Queries are compared exactly with all vectors there.
+the sample to reach the wanted recall.  Parts that are still large are split again in the same
+way, each by a sample and network of its own, so their number grows with the table and their
+size doesn't.  Queries are compared exactly with all vectors of their parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,11 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.vectors import as_matrix, usable_vectors
+from tidemark.llm.vectors import as_matrix, with_direction
+from tidemark.session import run_dir
 
-#: Vectors that the partitions are learned from, at most; all vectors are indexed.
+#: Vectors that one split is learned from, about; all vectors are indexed.
 SAMPLE_ROWS = 8192
-PART_ROWS_SAMPLED = 256
+PARTS_PER_SPLIT = 32
+#: Parts of more vectors are split.
+PART_ROWS = 4096
 GRAPH_NEIGHBOURS = 10
 WANTED_RECALL = 0.97
 BLOCK_ROWS = 4096
@@ -77,7 +83,7 @@ class Router:
 def fit_router(x: np.ndarray, wanted_recall: float = WANTED_RECALL, seed: int = 3, epochs: int = 30) -> Router:
     """Learn parts and router from sampled vectors; a fifth of them sets the number of probes."""
     random, dimensions = np.random.default_rng(seed), x.shape[1] if x.ndim == 2 else 1
-    parts = len(x) // PART_ROWS_SAMPLED
+    parts = min(PARTS_PER_SPLIT, len(x) // (2 * GRAPH_NEIGHBOURS))
     if parts < 2:
         return Router([np.zeros((dimensions, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)], 1)
     graph = neighbour_graph(x, GRAPH_NEIGHBOURS)
@@ -134,61 +140,118 @@ def best(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndar
     return [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, int)] * 3
 
 
+class Parts:
+    """Vectors and queries by part; parts that are too large are split again, each by a router of its own.
+
+    Both tables have vec_id, embedding and part, the path of routers' choices that led to a part.
+    Tables are written to ``folder`` after every step, so Spark knows how large they are.
+    """
+
+    def __init__(self, vectors: DataFrame, queries: DataFrame, folder: str, enough: int) -> None:
+        self.folder, self.steps, self.enough = folder, 0, enough
+        self.vectors, self.queries = self.written(vectors), self.written(queries)
+
+    def written(self, rows: DataFrame) -> DataFrame:
+        self.steps += 1
+        rows.write.parquet(f"{self.folder}/{self.steps}")
+        return rows.sparkSession.read.parquet(f"{self.folder}/{self.steps}")
+
+    def sizes(self, rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+        """Rows of each part, and the number of blocks of bounded size that they are dealt to."""
+        return self.written(rows.groupBy("part").agg(F.count(F.lit(1)).alias("n")).withColumn("blocks", F.ceil(F.col("n") / block_rows)))
+
+    def split(self, wanted_recall: float) -> bool:
+        """Split every part of more than `PART_ROWS` vectors; false if there is none."""
+        large = self.sizes(self.vectors).where(F.col("n") > PART_ROWS)
+        if large.isEmpty():
+            return False
+        chance = F.xxhash64(F.lit(2), "vec_id") / F.lit(2.0**64) + 0.5
+        sample = self.vectors.join(large, "part").where(chance < F.lit(SAMPLE_ROWS) / F.col("n"))
+
+        def fit(table: pa.Table) -> pa.Table:
+            table = table.sort_by("vec_id")
+            return pa.table({"part": table["part"][:1], "router": [pickle.dumps(fit_router(as_matrix(table["embedding"]), wanted_recall))]})
+
+        routers = self.written(sample.select("part", "vec_id", "embedding").groupBy("part").applyInArrow(fit, "part string, router binary"))
+        self.vectors = self.written(self.moved(self.vectors, routers.withColumn("held", F.lit(None).cast("array<struct<child:int,n:bigint>>"))))
+        held = self.vectors.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select(
+            F.regexp_replace("part", "/[^/]*$", "").alias("part"), F.substring_index("part", "/", -1).cast("int").alias("child"), "n")
+        held = held.groupBy("part").agg(F.collect_list(F.struct("child", "n")).alias("held"))
+        self.queries = self.written(self.moved(self.queries, routers.join(held, "part")))
+        return True
+
+    def moved(self, rows: DataFrame, routers: DataFrame) -> DataFrame:
+        """Rows in the parts that their router finds likeliest: one, or as many as a search needs if
+        the router comes with the sizes of its parts (``held``)."""
+        sizes, enough = self.sizes(rows), self.enough
+
+        def move(table: pa.Table, router: pa.Table) -> pa.Table:
+            if not table.num_rows or not router.num_rows:
+                return table.drop_columns("block")
+            learned, held = pickle.loads(router["router"][0].as_py()), router["held"][0].as_py()
+            likely = learned.likelihood(as_matrix(table["embedding"]))
+            if held is None:
+                row, part = np.arange(len(likely)), likely.argmax(axis=1)
+            else:
+                count = np.zeros(likely.shape[1], np.int64)
+                count[[h["child"] for h in held]] = [h["n"] for h in held]
+                order = np.argsort(-likely, axis=1, kind="stable")
+                # Go on past the usual number of parts until they hold enough vectors.
+                before = np.cumsum(count[order], axis=1) - count[order]
+                row, rank = np.nonzero(((np.arange(order.shape[1]) < learned.probes) | (before < enough)) & (count[order] > 0))
+                part = order[row, rank]
+            out = table.drop_columns("block").take(pa.array(row))
+            names = np.array([f"{table['part'][0].as_py()}/{c}" for c in range(likely.shape[1])], object)
+            return out.set_column(out.schema.get_field_index("part"), "part", pa.array(names[part], pa.string()))
+
+        dealt = rows.join(sizes, "part").select(*rows.columns, F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"))
+        copies = routers.join(sizes, "part").select("part", "router", "held", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"))
+        schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+        return dealt.groupBy("part", "block").cogroup(copies.groupBy("part", "block")).applyInArrow(move, schema)
+
+    def found(self, k: int) -> DataFrame:
+        """The ``k`` best vectors of each query in every block of its parts."""
+        blocks, asked = self.sizes(self.vectors), self.sizes(self.queries, BLOCK_QUERIES)
+        both = self.written(blocks.select("part", "blocks").join(asked.select("part", F.col("blocks").alias("query_blocks")), "part"))
+
+        def each(count: str) -> Column:
+            return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+        base = self.vectors.join(both, "part").select("part", "vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"),
+                                                      each("query_blocks").alias("query_block"))
+        queries = self.queries.join(both, "part").select("part", "vec_id", "embedding", "twin", each("blocks").alias("block"),
+                                                         F.pmod(F.xxhash64("vec_id"), "query_blocks").alias("query_block"))
+
+        def search(asks: pa.Table, table: pa.Table) -> pa.Table:
+            query_ids, ids = asks["vec_id"].to_numpy(), table["vec_id"].to_numpy()
+            some = asks.num_rows and table.num_rows
+            q, v, score = best(as_matrix(asks["embedding"]), query_ids, as_matrix(table["embedding"]), ids, k) if some else [np.zeros(0, int)] * 3
+            return pa.table({"query_id": query_ids[q], "twin": asks["twin"].to_numpy()[q], "vec_id": ids[v], "score": score.astype(float)})
+
+        keys = ["part", "block", "query_block"]
+        return queries.groupBy(*keys).cogroup(base.groupBy(*keys)).applyInArrow(search, "query_id bigint, twin bigint, vec_id bigint, score double")
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, wanted_recall: float = WANTED_RECALL) -> DataFrame:
     """The ``k`` vectors of largest inner product for every row that ``is_query`` marks.
 
     Reads vec_id and embedding.  Returns query_id, rank (from 1), vec_id and score, nearest
-    first, ties by vec_id; candidates are all usable vectors (see `usable_vectors`) except the
-    query's own id, and all of them if there are at most ``k``.  No usable vectors, no rows.
+    first, ties by vec_id; candidates are all vectors with a direction (see `with_direction`) and
+    of the query's length except its own id, and all of them if there are at most ``k``.  Rows
+    repeated with the same id and vector count once; different vectors under one id are ranked,
+    and ask, each on its own.  Null ids take no part.  No usable vectors, no rows.
     """
-    rows = usable_vectors(vectors.select("vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("asks"))).where("vec_id is not null")
-    sample = as_matrix(rows.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()["embedding"])
-    router = fit_router(sample, wanted_recall)
-    kind = dict(rows.dtypes)["embedding"]
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                part = router.likelihood(as_matrix(batch["embedding"])).argmax(axis=1)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(part.astype(np.int32))], names=[*batch.schema.names, "part"])
-
-    placed = rows.mapInArrow(place, f"vec_id bigint, embedding {kind}, asks boolean, part int")
-    sizes = {r["part"]: (r["n"], r["q"]) for r in placed.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("q")).collect()}
-    held = np.array([sizes.get(p, (0, 0))[0] for p in range(len(router.weights[3]))])
-    blocks = np.ceil(held / BLOCK_ROWS).astype(np.int64)
-    query_blocks = max(1, -(-sum(q for _, q in sizes.values()) // BLOCK_QUERIES))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            order = np.argsort(-router.likelihood(as_matrix(batch["embedding"])), axis=1, kind="stable")
-            # Go on past the usual number of parts until they hold k others.
-            before = np.cumsum(held[order], axis=1) - held[order]
-            row, rank = np.nonzero((np.arange(order.shape[1]) < router.probes) | (before <= k))
-            part = order[row, rank]
-            row, part = np.repeat(row, blocks[part]), np.repeat(part, blocks[part])
-            start = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (part[1:] != part[:-1])]) if len(row) else np.zeros(0, int)
-            block = np.arange(len(row)) - np.repeat(start, np.diff(np.r_[start, len(row)]))
-            out = batch.select(["vec_id", "embedding"]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*out.columns, pa.array(part.astype(np.int32)), pa.array(block.astype(np.int32))],
-                                             names=["vec_id", "embedding", "part", "block"])
-
-    query_block = F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(query_blocks)).cast("int")
-    queries = (rows.where("asks").select("vec_id", "embedding").mapInArrow(route, f"vec_id bigint, embedding {kind}, part int, block int")
-               .select("*", query_block.alias("query_block"), F.lit(True).alias("asks")))
-    block_count = F.element_at(F.array(*(F.lit(int(max(1, b))) for b in blocks)), F.col("part") + 1)
-    base = placed.select("vec_id", "embedding", "part", F.pmod(F.xxhash64("vec_id"), block_count).cast("int").alias("block"),
-                         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"), F.lit(False).alias("asks"))
-
-    def search(table: pa.Table) -> pa.Table:
-        asks = table["asks"].to_numpy()
-        x, ids = as_matrix(table["embedding"]), table["vec_id"].to_numpy()
-        q, v, score = best(x[asks], ids[asks], x[~asks], ids[~asks], k) if asks.any() and not asks.all() else [np.zeros(0, int)] * 3
-        return pa.table({"query_id": ids[asks][q], "vec_id": ids[~asks][v], "score": score.astype(float)})
-
-    found = (queries.unionByName(base).groupBy("part", "block", "query_block")
-             .applyInArrow(search, "query_id bigint, vec_id bigint, score double"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    rows = with_direction(vectors.select("vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("asks"))).where("vec_id is not null")
+    rows = rows.withColumn("part", F.size("embedding").cast("string"))
+    # Of equal vectors only those with the smallest ids can be among the k nearest; one may be the query's own.
+    copies = Window.partitionBy(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")).orderBy("vec_id")
+    base = (rows.select("vec_id", "embedding", "part").distinct().withColumn("copy", F.row_number().over(copies))
+            .where(F.col("copy") <= k + 1).drop("copy"))
+    queries = rows.where("asks").select("vec_id", "embedding", "part", F.xxhash64("embedding").alias("twin")).distinct()
+    parts = Parts(base, queries, run_dir(vectors.sparkSession, "nearest"), k + 1)
+    levels = math.ceil(math.log(max(1, parts.vectors.count() / PART_ROWS), PARTS_PER_SPLIT / 2))
+    for _ in range(levels):
+        if not parts.split(wanted_recall ** (1 / levels)):
+            break
+    order = Window.partitionBy("query_id", "twin").orderBy(F.desc("score"), "vec_id")
+    return (parts.found(k).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(rows: DataFrame, vector: str = "embedding") -> DataFrame:
-    """Rows whose vector has a direction: not null, not zero, only finite components.
-
-    Vectors of another length than the most frequent one are left out too.
-    """
+def with_direction(rows: DataFrame, vector: str = "embedding") -> DataFrame:
+    """Rows whose vector has a direction: not null, not zero, only finite components."""
     v = F.col(vector)
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    good = rows.where(v.isNotNull() & finite & F.exists(v, lambda x: x != 0))
+    return rows.where(v.isNotNull() & finite & F.exists(v, lambda x: x != 0))
+
+
+def usable_vectors(rows: DataFrame, vector: str = "embedding") -> DataFrame:
+    """Rows whose vector has a direction and the most frequent length."""
+    v, good = F.col(vector), with_direction(rows, vector)
     size = good.groupBy(F.size(v).alias("size")).count().orderBy(F.desc("count"), "size").first()
     return good.where(F.size(v) == (size["size"] if size else 0))
 
