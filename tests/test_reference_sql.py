@@ -69,6 +69,7 @@ JOBS = {
     "title_variant_counts": courses.title_variant_counts,
     "course_also_bought": courses.course_also_bought,
     "visit_revenue": courses.visit_revenue,
+    "purchase_funnel": courses.purchase_funnel,
     "lateness_profile": progress.lateness_profile,
     "watermark_slowest_source": progress.watermark_slowest_source,
     "topic_restart_positions": topics.topic_restart_positions,
@@ -86,7 +87,7 @@ ODD = ["monitor_url_status", "monitor_url_status_firings", "late_refire", "runni
        "keyed_final", "login_failure_alert", "split_tokens", "access_log_quarantine",
        "sliding_count_window_sum", "window_process", "url_status_mix", "order_refund_share",
        "login_failure_burst", "monitor_status_backfill", "title_variant_counts", "course_also_bought",
-       "visit_revenue", "lateness_profile", "watermark_slowest_source", "topic_restart_positions", "window_accumulator"]
+       "visit_revenue", "purchase_funnel", "lateness_profile", "watermark_slowest_source", "topic_restart_positions", "window_accumulator"]
 
 
 @pytest.mark.parametrize("name", ODD)

@@ -1,4 +1,4 @@
-"""What buyers do across courses: shared buyers, title spellings, and visits that sell."""
+"""What buyers do across courses: shared buyers, title spellings, visits that sell, and the way to an order."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ from tidemark.plans.access_logs import usable
 from tidemark.sources.tables import read_access_logs, read_course_orders
 
 VISIT_GAP = seconds(30 * 60)
+HOUR = seconds(3600)
+#: Ends of the addresses that a buyer requests in turn before an order.
+FUNNEL_PAGES = ("/course/detail", "/cart/add", "/checkout/submit")
 
 
 def title_variant_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,3 +84,40 @@ def visit_revenue(spark: SparkSession, tables: str) -> DataFrame:
         F.count("trade_no").alias("orders"), F.coalesce(F.sum(F.col("money").cast("bigint")), F.lit(0)).alias("revenue"))
     return sold.select("user_id", F.timestamp_micros("visit").alias("visit_start"),
                        F.timestamp_micros("last").alias("visit_end"), "requests", "orders", "revenue")
+
+
+def _funnel_events(spark: SparkSession, tables: str) -> DataFrame:
+    """When which user took which step; what a user did twice at one moment counts once."""
+    page = F.substring_index("url", "?", 1)
+    step = F.coalesce(*(F.when(page.endswith(end), n) for n, end in enumerate(FUNNEL_PAGES, 1)))
+    requests = (read_access_logs(spark, tables)
+                .where(F.col("create_time").isNotNull() & F.col("user_id").isNotNull() & ~F.col("user_id").isin("", "0"))
+                .select("user_id", step.alias("step"), F.unix_micros("create_time").alias("t")).where("step is not null"))
+    orders = (read_course_orders(spark, tables).where(F.col("create_time").isNotNull() & (F.col("money") >= 0))
+              .select(F.col("user_id").cast("string").alias("user_id"), F.lit(4).alias("step"), F.unix_micros("create_time").alias("t")))
+    return requests.unionByName(orders).distinct()
+
+
+def purchase_funnel(spark: SparkSession, tables: str, within_s: float = 3600) -> DataFrame:
+    """Per hour, how many users went from a course's page to the cart, the checkout and an order.
+
+    A user reaches a step if all steps up to it follow the page request in turn, less than
+    ``within_s`` seconds after it.  Refund corrections are no orders.  Each user's events are cut
+    into spans of that length, and each span also sees the next one, so that a busy user's events
+    are spread over many groups.
+    """
+    within = seconds(within_s)
+    span = floor_to(F.col("t"), within)
+    seen = _funnel_events(spark, tables).withColumn("span", F.explode(F.array(span, span - within)))
+    later = Window.partitionBy("user_id", "span").orderBy("t").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # From the last step back: the earliest time at which the steps after a row can be done.
+    for step in (4, 3, 2):
+        done = {n: F.col("t") if n == step else F.col(f"done{n}") for n in range(step, 5)}
+        seen = seen.withColumns({f"done{n}": F.min(F.when(F.col("step") == step, time)).over(later) for n, time in done.items()})
+    reached = sum((F.coalesce(F.col(f"done{n}") < F.col("t") + within, F.lit(False)).cast("int") for n in (2, 3, 4)), F.lit(1))
+    users = (seen.where((F.col("step") == 1) & (F.col("span") == span))
+             .groupBy(floor_to(F.col("t"), HOUR).alias("hour"), "user_id").agg(F.max(reached).alias("reached")))
+    steps = F.array(*(F.struct(F.lit(n).alias("step"), F.count_if(F.col("reached") >= n).alias("users")) for n in range(1, 5)))
+    return (users.groupBy("hour").agg(F.count(F.lit(1)).alias("all"), steps.alias("steps"))
+            .select("hour", "all", F.inline("steps"))
+            .select(F.timestamp_micros("hour").alias("hour_start"), "step", "users", (F.col("users") / F.col("all")).alias("share")))

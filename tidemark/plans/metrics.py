@@ -8,7 +8,7 @@ optionally 60 s of allowed lateness (see ``tidemark.operators.lateness``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import with_parsed
@@ -79,9 +79,9 @@ def parse_event_lines(spark: SparkSession, tables: str, strict: bool = False,
     return write_table(events, f"{out_dir}/events")
 
 
-def _progress(spark: SparkSession, tables: str) -> DataFrame:
+def _progress(spark: SparkSession, tables: str, splits: list[float] | None = None) -> DataFrame:
     # Arrival ranges are balanced on the raw arrival column; no parsing needed for that.
-    splits = arrival_splits(read_metric_lines(spark, tables), "line_no")
+    splits = splits or arrival_splits(read_metric_lines(spark, tables), "line_no")
     return with_high_water(valid_events(spark, tables), "line_no", "ts", splits=splits,
                            identity=["line_no"])
 
@@ -93,8 +93,8 @@ def watermark_bounded(spark: SparkSession, tables: str, delay_s: float = 3) -> D
     return rows.select("line_no", "key", "ts", wm.alias("watermark"))
 
 
-def _tumbling(spark: SparkSession, tables: str, lateness: int) -> DataFrame:
-    rows = _progress(spark, tables)
+def _tumbling(spark: SparkSession, tables: str, lateness: int, splits: list[float] | None = None) -> DataFrame:
+    rows = _progress(spark, tables, splits)
     return rows.withColumn("_w", window_plan(F.col("ts"), F.col("hi"), SIZE, SIZE, DELAY, lateness))
 
 
@@ -142,22 +142,19 @@ def late_side_output(spark: SparkSession, tables: str, out_dir: str | None = Non
 def late_refire(spark: SparkSession, tables: str) -> DataFrame:
     """Every emission of the late-tolerant report: the on-time result of a window
     (``trigger_line`` null), then the full updated total at each accepted late line."""
-    rows = _tumbling(spark, tables, LATENESS)
-    on_time = (rows.where(F.col("_w.n_not_on_time") == 0)
-               .groupBy(F.struct("key").alias("_k"), F.col("_w.pane").alias("_ws"))
-               .agg(F.sum(F.col("value").cast("bigint")).alias("_add"),
-                    F.lit(None).cast("bigint").alias("trigger_line")))
-    late = (rows.where((F.col("_w.n_not_on_time") == 1) & (F.col("_w.n_excluded") == 0))
-            .select(F.struct("key").alias("_k"), F.col("_w.pane").alias("_ws"),
-                    F.col("value").cast("bigint").alias("_add"), F.col("line_no").alias("trigger_line")))
-    # One running total per window: the on-time result first, then each accepted late line.
-    w = (Window.partitionBy("_k", "_ws").orderBy(F.col("trigger_line").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = on_time.unionByName(late).withColumn("total", F.sum("_add").over(w))
-    return out.select(F.col("_k.key").alias("key"),
-                      utc_text(F.timestamp_micros("_ws")).alias("start_time"),
-                      utc_text(F.timestamp_micros(F.col("_ws") + SIZE)).alias("end_time"),
-                      "trigger_line", "total")
+    splits = arrival_splits(read_metric_lines(spark, tables), "line_no")
+    rows = _tumbling(spark, tables, LATENESS, splits).select(
+        "key", F.col("_w.pane").alias("_ws"), "line_no", F.col("value").cast("bigint").alias("value"), "_w")
+    window = F.struct("key", "_ws")
+    on_time = rows.where(F.col("_w.n_not_on_time") == 0).groupBy("key", "_ws").agg(F.sum("value").alias("total"))
+    late = rows.where((F.col("_w.n_not_on_time") == 1) & (F.col("_w.n_excluded") == 0)).drop("_w")
+    # A window with very many late lines is added up in arrival ranges.
+    added = keyed_running(late, ["key", "_ws"], ["line_no"], [("added", "sum", F.col("value"))], splits=splits)
+    updates = (added.withColumn("_k", window).join(on_time.select(window.alias("_k"), "total"), "_k", "left")
+               .select("key", "_ws", F.col("line_no").alias("trigger_line"), (F.coalesce("total", F.lit(0)) + F.col("added")).alias("total")))
+    out = on_time.withColumn("trigger_line", F.lit(None).cast("bigint")).unionByName(updates)
+    return out.select("key", utc_text(F.timestamp_micros("_ws")).alias("start_time"),
+                      utc_text(F.timestamp_micros(F.col("_ws") + SIZE)).alias("end_time"), "trigger_line", "total")
 
 
 def event_report_lines(spark: SparkSession, tables: str) -> DataFrame:
