@@ -91,9 +91,9 @@ def plan_windows(logs: DataFrame, initial=None, splits: list[float] | None = Non
     return rows.withColumn("_w", plan)
 
 
-def _monitored(spark: SparkSession, tables: str, columns: list[str]) -> DataFrame:
+def _monitored(spark: SparkSession, tables: str, columns: list[str], splits: list[float] | None = None) -> DataFrame:
     raw = read_access_logs(spark, tables)
-    return plan_windows(usable(raw).select("seq", *columns), splits=arrival_splits(raw, "seq"))
+    return plan_windows(usable(raw).select("seq", *columns), splits=splits or arrival_splits(raw, "seq"))
 
 
 def window_counts(rows: DataFrame, keys: list[str], leave_out: str = "n_excluded") -> DataFrame:
@@ -139,16 +139,16 @@ def url_pv_counts(spark: SparkSession, tables: str) -> DataFrame:
     return format_counts(window_counts(_monitored(spark, tables, ["url", "create_time"]), keys), keys)
 
 
-def url_status_counts(spark: SparkSession, tables: str) -> DataFrame:
+def url_status_counts(spark: SparkSession, tables: str, splits: list[float] | None = None) -> DataFrame:
     """Requests per URL and status in 60 s windows every 5 s, final counts; null status kept."""
     keys = ["url", "http_code"]
-    rows = _monitored(spark, tables, ["url", "http_code", "create_time"])
+    rows = _monitored(spark, tables, ["url", "http_code", "create_time"], splits)
     return format_counts(window_counts(rows, keys), keys)
 
 
-def late_requests(spark: SparkSession, tables: str) -> DataFrame:
+def late_requests(spark: SparkSession, tables: str, splits: list[float] | None = None) -> DataFrame:
     """Requests too late for every window they belong to (the monitoring side output)."""
-    return _diverted(_monitored(spark, tables, LATE_COLUMNS[1:]))
+    return _diverted(_monitored(spark, tables, LATE_COLUMNS[1:], splits))
 
 
 def monitor_url_pv(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
@@ -160,17 +160,13 @@ def monitor_url_pv(spark: SparkSession, tables: str, out_dir: str | None = None)
 def monitor_url_status(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Write per-URL-and-status window counts and the late-request table; return the counts.
 
-    Both tables come from one planned pass over the requests, kept for the two writes.
+    Counting reads only the columns it needs, and nothing is cached: late requests are found in a
+    pass of their own over the same arrival ranges.
     """
     out_dir = out_dir or run_dir(spark, "monitor_url_status")
-    keys = ["url", "http_code"]
-    rows = _monitored(spark, tables, LATE_COLUMNS[1:]).persist()
-    try:
-        counts = write_table(format_counts(window_counts(rows, keys), keys), f"{out_dir}/window_counts")
-        write_table(_diverted(rows), f"{out_dir}/late")
-    finally:
-        rows.unpersist()
-    return counts
+    splits = arrival_splits(read_access_logs(spark, tables), "seq")
+    write_table(late_requests(spark, tables, splits), f"{out_dir}/late")
+    return write_table(url_status_counts(spark, tables, splits), f"{out_dir}/window_counts")
 
 
 def monitor_late_logs(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
