@@ -3,6 +3,7 @@
 import random
 import re
 
+from pyspark.sql import functions as F
 from test_near_duplicates import plain_fingerprint, smallest
 
 from tidemark.llm import line_dedup, preferences, secret_scan
@@ -36,6 +37,22 @@ def test_repeated_lines_equal_a_plain_count(spark):
         assert found[i] == ((None, 0) if text is None else ("\n".join(kept), text.count("\n") + 1 - len(kept)))
 
 
+def test_a_line_on_most_pages_is_dealt_over_tasks(spark):
+    # Half of these made-up pages are copies of one text, and all share a line.
+    rows = [(i, f"notice\nown {i}" if i % 2 else "notice\nwidely copied", f"site{i % 30}") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string").repartition(16)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = line_dedup.remove_repeated_lines(docs)
+        sizes = [r[0] for r in out.groupBy(F.spark_partition_id()).count().select("count").collect()]
+        texts = {r.text for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert sum(sizes) == 4000 and max(sizes) < 1500
+    assert texts == {"widely copied"} | {f"own {i}" for i in range(1, 4000, 2)}
+
+
 def test_patterns_find_what_plain_patterns_find():
     # Credentials and text made up for the test.
     chance = random.Random(3)

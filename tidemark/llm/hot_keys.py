@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A key is common if it holds over one in so many rows, so there are no more common keys than that.
 COMMON_KEYS = 1000
 
 
-def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], spread: str, count: str = "n", how: str = "left") -> DataFrame:
+def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], spread: Column | str, count: str = "n", how: str = "left") -> DataFrame:
     """Join ``rows`` with a table of one row per key, without sending a common key to one task.
 
     ``table`` has the key columns, ``count`` (how many of ``rows`` may have that key) and values;

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.hot_keys import join_counted
 from tidemark.llm.simhash import fingerprint, fingerprint_links
 
 MIN_SITES = 10
@@ -32,20 +33,21 @@ def _lines(text: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, min_sites: int = MIN_SITES, text: str = "text", site: str = "source") -> DataFrame:
-    """Keys of lines found on at least ``min_sites`` distinct sites.
+    """Lines found on at least ``min_sites`` distinct sites: key of the line, and how often it occurs (n).
 
     Lines are compared without outer spaces.  Blank lines and null sites don't count.
     """
     line = F.trim(F.col("line"))
-    lines = (docs.where(F.col(site).isNotNull())
-             .select(F.col(site).cast("string").alias("site"), F.explode(_lines(F.col(text))).alias("line"))
+    lines = (docs.select(F.col(site).cast("string").alias("site"), F.explode(_lines(F.col(text))).alias("line"))
              .where(line != "").select("site", _key(line).alias("line")))
-    sites = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites")).where(
+    # Sketches ignore null sites, but a line's occurrences there count towards how common it is.
+    sites = lines.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"), F.count(F.lit(1)).alias("n")).where(
         F.col("sites") >= min_sites * (1 - MARGIN) - 1).checkpoint()
     sure = F.col("sites") > min_sites * (1 + MARGIN) + 1
-    near = lines.join(sites.where(~sure).select("line"), "line", "left_semi")
-    exact = near.distinct().groupBy("line").agg(F.count(F.lit(1)).alias("sites")).where(F.col("sites") >= min_sites)
-    return sites.where(sure).select("line").unionByName(exact.select("line"))
+    near = join_counted(lines.where(F.col("site").isNotNull()), sites.where(~sure).select("line", "n"), ["line"], F.spark_partition_id(), how="inner")
+    exact = near.select("line", "site").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("sites")).where(F.col("sites") >= min_sites)
+    return sites.where(sure).select("line", "n").unionByName(sites.join(exact, "line", "left_semi").select("line", "n")).checkpoint()
 
 
 def _different_texts(docs: DataFrame, text: str) -> DataFrame:
@@ -68,14 +70,18 @@ def remove_repeated_lines(docs: DataFrame, min_sites: int = MIN_SITES, text: str
              .where(line != "").select("_text", _key(line).alias("line")))
     # Equal texts lose equal lines, so what goes is looked up by text and not by row.
     # Repeats within equal texts go first, so a very common line meets the join once per text.
-    spread = lines.distinct().join(repeated_lines(docs, min_sites, text, site), "line", "left_semi").checkpoint()
-    varied = (spread.join(_different_texts(docs, text), "_text").select("line", "_group").distinct()
-              .groupBy("line").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= min_sites))
-    found = spread.join(varied, "line", "left_semi").groupBy("_text").agg(F.collect_set("line").alias("_lines"))
+    texts = lines.groupBy("_text", "line").agg(F.count(F.lit(1)).alias("rows"))
+    spread = join_counted(texts, repeated_lines(docs, min_sites, text, site), ["line"], "_text", how="inner").checkpoint()
+    varied = (spread.join(_different_texts(docs, text), "_text").groupBy("line", "_group").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("line").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n")).where(F.col("texts") >= min_sites)
+              .select("line", "n").checkpoint())
+    # A text has at most as many copies as any of its lines has rows.
+    found = (join_counted(spread, varied, ["line"], "_text", how="inner").groupBy("_text")
+             .agg(F.collect_set("line").alias("_lines"), F.min("rows").alias("n")).checkpoint())
     whole = F.col(f"_row.{text}")
     kept = F.filter(_lines(whole), lambda x: ~F.array_contains("_lines", _key(F.trim(x))))
     goes = F.col("_lines").isNotNull()
-    joined = keyed.join(found, "_text", "left").select(
+    joined = join_counted(keyed, found, ["_text"], F.spark_partition_id(), how="left").select(
         "_row", F.when(goes, F.array_join(kept, "\n")).otherwise(whole).alias("_cleaned"),
         F.when(goes, F.size(_lines(whole)) - F.size(kept)).otherwise(0).cast("bigint").alias("lines_removed"))
     return joined.select(*(F.col("_cleaned" if c == text else f"_row.`{c}`").alias(c) for c in docs.columns), "lines_removed")
