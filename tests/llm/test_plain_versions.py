@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from test_near_duplicates import plain_fingerprint, smallest
 
 from tidemark.llm import line_dedup, preferences, secret_scan
+from tidemark.llm.hot_keys import join_counted
 
 
 def test_repeated_lines_equal_a_plain_count(spark):
@@ -53,6 +54,22 @@ def test_a_line_on_most_pages_is_dealt_over_tasks(spark):
     assert texts == {"widely copied"} | {f"own {i}" for i in range(1, 4000, 2)}
 
 
+def test_rows_of_a_common_key_are_dealt_over_tasks(spark):
+    rows = spark.range(9000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"), "id")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = join_counted(rows, rows.groupBy("k").agg(F.count("*").alias("n"), F.max("id").alias("top")), ["k"], "id", how="inner")
+        sizes = [r[0] for r in joined.groupBy(F.spark_partition_id()).count().select("count").collect()]
+        assert joined.where((F.col("k") == 0) & (F.col("top") == 8997)).count() == 3000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 9000 and max(sizes) < 2 * 9000 / len(sizes)
+
+
 def test_patterns_find_what_plain_patterns_find():
     # Credentials and text made up for the test.
     chance = random.Random(3)

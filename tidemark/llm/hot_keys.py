@@ -21,10 +21,11 @@ def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], spread: Col
     limit = (table.agg(F.sum(count)).first()[0] or 0) / COMMON_KEYS
     body = F.struct(F.lit(True).alias("_found"), *values)
     common = table.where(F.col(count) > limit).select(*keys, body.alias("_common"))
-    others = table.where(F.col(count) <= limit).select(*keys, F.lit(0).alias("_deal"), body.alias("_other"))
+    others = table.where(F.col(count) <= limit).select(*keys, F.xxhash64(*keys).alias("_deal"), body.alias("_other"))
     placed = rows.join(F.broadcast(common), keys, "left")
-    # Rows that found their key match nothing in the second join, wherever they go.
-    placed = placed.withColumn("_deal", F.when(F.col("_common").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(spread), F.lit(2**30))).cast("int"))
+    # Rows that found their key match nothing in the second join, wherever they go.  Others carry a hash
+    # of their key: Spark would take a constant out of the join's keys and send common rows by key again.
+    placed = placed.withColumn("_deal", F.when(F.col("_common").isNull(), F.xxhash64(*keys)).otherwise(F.xxhash64(spread)))
     joined = placed.join(others, [*keys, "_deal"], "left").withColumn("_value", F.coalesce("_common", "_other"))
     if how == "inner":
         joined = joined.where(F.col("_value").isNotNull())
