@@ -97,6 +97,23 @@ def test_dedup_upsert_is_idempotent(spark, shop, tmp_path):
     assert got.columns == ["trade_no", "title", "money", "user_id", "create_time", "ingest_time", "seq"]
 
 
+def test_merge_reads_only_the_days_of_its_input(spark, tables, tmp_path):
+    target, day = str(tmp_path / "orders"), dt.timedelta(days=1)
+    rows = [order(i, "a", i) for i in range(9)]
+    where = [c for c in orders.COURSE_ORDERS.fieldNames()].index("ingest_time")
+    shifted = [tuple(r[where] + day * (i % 3) if k == where else v for k, v in enumerate(r)) for i, r in enumerate(rows)]
+    days = [spark.createDataFrame(shifted[i::3] * 2, orders.COURSE_ORDERS) for i in range(3)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for part, name in [(days[0].union(days[1]), "UTC"), (days[1].union(days[2]), "Asia/Tokyo"), (days[0], "America/Lima")]:
+            spark.conf.set("spark.sql.session.timeZone", name)
+            orders.merge_orders(part, target)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(r.seq for r in orders.read_order_table(spark, target).collect()) == list(range(9))
+    assert len(list((tmp_path / "orders").glob("arrival_day=*/*.parquet"))) == 3
+
+
 def test_hash_writes_are_safe_to_replay(spark, shop, tmp_path):
     store = str(tmp_path / "hash")
     first = sorted(map(tuple, orders.sink_kv_upsert(spark, shop, store).collect()))

@@ -25,6 +25,7 @@ from tidemark.sinks.jdbc import append_jdbc, local_database_url, read_jdbc
 from tidemark.sinks.kv import merge_hash, read_hash
 from tidemark.sinks.tables import write_table
 from tidemark.sources.tables import COURSE_ORDERS, read_course_orders
+from tidemark.streaming.batches import read_table
 
 ORDER = ["seq", "trade_no"]
 IDENTITY = ["trade_no"]
@@ -322,39 +323,32 @@ def order_ingest(spark: SparkSession, tables: str, out_dir: str | None = None) -
     return clean
 
 
-KEY_BUCKETS = 64
-
-
-def _key_bucket(col: str) -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(KEY_BUCKETS)).cast("int")
+def arrival_day() -> Column:
+    """Days from 1970 to an order's arrival, whatever the session's time zone; 0 if it is unknown."""
+    return F.coalesce(F.floor(F.unix_micros("ingest_time") / seconds(86_400)), F.lit(0)).cast("int").alias("arrival_day")
 
 
 def merge_orders(incoming: DataFrame, target_path: str) -> None:
     """Merge orders into the table at ``target_path`` keyed by trade number.
 
-    Only trade numbers the table lacks are appended, so merging any input again, in
-    any split or order, changes nothing.  The table is partitioned by a hash bucket of
-    the trade number, and a merge reads only the buckets its input touches (at most
-    ``KEY_BUCKETS`` bucket numbers come back to the driver for that).
+    Only trade numbers the table lacks are appended, so merging any input again, in any split or
+    order, changes nothing.  The table is partitioned by day of arrival, which repeated deliveries
+    share: a merge reads the trade numbers of its own days only, however old the table is, and
+    only the numbers of those days come to the driver.
     """
-    spark = incoming.sparkSession
-    fresh = incoming.dropDuplicates(IDENTITY).withColumn("key_bucket", _key_bucket("trade_no"))
-    stored = StructType(COURSE_ORDERS.fields + [StructField("key_bucket", IntegerType())])
-    try:
-        existing = spark.read.schema(stored).parquet(target_path)
-        touched = [r[0] for r in fresh.select("key_bucket").distinct().collect()]
-        existing = existing.where(F.col("key_bucket").isin(touched)).select("key_bucket", "trade_no")
-        fresh = fresh.join(existing, ["key_bucket", "trade_no"], "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-    (fresh.select(*COURSE_ORDERS.fieldNames(), "key_bucket")
-     .write.mode("append").partitionBy("key_bucket").parquet(target_path))
+    key = ["arrival_day", "trade_no"]
+    fresh = incoming.select(*COURSE_ORDERS.fieldNames(), arrival_day()).dropDuplicates(key)
+    days = [r[0] for r in incoming.select(arrival_day()).distinct().collect()]
+    stored = read_table(incoming.sparkSession, target_path, COURSE_ORDERS, "arrival_day int")
+    known = stored.where(F.col("arrival_day").isin(days)).select(*key)
+    # Spark splits a busy day over several files and writes a quiet one as a single file.
+    (fresh.join(known, key, "left_anti").hint("rebalance", F.col("arrival_day"))
+     .write.mode("append").partitionBy("arrival_day").parquet(target_path))
 
 
 def read_order_table(spark: SparkSession, target_path: str) -> DataFrame:
-    """The merged order table with its own columns (the bucket column dropped)."""
-    return spark.read.schema(COURSE_ORDERS).parquet(target_path).select(*COURSE_ORDERS.fieldNames())
+    """The merged order table with its own columns (the day of arrival dropped)."""
+    return read_table(spark, target_path, COURSE_ORDERS).select(*COURSE_ORDERS.fieldNames())
 
 
 class TotalAndFirstTime:
