@@ -33,6 +33,14 @@ def test_long_windows_equal_copied_panes(spark):
         assert both[0] == both[1] and len(both[0]) > 100 / slide
 
 
+def test_long_windows_add_each_pane_once(spark):
+    # A frame that ends at the far end of a block is added up anew for each of its panes.
+    df = spark.createDataFrame([("x", dt.datetime(2025, 3, 3), 1)], "k string, ts timestamp, v int")
+    out = windows.long_sliding_agg(df, ["k"], "ts", windows.seconds(600), windows.seconds(5), [("total", "sum", F.col("v"))])
+    plan = out._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_states_merge_however_rows_are_split(spark):
     class Spellings:
         """Accumulator whose state is no number: the distinct words of a window."""
