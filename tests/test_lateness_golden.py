@@ -65,3 +65,21 @@ def test_monitoring_counts_and_side_output(spark, tables):
     assert [r.seq for r in late] == [9]
     tenth = [r for r in pv if r.url == "/a" and r.start_time == text_at(10)]
     assert tenth[0]["count"] == 1
+
+
+def test_windows_are_counted_after_the_shuffle(spark):
+    # A request lies in 12 windows; spread over them before the shuffle it would be sent 12 times.
+    import datetime as dt
+    from tidemark.plans import access_logs
+    minutes = [dt.datetime(2025, 3, 3, 9, m, 59) for m in (0, 8, 9, 9, 10)]
+    logs = spark.createDataFrame([(i, "/a", t) for i, t in enumerate(minutes)], "seq bigint, url string, create_time timestamp")
+    counts = access_logs.window_counts(access_logs.plan_windows(logs), ["url"])
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("explode(sequence") < plan.index("Exchange hashpartitioning")
+    start = {int(r["_ws"] // 1_000_000 - minutes[0].replace(tzinfo=dt.timezone.utc).timestamp() + 59): r["count"] for r in counts.collect()}
+    want = {}
+    for t in minutes:
+        for k in range(12):
+            ws = t.minute * 60 + 55 - 5 * k
+            want[ws] = want.get(ws, 0) + 1
+    assert start == want
