@@ -282,3 +282,26 @@ def test_export_survives_a_crash_after_its_inserts(spark, tmp_path, monkeypatch)
     run()
     rows = read_jdbc(spark, url, "LARGE", split="user_id")
     assert sorted(r.trade_no for r in rows.collect()) == ["a", "c", "d"] and rows.rdd.getNumPartitions() > 1
+
+
+def _arriving_requests(spark, tmp_path, start):
+    # Requests made up for the test: the second arrival repeats one and brings one with a lower number.
+    import datetime as dt
+    from tidemark.sources.tables import ACCESS_LOGS
+    t = dt.datetime(2025, 3, 3)
+    first = [(seq, "x", "/a", "GET", 200, "", t, None, None) for seq in (5, 6, 9)]
+    second = [first[1], *((seq, *first[0][1:]) for seq in (7, 12, 12))]
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    for rows in (first, second):
+        spark.createDataFrame(rows, ACCESS_LOGS).write.mode("append").parquet(landing)
+        query = start(read_file_stream(spark, landing, ACCESS_LOGS), out, ckpt)
+        query.awaitTermination()
+    return out, query.lastProgress
+
+
+@pytest.mark.parametrize("by_status", [True, False])
+def test_monitor_tells_repeats_without_state(spark, tmp_path, by_status):
+    out, progress = _arriving_requests(spark, tmp_path, lambda *a: jobs.start_url_monitor(*a, by_status))
+    counts = [r["count"] for r in jobs.monitor_table(spark, out, by_status).collect()]
+    # State has a fixed number of partitions, which would grow with the input.
+    assert counts == [6 - 1] * 12 and not progress["stateOperators"]

@@ -13,6 +13,7 @@ run again finds its input unchanged.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,34 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 PROGRESS = "hi bigint"
+#: Rows of a micro-batch that one task is to take in.
+TASK_ROWS = 500_000
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession, partitions: int):
+    """Start streaming queries inside this block with ``partitions`` shuffle partitions.
+
+    A query takes the session settings when it starts, and the number of state
+    partitions is fixed by its first start; streams are sized by their throughput, not by
+    the batch jobs' setting.  The session's own value is restored on exit.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def sized_for(batch: DataFrame):
+    """Inside this block, shuffles have as many partitions as the rows of ``batch`` call for.
+
+    So a large micro-batch makes more tasks, not larger ones.  For steps of streams without state.
+    """
+    spark = batch.sparkSession
+    return stream_partitions(spark, max(int(spark.conf.get("spark.sql.shuffle.partitions")), batch.count() // TASK_ROWS + 1))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -33,7 +62,7 @@ def read_table(spark: SparkSession, path: str, *schemas: str | StructType) -> Da
     """A parquet table with the columns that ``schemas`` declare; empty if nothing was written."""
     declared = StructType([field for part in schemas for field in (StructType.fromDDL(part) if isinstance(part, str) else part)])
     try:
-        return spark.read.schema(declared).parquet(path)
+        return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], declared)
@@ -87,7 +116,12 @@ def settle(parts: DataFrame, keys: list[str], merge: list, out_dir: str, batch_i
     one row each; the others are carried on in ``open``.
     """
     before = carried(parts.sparkSession, f"{out_dir}/open", batch_id - 1, parts.schema)
-    merged = parts.unionByName(before).groupBy(*keys).agg(*merge).persist()
+    keep_windows(parts.unionByName(before).groupBy(*keys).agg(*merge), out_dir, batch_id, settled)
+
+
+def keep_windows(merged: DataFrame, out_dir: str, batch_id: int, settled: Column) -> None:
+    """Write settled windows to the ``final`` table and carry the others on in ``open``."""
+    merged = merged.persist()
     write_batch(merged.where(settled), f"{out_dir}/final", batch_id)
     carry(merged.where(~settled), f"{out_dir}/open", batch_id)
     merged.unpersist()
