@@ -305,3 +305,8 @@ def test_monitor_tells_repeats_without_state(spark, tmp_path, by_status):
     counts = [r["count"] for r in jobs.monitor_table(spark, out, by_status).collect()]
     # State has a fixed number of partitions, which would grow with the input.
     assert counts == [6 - 1] * 12 and not progress["stateOperators"]
+
+
+def test_status_updates_tell_repeats_without_state(spark, tmp_path):
+    out, progress = _arriving_requests(spark, tmp_path, jobs.start_status_updates)
+    assert [r["count"] for r in jobs.status_updates_table(spark, out).collect()] == [5] * 12 and not progress["stateOperators"]

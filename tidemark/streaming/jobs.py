@@ -131,31 +131,29 @@ def start_status_updates(logs: DataFrame, out_dir: str, checkpoint: str,
     carried on.
     """
     keys = ["url", "http_code"]
-    distinct = logs_plan.usable(logs).select("seq", *logs_plan.LATE_COLUMNS[1:]).dropDuplicates(["seq"])
     on_time_until = logs_plan.WINDOW + logs_plan.DELAY
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
-        initial = carried_max(spark, f"{out_dir}/progress", batch_id)
-        top = progress(batch, "create_time", initial)
-        rows = logs_plan.plan_windows(batch, initial).persist()
-        updates = logs_plan.late_updates(rows, keys).persist()
-        on_time = logs_plan.window_counts(rows, keys, "n_not_on_time")
-        before = carried(spark, f"{out_dir}/open", batch_id - 1, STATUS_COUNTS)
-        base = on_time.unionByName(before).groupBy(*keys, "_ws").agg(F.sum("count").alias("count")).persist()
-        closed_now = _ended(top, on_time_until) & ~_ended(initial, on_time_until)
-        firsts = base.where(closed_now).withColumn("trigger_seq", F.lit(None).cast("bigint"))
-        write_batch(firsts.unionByName(logs_plan.with_base(updates, base, keys)), f"{out_dir}/final", batch_id)
-        added = updates.groupBy(*keys, "_ws").agg(F.count("*").alias("count"))
-        counts = base.unionByName(added).groupBy(*keys, "_ws").agg(F.sum("count").alias("count"))
-        carry(counts.where(~_ended(top, on_time_until + logs_plan.LATENESS)), f"{out_dir}/open", batch_id)
-        late = rows.where(F.col("_w.n_excluded") == F.col("_w.n")).select(*logs_plan.LATE_COLUMNS)
-        write_batch(late, f"{out_dir}/late", batch_id)
-        save_progress(spark, f"{out_dir}/progress", batch_id, top)
-        for kept in (base, updates, rows, batch):
-            kept.unpersist()
-    return start_batches(distinct, checkpoint, available_now, step)
+        with sized_for(batch):
+            initial = carried_max(spark, f"{out_dir}/progress", batch_id)
+            rows = logs_plan.plan_windows(new_numbers(batch, "seq", f"{out_dir}/seen", batch_id), initial).persist()
+            top = progress(rows, "create_time", initial)
+            updates = logs_plan.late_updates(rows, keys).persist()
+            spans = logs_plan.window_spans(rows, keys, "n_not_on_time").unionByName(_open_spans(spark, out_dir, batch_id, keys))
+            base = logs_plan.counted_windows(spans, keys).persist()
+            closed_now = _ended(top, on_time_until) & ~_ended(initial, on_time_until)
+            firsts = base.where(closed_now).withColumn("trigger_seq", F.lit(None).cast("bigint"))
+            write_batch(firsts.unionByName(logs_plan.with_base(updates, base, keys)), f"{out_dir}/final", batch_id)
+            added = updates.groupBy(*keys, "_ws").agg(F.count("*").alias("count"))
+            counts = base.unionByName(added).groupBy(*keys, "_ws").agg(F.sum("count").alias("count"))
+            carry(counts.where(~_ended(top, on_time_until + logs_plan.LATENESS)), f"{out_dir}/open", batch_id)
+            late = rows.where(F.col("_w.n_excluded") == F.col("_w.n")).select(*logs_plan.LATE_COLUMNS)
+            write_batch(late, f"{out_dir}/late", batch_id)
+            save_progress(spark, f"{out_dir}/progress", batch_id, top)
+            for kept in (base, updates, rows):
+                kept.unpersist()
+    return start_batches(logs_plan.usable(logs).select(*logs_plan.LATE_COLUMNS), checkpoint, available_now, step)
 
 
 def status_updates_table(spark: SparkSession, out_dir: str) -> DataFrame:
