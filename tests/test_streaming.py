@@ -310,3 +310,17 @@ def test_monitor_tells_repeats_without_state(spark, tmp_path, by_status):
 def test_status_updates_tell_repeats_without_state(spark, tmp_path):
     out, progress = _arriving_requests(spark, tmp_path, jobs.start_status_updates)
     assert [r["count"] for r in jobs.status_updates_table(spark, out).collect()] == [5] * 12 and not progress["stateOperators"]
+
+
+def test_login_alerts_across_batches_need_no_state_per_user(spark, tmp_path):
+    # Logins made up for the test: one user's failures, the second of them in a later arrival.
+    import datetime as dt
+    t = dt.datetime(2025, 3, 3)
+    landing, stage, alerts = (str(tmp_path / n) for n in ("landing", "stage", "alerts"))
+    for lines in ([(1, "u,2025-03-03 09:00:00,-1", t), (2, "v,2025-03-03 09:00:00,-1", t)], [(4, "u,2025-03-03 09:00:03,-1", t), (5, "v,2025-03-03 09:00:03,0", t)]):
+        spark.createDataFrame(lines, LOGIN_LINES).write.mode("append").parquet(landing)
+        jobs.start_login_stage(read_file_stream(spark, landing, LOGIN_LINES), stage, str(tmp_path / "c1")).awaitTermination()
+        query = jobs.start_login_alerts(spark, stage, alerts, str(tmp_path / "c2"), seconds(5))
+        query.awaitTermination()
+    found = jobs.copied_table(spark, alerts, "user string, first_line bigint, second_line bigint").collect()
+    assert [tuple(r) for r in found] == [("u", 1, 4)] and not query.lastProgress["stateOperators"]

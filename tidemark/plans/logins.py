@@ -53,8 +53,9 @@ def kept_logins(spark: SparkSession, tables: str) -> tuple[DataFrame, list[float
     return rows.where(F.col("hi").isNull() | (F.col("ts") >= F.col("hi"))).drop("hi"), splits
 
 
-def _failure_pairs(rows: DataFrame, limit_us: int, contiguous: bool,
-                   splits: list[float] | None) -> DataFrame:
+def failure_pairs(rows: DataFrame, limit_us: int, contiguous: bool = True,
+                  splits: list[float] | None = None) -> DataFrame:
+    """Failed logins that follow on each other, less than ``limit_us`` apart, over kept lines."""
     failed = F.col("status") == FAILED
     out = two_stage_matches(rows, ["user"], ["line_no"], "ts", failed, failed, limit_us,
                             ["line_no", "event_time"], contiguous=contiguous, splits=splits)
@@ -70,14 +71,14 @@ def login_failure_alert(spark: SparkSession, tables: str, within_s: float = 5) -
     Any line of the user in between, even a success, breaks the pair; matches overlap.
     """
     kept, splits = kept_logins(spark, tables)
-    return _failure_pairs(kept, seconds(within_s), True, splits)
+    return failure_pairs(kept, seconds(within_s), True, splits)
 
 
 def login_failure_repeated(spark: SparkSession, tables: str, within_s: float = 10) -> DataFrame:
     """A failed login and the user's next failed login under ``within_s`` apart; other
     logins may come between."""
     kept, splits = kept_logins(spark, tables)
-    return _failure_pairs(kept, seconds(within_s), False, splits)
+    return failure_pairs(kept, seconds(within_s), False, splits)
 
 
 def login_failure_burst(spark: SparkSession, tables: str, gap_s: float = 60,

@@ -19,6 +19,7 @@ from tidemark.operators.custom import window_custom
 from tidemark.operators.lateness import window_plan
 from tidemark.operators.windows import floor_to, seconds, sliding_agg
 from tidemark.plans import access_logs as logs_plan
+from tidemark.plans import logins as logins_plan
 from tidemark.plans import metrics as metrics_plan
 from tidemark.plans.orders import COUNTER_HASH, jdbc_rows, order_counts
 from tidemark.sinks.jdbc import append_jdbc, append_once
@@ -284,18 +285,29 @@ def start_login_alerts(spark: SparkSession, stage_dir: str, out_path: str, check
     """Second step: failure pairs per user over the staged kept lines.
 
     Adjacent failures by default; with ``gaps_allowed`` each failure pairs with the
-    user's next failure, other logins between them ignored.
+    user's next failure, other logins between them ignored.  A busy user's lines are spread over
+    tasks; only each user's last line is carried from batch to batch.
     """
-    # A replayed first-step batch rewrites its folder under new file names: skip files
-    # that vanished and drop lines seen before.  Kept lines never go back in time, so a
-    # new line is never behind the 1 s watermark, while old repeats are.
+    # A replayed first-step batch rewrites its folder under new file names: files that vanished
+    # are skipped and lines taken in before are dropped.
     kept = (spark.readStream.schema(KEPT_LOGINS).option("basePath", f"{stage_dir}/kept")
-            .option("ignoreMissingFiles", "true").parquet(f"{stage_dir}/kept")
-            .withWatermark("ts", "1 second").dropDuplicatesWithinWatermark(["line_no"]))
+            .option("ignoreMissingFiles", "true").parquet(f"{stage_dir}/kept").drop("batch_id"))
+    failed = F.col("status") == logins_plan.FAILED
     if gaps_allowed:
-        kept = kept.where(F.col("status") == -1)
-    return start_copy(stateful.failure_pairs_stream(kept, within_us), out_path, checkpoint,
-                      available_now)
+        kept = kept.where(failed)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        with sized_for(batch):
+            arrived = batch.dropDuplicates(["line_no"]).persist()
+            lines = new_numbers(arrived, "line_no", f"{checkpoint}/carried/lines", batch_id)
+            # A user's last login waits for the next one.
+            rows = lines.unionByName(carried(batch.sparkSession, f"{checkpoint}/carried/last", batch_id - 1, lines.schema)).persist()
+            write_batch(logins_plan.failure_pairs(rows, within_us), out_path, batch_id)
+            last = rows.groupBy("user").agg(F.max(F.struct("line_no", *[c for c in rows.columns if c not in ("line_no", "user")])).alias("_last"))
+            carry(last.select("user", "_last.*"), f"{checkpoint}/carried/last", batch_id)
+            for kept_rows in (rows, arrived):
+                kept_rows.unpersist()
+    return start_batches(kept, checkpoint, available_now, step)
 
 
 # ----------------------------------------------------------------- orders

@@ -28,38 +28,6 @@ def _rows(batches: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
 
 
-def _failure_pairs(limit_us: int, failed: int):
-    def step(key, batches, state):
-        rows = _rows(batches, "line_no")
-        if rows.empty:
-            return
-        prev = state.get if state.exists else None
-        out = []
-        for rec in rows.itertuples(index=False):
-            cur = (int(rec.line_no), int(rec.ts_us), rec.event_time, int(rec.status))
-            if (prev is not None and prev[3] == failed and cur[3] == failed
-                    and cur[1] - prev[1] < limit_us):
-                out.append((key[0], prev[0], cur[0], prev[2], cur[2]))
-            prev = cur
-        state.update(prev)
-        if out:
-            yield pd.DataFrame(out, columns=["user", "first_line", "second_line",
-                                             "first_time", "second_time"])
-    return step
-
-
-def failure_pairs_stream(kept: DataFrame, limit_us: int, failed: int = -1) -> DataFrame:
-    """Two adjacent failed logins of a user under ``limit_us`` apart, over kept (in-order)
-    login lines; the user's last line waits in state for its successor."""
-    ship_library(kept.sparkSession)
-    return kept.select("user", "line_no", F.unix_micros("ts").alias("ts_us"), "event_time",
-                       "status").groupBy("user").applyInPandasWithState(
-        _failure_pairs(limit_us, failed),
-        "user string, first_line long, second_line long, first_time string, second_time string",
-        "line_no long, ts_us long, event_time string, status long",
-        "append", GroupStateTimeout.NoTimeout)
-
-
 CLOCK_TOTALS = "title string, ws long, orders long, money long, seq long, trade_no string, user_id long, ct_us long"
 
 
